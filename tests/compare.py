@@ -18,7 +18,7 @@ def duckdb_result(sql: str, base_dir: str) -> pd.DataFrame:
 
 
 def _cell(value):
-    if value is None:
+    if value is None or value is pd.NA or value is pd.NaT:
         return None
     if isinstance(value, float) and math.isnan(value):
         return None
