@@ -10,11 +10,13 @@ the function's own semantics demand it (see :func:`running_reduce`).
 
 from __future__ import annotations
 
+import itertools
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any, Protocol, Tuple
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
@@ -238,15 +240,34 @@ def aggregate_with(
 
     partials = staged.mapInArrow(partial, partial_schema)
 
-    def final(key: Tuple, batch: pd.DataFrame) -> pd.DataFrame:
-        acc = None
-        for blob in batch["_acc"].tolist():
-            part = pickle.loads(blob)
-            acc = part if acc is None else agg.merge(acc, part)
-        return pd.DataFrame({out: [agg.result(acc)]})
+    out_field = T.StructField(out, T._parse_datatype_string(return_type))
+    out_schema = T.StructType([out_field])
+    arrow_out = to_arrow_schema(out_schema)
 
-    out_schema = T.StructType([T.StructField(out, T._parse_datatype_string(return_type))])
-    return partials.groupBy("_group").applyInPandas(final, out_schema)
+    def final(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results, current, acc = [], None, None
+        started = False
+        for batch in batches:
+            groups = batch.column("_group").to_pylist()
+            accs = batch.column("_acc").to_pylist()
+            for g, blob in zip(groups, accs):
+                part = pickle.loads(blob)
+                if started and g == current:
+                    acc = agg.merge(acc, part)
+                    continue
+                if started:
+                    results.append(agg.result(acc))
+                current, acc, started = g, part, True
+            if len(results) >= 10_000:
+                yield pa.RecordBatch.from_pylist([{out: r} for r in results], schema=arrow_out)
+                results = []
+        if started:
+            results.append(agg.result(acc))
+        if results:
+            yield pa.RecordBatch.from_pylist([{out: r} for r in results], schema=arrow_out)
+
+    merged = partials.repartition("_group").sortWithinPartitions("_group")
+    return merged.mapInArrow(final, out_schema)
 
 
 # --- whole-window function ------------------------------------------------
@@ -282,13 +303,47 @@ def apply_to_windows(
     )
     out_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
     names = out_schema.fieldNames()
+    group_cols = [*keys, "_start", "_end"]
     n_keys = len(keys)
 
-    def run(key: Tuple, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bounds = TimeWindow(pd.Timestamp(key[n_keys]), pd.Timestamp(key[n_keys + 1]))
-        user_key = tuple(key[:n_keys])
-        body = (chunk.drop(columns=["_start", "_end"]) for chunk in chunks)
-        produced = [tuple(row[n] for n in names) for row in fn(user_key, bounds, body)]
-        yield pd.DataFrame.from_records(produced, columns=names)
-
-    return staged.groupBy(*keys, "_start", "_end").applyInPandas(run, out_schema)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        produced = []
+        for key, pieces in itertools.groupby(_pieces(batches, group_cols, ["_start", "_end"]), key=lambda kp: kp[0]):
+            bounds = TimeWindow(pd.Timestamp(key[n_keys]), pd.Timestamp(key[n_keys + 1]))
+            body = (piece for _, piece in pieces)
+            for row in fn(tuple(key[:n_keys]), bounds, body):
+                produced.append(tuple(row[n] for n in names))
+            if len(produced) >= 10_000:
+                yield pd.DataFrame.from_records(produced, columns=names)
+                produced = []
+        if produced:
+            yield pd.DataFrame.from_records(produced, columns=names)
+
+    grouped = staged.repartition(*group_cols).sortWithinPartitions(*group_cols)
+    return grouped.mapInPandas(run, out_schema)
+
+
+def _pieces(batches: Iterator[pd.DataFrame], group_cols: list[str], drop: list[str]):
+    """Cut batches sorted by ``group_cols`` into (key, piece) runs of one group.
+
+    Consecutive pieces may share a key (a group spanning batches); callers
+    merge them with ``itertools.groupby``, which stays lazy.  Boundaries are
+    found with vectorized comparisons, one pass per batch.
+    """
+    for batch in batches:
+        n = len(batch)
+        if n == 0:
+            continue
+        columns = [batch[c].to_numpy() for c in group_cols]
+        changed = np.zeros(n, dtype=bool)
+        changed[0] = True
+        for values in columns:
+            if values.dtype.kind == "f":
+                same = (values[1:] == values[:-1]) | (np.isnan(values[1:]) & np.isnan(values[:-1]))
+            else:
+                same = values[1:] == values[:-1]
+            changed[1:] |= ~same
+        body = batch.drop(columns=drop)
+        starts = np.flatnonzero(changed).tolist() + [n]
+        for a, b in zip(starts, starts[1:]):
+            yield tuple(values[a] for values in columns), body.iloc[a:b]

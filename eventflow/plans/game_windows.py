@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.time import MICROS_PER_MS
+from eventflow.operators.hooks import TimeWindow, aggregate_with, apply_to_windows
 from eventflow.operators.scan import prefix_scan
 from eventflow.operators.sessions import sessions
 from eventflow.operators.windows import peak_windows, sliding, tumbling
 from eventflow.plans.game_log import distinct_events, is_registration, registration_flag
+from eventflow.sources.schemas import REGISTRATION
 
 TUMBLE = "3 seconds"
 
@@ -153,3 +155,49 @@ def count_trigger_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count("*").alias("_size"), F.sum("_reg").cast("long").alias("registrations")
     )
     return blocks.where(F.col("_size") == FIRE_EVERY).select("block", "registrations")
+
+
+class RegistrationCount:
+    """A user's incremental aggregate: starts at 0, adds 1 per registration,
+    merges partial counts by addition."""
+
+    def create(self) -> int:
+        return 0
+
+    def add(self, acc: int, row: dict) -> int:
+        return acc + (1 if row["event_type"] == REGISTRATION else 0)
+
+    def merge(self, a: int, b: int) -> int:
+        return a + b
+
+    def result(self, acc: int) -> int:
+        return acc
+
+
+def tumbling_registrations_aggregate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 3-second registration count through the mergeable-aggregate hook;
+    the output carries only the count, not the window bounds."""
+    events = distinct_events(spark, base_dir, ["event_time", "event_type"])
+    window_start = F.window(F.col("event_time"), TUMBLE).start
+    return aggregate_with(events, RegistrationCount(), window_start, ["event_type"], "registrations", "bigint")
+
+
+def count_registrations(key: tuple, window: TimeWindow, rows):
+    """A user's window process function: reads the bounds from its context and
+    counts registrations chunk by chunk."""
+    n = 0
+    for chunk in rows:
+        n += int((chunk["event_type"] == REGISTRATION).sum())
+    yield {"window_start": window.start, "window_end": window.end, "registrations": n}
+
+
+def tumbling_registrations_process(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 3-second registration count through the whole-window function hook."""
+    events = distinct_events(spark, base_dir, ["event_time", "event_type"])
+    return apply_to_windows(
+        events,
+        count_registrations,
+        "event_time",
+        TUMBLE,
+        "window_start timestamp, window_end timestamp, registrations bigint",
+    )

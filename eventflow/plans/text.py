@@ -72,7 +72,8 @@ def global_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return _lines(spark, base_dir).agg(F.count("*").alias("records"))
 
 
-def approx_distinct_words(spark: SparkSession, base_dir: str, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct tokens, in fixed memory."""
+def approx_distinct_words(spark: SparkSession, base_dir: str, lg_k: int = 16) -> DataFrame:
+    """Estimate of the number of distinct tokens from one HLL sketch of 2^lg_k
+    registers (relative error about 0.4% at the default), in fixed memory."""
     words = tokens(_lines(spark, base_dir)).select("token")
-    return words.agg(F.approx_count_distinct("token", rsd).cast("double").alias("distinct_words"))
+    return words.agg(F.hll_sketch_estimate(F.hll_sketch_agg("token", lg_k)).cast("double").alias("distinct_words"))

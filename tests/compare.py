@@ -31,7 +31,7 @@ def _cell(value):
     if isinstance(value, (list, tuple)):
         return tuple(_cell(v) for v in value)
     if hasattr(value, "isoformat") and not isinstance(value, str):
-        return pd.Timestamp(value).value // 1000 if hasattr(value, "hour") else value.isoformat()
+        return pd.Timestamp(value).value // 1000
     if isinstance(value, bool):
         return value
     return value
