@@ -1,0 +1,51 @@
+"""Closing event-time windows when a bounded input ends.
+
+A stream never knows that its input is over, so the last windows would wait
+forever for the watermark.  :class:`EndOfInput` unions the data stream with a
+job-owned control stream.  :meth:`EndOfInput.close` drops one marker row,
+stamped far in the future, into the control folder: the next run moves the
+watermark past every real window, which are then emitted once.  The marker's
+own window never closes, so it never reaches the output, and aggregates
+ignore it through the marker column.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+MARKER = "_end_marker"
+FAR_FUTURE = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
+
+
+class EndOfInput:
+    """A control stream for one job, kept in ``folder`` (which it creates)."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType, time_col: str):
+        self.spark = spark
+        self.folder = folder
+        self.schema = T.StructType(list(schema.fields) + [T.StructField(MARKER, T.BooleanType())])
+        self.time_col = time_col
+        empty = spark.createDataFrame([], self.schema)
+        empty.write.mode("ignore").parquet(f"{folder}/open")
+
+    def attach(self, stream: DataFrame) -> DataFrame:
+        """The data stream (marker column false) united with the control stream."""
+        control = self.spark.readStream.schema(self.schema).parquet(f"{self.folder}/*")
+        return stream.withColumn(MARKER, F.lit(False)).unionByName(control)
+
+    def close(self) -> None:
+        """Mark the input as ended."""
+        values = {f.name: None for f in self.schema.fields}
+        values[self.time_col] = FAR_FUTURE
+        values[MARKER] = True
+        row = tuple(values[f.name] for f in self.schema.fields)
+        self.spark.createDataFrame([row], self.schema).write.mode("ignore").parquet(f"{self.folder}/closed")
+
+
+def real_rows() -> F.Column:
+    """True for data rows, false for the end-of-input marker."""
+    return ~F.coalesce(F.col(MARKER), F.lit(False))

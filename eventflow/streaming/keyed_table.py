@@ -1,0 +1,56 @@
+"""A Parquet table keyed by columns, upserted once per micro-batch.
+
+Each upsert writes a complete new version folder ``v=<n>`` derived from the
+newest committed version below ``n``; a version counts as committed once
+Spark has written its ``_SUCCESS`` file.  Replaying micro-batch ``n`` after
+a failure rewrites version ``n`` from the same base, so upserts are
+idempotent and a restart neither loses nor repeats a change.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.schema = schema
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
+        return jvm, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+    def versions(self) -> list[int]:
+        """Committed versions, oldest first."""
+        jvm, fs, root = self._fs()
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(name[2:]))
+        return sorted(found)
+
+    def read(self, below: int | None = None) -> DataFrame:
+        """The newest committed version (or the newest below ``below``); empty if none."""
+        candidates = [v for v in self.versions() if below is None or v < below]
+        if not candidates:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={candidates[-1]}")
+
+    def write_version(self, rows: DataFrame, version: int) -> None:
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/v={version}")
+
+    def replace_rows(self, changed: DataFrame, version: int) -> None:
+        """Version ``version`` = previous version with ``changed`` rows replacing their keys."""
+        base = self.read(below=version)
+        kept = base.join(changed.select(*self.keys), on=self.keys, how="left_anti")
+        self.write_version(kept.unionByName(changed.select(*self.schema.fieldNames())), version)
