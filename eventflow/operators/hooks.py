@@ -28,6 +28,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from eventflow.operators.ranges import RANGE, with_ranges
 
 
+def _parallelism(df: DataFrame) -> int:
+    """Partitions for a Python stage: the shuffle parallelism, fixed so that
+    adaptive execution does not merge a CPU-bound stage into a few tasks."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 # --- scalar map -----------------------------------------------------------
 
 
@@ -266,7 +272,7 @@ def aggregate_with(
         if results:
             yield pa.RecordBatch.from_pylist([{out: r} for r in results], schema=arrow_out)
 
-    merged = partials.repartition("_group").sortWithinPartitions("_group")
+    merged = partials.repartition(_parallelism(df), "_group").sortWithinPartitions("_group")
     return merged.mapInArrow(final, out_schema)
 
 
@@ -319,7 +325,7 @@ def apply_to_windows(
         if produced:
             yield pd.DataFrame.from_records(produced, columns=names)
 
-    grouped = staged.repartition(*group_cols).sortWithinPartitions(*group_cols)
+    grouped = staged.repartition(_parallelism(df), *group_cols).sortWithinPartitions(*group_cols)
     return grouped.mapInPandas(run, out_schema)
 
 

@@ -7,6 +7,7 @@ ignore events without an event_time, and treat a registration as the tag
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -187,7 +188,7 @@ def count_registrations(key: tuple, window: TimeWindow, rows):
     counts registrations chunk by chunk."""
     n = 0
     for chunk in rows:
-        n += int((chunk["event_type"] == REGISTRATION).sum())
+        n += int(np.count_nonzero(chunk["event_type"].to_numpy() == REGISTRATION))
     yield {"window_start": window.start, "window_end": window.end, "registrations": n}
 
 

@@ -28,11 +28,16 @@ def closed_windows(
     log: DataFrame,
     folder: str,
     build,
+    complete: bool = True,
 ) -> tuple[DataFrame, int]:
     """Run a windowed job over ``log`` until its input ends, closing all windows.
 
-    ``build`` turns the marked stream into the windowed result.  Returns the
-    emitted rows (read back from the Parquet sink) and the number of rows the
+    ``build`` turns the marked stream into the windowed result.  With
+    ``complete`` the input is already whole when the job starts (a bounded
+    backfill): the end marker is placed first and one run emits every window.
+    Otherwise the job first drains what the source holds, batch by batch,
+    and only then closes the input and runs once more.  Returns the emitted
+    rows (read back from the Parquet sink) and the number of rows the
     watermark dropped as late.
     """
     end = EndOfInput(spark, f"{folder}/control", GAME_EVENTS, "event_time")
@@ -43,10 +48,14 @@ def closed_windows(
         .option("checkpointLocation", f"{folder}/checkpoint")
         .option("path", f"{folder}/output")
     )
-    first = run_available(writer)
-    end.close()
-    second = run_available(writer)
-    dropped = dropped_by_watermark(first) + dropped_by_watermark(second)
+    runs = []
+    if complete:
+        end.close()
+    else:
+        runs.append(run_available(writer))
+        end.close()
+    runs.append(run_available(writer))
+    dropped = sum(dropped_by_watermark(run) for run in runs)
     return spark.read.schema(result.schema).parquet(f"{folder}/output"), dropped
 
 
@@ -89,12 +98,13 @@ def stream_session_registrations(spark: SparkSession, base_dir: str) -> DataFram
     return out
 
 
-def late_data_report(spark: SparkSession, log: DataFrame, folder: str) -> DataFrame:
+def late_data_report(spark: SparkSession, log: DataFrame, folder: str, complete: bool = True) -> DataFrame:
     """Tumbling 3-second counts per type with a 500 ms watermark over ``log``,
     and how many rows the watermark dropped.  One row per window, with the
-    run's drop total repeated as ``late_rows_dropped``."""
+    run's drop total repeated as ``late_rows_dropped``.  Pass ``complete=False``
+    when the source delivers its files over several micro-batches."""
     out, dropped = closed_windows(
-        spark, log, folder, lambda s: windowed_event_counts(s, "3 seconds", keys=["event_type"])
+        spark, log, folder, lambda s: windowed_event_counts(s, "3 seconds", keys=["event_type"]), complete
     )
     return out.withColumn("late_rows_dropped", F.lit(dropped).cast("long"))
 
