@@ -36,6 +36,11 @@ def game_event_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_events(load_table(spark, base_dir, "game_events"))
 
 
+def game_event_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Invalid rows of the raw log (every copy) with the reason they were refused."""
+    return quarantined_events(load_table(spark, base_dir, "game_events"))
+
+
 def write_clean_events(clean: DataFrame, path: str) -> None:
     """Write clean events partitioned by UTC event date."""
     clean.withColumn("event_date", utc_day(F.col("event_time"))).write.partitionBy("event_date").mode(
