@@ -36,15 +36,24 @@ def cut_points(df: DataFrame, value: Column, ranges: int, accuracy: int = 10_000
 
 
 def with_ranges(
-    df: DataFrame, value: Column, ranges: int | None = None, out: str = RANGE
+    df: DataFrame,
+    value: Column,
+    ranges: int | None = None,
+    out: str = RANGE,
+    cuts_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add column ``out``: a range number that never decreases as ``value`` grows.
 
     ``value`` must be numeric and not null.  Rows with equal ``value`` always
     share a range, so ties in the order never straddle two ranges.
+
+    Cut points only decide how evenly rows spread, never the result, so they
+    may come from ``cuts_from``: a cheaper DataFrame with the same column,
+    typically the raw scan before a dedupe or a join, which spares the
+    quantile pass from recomputing a shuffle.
     """
     n = ranges or default_ranges(df.sparkSession)
-    points = cut_points(df, value, n)
+    points = cut_points(cuts_from if cuts_from is not None else df, value, n)
     if not points:
         return df.withColumn(out, F.lit(0))
     splits = [float("-inf")] + points + [float("inf")]

@@ -41,6 +41,7 @@ def prefix_scan(
     strictly_before: bool = False,
     range_value: Column | None = None,
     ranges: int | None = None,
+    cuts_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add one running aggregate column per entry of ``aggregates``.
 
@@ -51,7 +52,9 @@ def prefix_scan(
     smaller (ties excluded).  ``order_by`` should make rows unique within a
     key unless ``strictly_before`` is used.  Keys must not be null.
 
-    Ranges are cut along ``range_value`` (default: the first order column).
+    Ranges are cut along ``range_value`` (default: the first order column),
+    at quantiles taken from ``cuts_from`` when given (see
+    :func:`eventflow.operators.ranges.with_ranges`).
     """
     keys = list(keys)
     order_by = list(order_by)
@@ -62,7 +65,7 @@ def prefix_scan(
         raise ValueError("strictly_before needs exactly one numeric order column")
 
     value = range_value if range_value is not None else F.col(order_by[0])
-    ranged = with_ranges(df, value, ranges)
+    ranged = with_ranges(df, value, ranges, cuts_from=cuts_from)
 
     local_w = Window.partitionBy(*keys, RANGE).orderBy(*order_by)
     if strictly_before:

@@ -32,16 +32,22 @@ def sessions(
     aggs: Sequence[Column],
     keys: Sequence[str] = (),
     ranges: int | None = None,
+    cuts_from: DataFrame | None = None,
 ) -> DataFrame:
     """Group rows into sessions closed by ``gap_seconds`` of silence.
 
     Rows with a null time are ignored; keys must not be null.  Output: keys,
-    session_start, session_end, then one column per aggregate.
+    session_start, session_end, then one column per aggregate.  Time ranges
+    are cut at quantiles of ``time_col`` in ``cuts_from`` when given (a
+    cheaper source of the same times, such as the raw scan).
     """
     keys = list(keys)
     gap = int(round(gap_seconds * 1_000_000))
     timed = df.where(F.col(time_col).isNotNull()).withColumn(_T, F.unix_micros(F.col(time_col)))
-    ranged = with_ranges(timed, F.col(_T), ranges)
+    source = None
+    if cuts_from is not None:
+        source = cuts_from.where(F.col(time_col).isNotNull()).select(F.unix_micros(F.col(time_col)).alias(_T))
+    ranged = with_ranges(timed, F.col(_T), ranges, cuts_from=source)
 
     w = Window.partitionBy(*keys, RANGE).orderBy(_T)
     prev = F.lag(_T).over(w)

@@ -22,8 +22,12 @@ def checked_log(log: DataFrame) -> DataFrame:
 
 
 def clean_events(log: DataFrame) -> DataFrame:
-    """Valid rows, one per event_id, all source columns unchanged."""
-    return checked_log(log).where(F.col("reason").isNull()).select(*COLUMNS).dropDuplicates(["event_id"])
+    """Valid rows, one per event_id, all source columns unchanged.
+
+    Copies are identical rows, so a ``distinct`` (hash aggregation, combined
+    inside each task before the shuffle) removes them.
+    """
+    return checked_log(log).where(F.col("reason").isNull()).select(*COLUMNS).distinct()
 
 
 def quarantined_events(log: DataFrame) -> DataFrame:
@@ -31,11 +35,35 @@ def quarantined_events(log: DataFrame) -> DataFrame:
     return checked_log(log).where(F.col("reason").isNotNull())
 
 
-def game_event_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The clean event table: valid rows of the raw log, redelivered copies removed."""
+def clean_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean event table computed in one batch: valid rows, copies removed."""
     return clean_events(load_table(spark, base_dir, "game_events"))
 
 
+def ingest_log(spark: SparkSession, log: DataFrame, folder: str) -> DataFrame:
+    """Run the continuous ingest over everything ``log`` holds now.
+
+    Clean rows land in ``folder/clean`` partitioned by event_date, refused
+    rows with their reason in ``folder/quarantine``; both resume from their
+    checkpoints.  Returns the clean table as read back (source columns only).
+    """
+    from eventflow.streaming.ingest import clean_writer, quarantine_writer
+    from eventflow.streaming.runner import run_available
+
+    run_available(clean_writer(log, f"{folder}/clean", f"{folder}/checkpoints/clean"))
+    run_available(quarantine_writer(log, f"{folder}/quarantine", f"{folder}/checkpoints/quarantine"))
+    return spark.read.parquet(f"{folder}/clean").select(*COLUMNS)
+
+
+def game_event_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest the raw log as a stream into a clean table partitioned by event
+    date and a quarantine table; return the clean table."""
+    from eventflow.config import job_dir
+    from eventflow.sources.tables import stream_table
+
+    return ingest_log(spark, stream_table(spark, base_dir, "game_events"), job_dir(spark, "game_event_ingest"))
+
+
 def game_event_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Invalid rows of the raw log (every copy) with the reason they were refused."""
     return quarantined_events(load_table(spark, base_dir, "game_events"))
@@ -50,7 +78,7 @@ def write_clean_events(clean: DataFrame, path: str) -> None:
 
 def entity_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """The entity key of every clean event."""
-    return game_event_ingest(spark, base_dir).select("event_id", entity_id().alias("entity_id"))
+    return clean_log(spark, base_dir).select("event_id", entity_id().alias("entity_id"))
 
 
 def player_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,13 +87,14 @@ def player_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     A very active player (a load-test bot) is sessionized across ordered time
     ranges instead of in one task.
     """
-    players = game_event_ingest(spark, base_dir).where(F.col("event_type").isin(*PLAYER_EVENT_TYPES))
+    players = clean_log(spark, base_dir).where(F.col("event_type").isin(*PLAYER_EVENT_TYPES))
     return sessions(
         players.select("player_id", "event_time"),
         "event_time",
         10 * 60.0,
         [F.count("*").alias("events")],
         keys=["player_id"],
+        cuts_from=load_table(spark, base_dir, "game_events").where(F.col("event_type").isin(*PLAYER_EVENT_TYPES)),
     )
 
 
@@ -101,7 +130,7 @@ def game_durations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def matchmaking_demand(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests and distinct players looking for a game, per game type and minute."""
-    looking = game_event_ingest(spark, base_dir).where(F.col("event_type") == "PlayerIsLookingForAGame")
+    looking = clean_log(spark, base_dir).where(F.col("event_type") == "PlayerIsLookingForAGame")
     return tumbling(
         looking,
         "event_time",
@@ -113,7 +142,7 @@ def matchmaking_demand(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def games_by_region_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Games started and player slots per UTC day, region (trimmed, lower case) and game type."""
-    started = game_event_ingest(spark, base_dir).where(F.col("event_type") == "GameStarted")
+    started = clean_log(spark, base_dir).where(F.col("event_type") == "GameStarted")
     keyed = started.select(
         utc_day(F.col("event_time")).alias("day"),
         F.lower(F.trim(F.col("region_id"))).alias("region_id"),
@@ -132,7 +161,7 @@ def lateness_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10_00
     hour's events), so an hour with many events needs no sort of its delays.
     """
     log = load_table(spark, base_dir, "game_events").where(F.col("event_time").isNotNull())
-    events = log.select("event_id", "event_time", "received_at").dropDuplicates(["event_id"])
+    events = log.select("event_id", "event_time", "received_at").distinct()
     delays = events.select(
         floor_to(F.col("event_time"), 3600).alias("hour_start"),
         ((F.unix_micros("received_at") - F.unix_micros("event_time")) / F.lit(float(MICROS_PER_MS))).alias("delay_ms"),

@@ -16,15 +16,22 @@ def distinct_events(
 ) -> DataFrame:
     """One row per event_id of the log, keeping ``columns``.
 
-    Redelivered copies are identical rows, so any copy is kept.  With
-    ``timed``, rows without an event_time are dropped first (the filter
-    reaches the Parquet scan).  Columns are pruned before the shuffle.
+    Redelivered copies are identical rows, so removing them is a plain
+    ``distinct`` over the kept columns: a hash aggregation that drops most
+    copies inside each task before the shuffle.  With ``timed``, rows without
+    an event_time are dropped first (the filter reaches the Parquet scan).
+    Columns are pruned before the shuffle.
     """
     cols = list(dict.fromkeys(["event_id", *columns]))
     log = load_table(spark, base_dir, "game_events")
     if timed:
         log = log.where(F.col("event_time").isNotNull())
-    return log.select(*cols).dropDuplicates(["event_id"])
+    return log.select(*cols).distinct()
+
+
+def raw_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log as stored, copies included: a cheap source of cut points."""
+    return load_table(spark, base_dir, "game_events")
 
 
 def is_registration() -> Column:

@@ -11,12 +11,14 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.config import job_dir
 from eventflow.functions.time import MICROS_PER_MS
 from eventflow.operators.hooks import TimeWindow, aggregate_with, apply_to_windows
 from eventflow.operators.scan import prefix_scan
 from eventflow.operators.sessions import sessions
 from eventflow.operators.windows import peak_windows, sliding, tumbling
-from eventflow.plans.game_log import distinct_events, is_registration, registration_flag
+from eventflow.plans.game_log import distinct_events, is_registration, raw_log, registration_flag
+from eventflow.sinks.text import read_lines, write_lines
 from eventflow.sources.schemas import REGISTRATION
 
 TUMBLE = "3 seconds"
@@ -63,13 +65,20 @@ def session_registrations(spark: SparkSession, base_dir: str) -> DataFrame:
         "event_time",
         1.0,
         [F.count("*").alias("events"), F.sum(registration_flag()).cast("long").alias("registrations")],
+        cuts_from=raw_log(spark, base_dir),
     )
 
 
 def session_registrations_filtered(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessions built over registration events only (filter first, then sessionize)."""
     events = distinct_events(spark, base_dir, ["event_time", "event_type"]).where(is_registration())
-    return sessions(events, "event_time", 1.0, [F.count("*").alias("registrations")])
+    return sessions(
+        events,
+        "event_time",
+        1.0,
+        [F.count("*").alias("registrations")],
+        cuts_from=raw_log(spark, base_dir).where(is_registration()),
+    )
 
 
 def peak_registration_window(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -80,8 +89,14 @@ def peak_registration_window(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def window_report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One text line per 3-second window: ``Window [S - E]: N registrations`` in epoch ms."""
-    return report_lines(tumbling_registrations(spark, base_dir))
+    """One text line per 3-second window: ``Window [S - E]: N registrations`` in epoch ms.
+
+    The lines are written to a text output in the job folder and read back.
+    """
+    path = f"{job_dir(spark, 'window_report_lines')}/lines"
+    lines = report_lines(tumbling_registrations(spark, base_dir))
+    write_lines(lines, F.col("line"), path)
+    return read_lines(spark, path).select(F.col("value").alias("line"))
 
 
 def report_lines(windowed: DataFrame) -> DataFrame:
@@ -113,6 +128,7 @@ def late_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
         order_by=["seq"],
         aggregates={"_max_before": ("max", F.col("_t"))},
         strictly_before=True,
+        cuts_from=raw_log(spark, base_dir),
     )
     delay = WATERMARK_DELAY_MS * MICROS_PER_MS
     size = WINDOW_MS * MICROS_PER_MS
@@ -139,6 +155,7 @@ def _numbered_events(spark: SparkSession, base_dir: str) -> DataFrame:
         events.withColumn("_reg", registration_flag()),
         order_by=["seq", "event_id"],
         aggregates={"events_seen": ("sum", F.lit(1).cast("long")), "registrations": ("sum", F.col("_reg").cast("long"))},
+        cuts_from=raw_log(spark, base_dir),
     )
 
 

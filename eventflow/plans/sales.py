@@ -5,12 +5,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventflow.config import job_dir
 from eventflow.functions.formats import sales_order_text as order_text
 from eventflow.operators.scan import prefix_scan
 from eventflow.sinks.text import write_lines
 from eventflow.sources.sales import FIELDS, invalid_lines, parse_sales_lines, valid_orders
+from eventflow.sources.schemas import SALES_ORDER
+from eventflow.streaming.keyed_table import KeyedTable
 from eventflow.sources.tables import load_table
 
 
@@ -18,7 +21,7 @@ def _parsed(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_sales_lines(load_table(spark, base_dir, "sales_feed"))
 
 
-def sales_csv_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+def typed_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every valid line as a typed row (repeated lines kept), with its seq."""
     return valid_orders(_parsed(spark, base_dir), keep=["seq"])
 
@@ -28,10 +31,22 @@ def sales_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return invalid_lines(_parsed(spark, base_dir))
 
 
-def write_sales_ingest(spark: SparkSession, base_dir: str, typed_path: str, quarantine_path: str) -> None:
-    """Write typed rows and quarantined lines as two Parquet tables."""
-    sales_csv_ingest(spark, base_dir).write.mode("errorifexists").parquet(typed_path)
-    sales_quarantine(spark, base_dir).write.mode("errorifexists").parquet(quarantine_path)
+def write_sales_ingest(lines: DataFrame, typed_path: str, quarantine_path: str) -> None:
+    """Write typed rows and quarantined lines as two Parquet tables.
+
+    Parsing is a cheap projection, so each output re-reads and re-parses the
+    lines rather than materializing an intermediate table.
+    """
+    parsed = parse_sales_lines(lines)
+    valid_orders(parsed, keep=["seq"]).write.mode("errorifexists").parquet(typed_path)
+    invalid_lines(parsed).write.mode("errorifexists").parquet(quarantine_path)
+
+
+def sales_csv_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed sales rows, written with the quarantine to the job folder and read back."""
+    folder = job_dir(spark, "sales_csv_ingest")
+    write_sales_ingest(load_table(spark, base_dir, "sales_feed"), f"{folder}/typed", f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/typed")
 
 
 def latest_by_transaction(typed: DataFrame) -> DataFrame:
@@ -46,9 +61,40 @@ def latest_by_transaction(typed: DataFrame) -> DataFrame:
     return latest.select("transaction_id", *[F.col(f"_row.{c}").alias(c) for c in FIELDS if c != "transaction_id"])
 
 
+def merged_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per transaction_id, the line with the largest seq winning."""
+    return latest_by_transaction(typed_sales(spark, base_dir))
+
+
+MERGED_SCHEMA = T.StructType([T.StructField("seq", T.LongType())] + SALES_ORDER.fields)
+
+
+def upsert_sales_load(table: KeyedTable, typed_load: DataFrame, version: int) -> None:
+    """Merge one load of typed rows into the table keyed by transaction_id.
+
+    A transaction's row is replaced only by a line with a larger seq, so
+    loading the same file twice leaves the table unchanged.
+    """
+    incoming = typed_load.groupBy("transaction_id").agg(
+        F.max_by(F.struct(*[c for c in MERGED_SCHEMA.fieldNames() if c != "transaction_id"]), F.col("seq")).alias("_r")
+    ).select("transaction_id", "_r.*")
+    current = table.read(below=version).select("transaction_id", F.col("seq").alias("_current_seq"))
+    newer = incoming.join(current, on="transaction_id", how="left").where(
+        F.col("_current_seq").isNull() | (F.col("seq") > F.col("_current_seq"))
+    )
+    table.replace_rows(newer.drop("_current_seq"), version)
+
+
 def sales_merge_by_transaction(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The merged sales table: one row per transaction_id, last line wins."""
-    return latest_by_transaction(sales_csv_ingest(spark, base_dir))
+    """The merged sales table, kept as a table keyed by transaction_id.
+
+    The whole feed is upserted as one load; a later load (new files, or a
+    file delivered again) goes through :func:`upsert_sales_load` into the
+    same table and changes only transactions that have a newer line.
+    """
+    table = KeyedTable(spark, f"{job_dir(spark, 'sales_merge')}/sales", ["transaction_id"], MERGED_SCHEMA)
+    upsert_sales_load(table, typed_sales(spark, base_dir), 0)
+    return table.read().drop("seq")
 
 
 def _totals(merged: DataFrame, key: str) -> DataFrame:
@@ -61,12 +107,12 @@ def _totals(merged: DataFrame, key: str) -> DataFrame:
 
 def sales_totals_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders, units and amount per product category (as parsed; null is a group)."""
-    return _totals(sales_merge_by_transaction(spark, base_dir), "product_category")
+    return _totals(merged_sales(spark, base_dir), "product_category")
 
 
 def sales_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders, units and amount per date text (not validated; null is a group)."""
-    return _totals(sales_merge_by_transaction(spark, base_dir), "date")
+    return _totals(merged_sales(spark, base_dir), "date")
 
 
 def sales_order_lines(merged: DataFrame) -> DataFrame:
@@ -76,7 +122,7 @@ def sales_order_lines(merged: DataFrame) -> DataFrame:
 def sales_order_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each merged order as its one-line record text; the lines are also written
     to a text output in the job folder."""
-    lines = sales_order_lines(sales_merge_by_transaction(spark, base_dir))
+    lines = sales_order_lines(merged_sales(spark, base_dir))
     write_lines(lines, F.col("line"), f"{job_dir(spark, 'sales_order_text')}/lines")
     return lines
 
@@ -87,7 +133,7 @@ def customer_running_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     A customer with a large share of sales is split over ordered ranges of
     transaction ids instead of being summed in one task.
     """
-    merged = sales_merge_by_transaction(spark, base_dir).where(
+    merged = merged_sales(spark, base_dir).where(
         F.col("customer_id").isNotNull() & F.col("total_amount").isNotNull()
     )
     scanned = prefix_scan(
@@ -95,5 +141,6 @@ def customer_running_spend(spark: SparkSession, base_dir: str) -> DataFrame:
         order_by=["transaction_id"],
         aggregates={"running_amount": ("sum", F.col("total_amount"))},
         keys=["customer_id"],
+        cuts_from=typed_sales(spark, base_dir),
     )
     return scanned.select("customer_id", "transaction_id", "total_amount", "running_amount")

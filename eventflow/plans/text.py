@@ -51,6 +51,7 @@ def word_count_rolling(spark: SparkSession, base_dir: str) -> DataFrame:
         order_by=["seq", "position"],
         aggregates={"running_count": ("sum", F.lit(1).cast("long"))},
         keys=["word"],
+        cuts_from=_lines(spark, base_dir),
     )
     return scanned.select("seq", "position", "word", "running_count")
 

@@ -47,3 +47,26 @@ def test_lines_bind_by_position_and_quarantine(spark):
     assert parsed[9]["reason"].startswith("expected 9 fields")
     assert parsed[10]["reason"] is None and parsed[10]["transaction_id"] == 7 and parsed[10]["age"] is None
     assert parsed[10]["product_category"] == "home goods" and parsed[10]["price_per_unit"] == 8.5
+
+
+def test_reloading_a_file_leaves_the_merged_table_unchanged(spark, small_dir):
+    import tempfile
+
+    from eventflow.plans import sales
+    from eventflow.streaming.keyed_table import KeyedTable
+
+    typed = sales.typed_sales(spark, small_dir)
+    files = sorted(r["file_name"] for r in spark.read.parquet(f"{small_dir}/sales_feed.parquet").select("file_name").distinct().collect())
+    first_half = set(files[: len(files) // 2])
+    with_file = typed.join(
+        spark.read.parquet(f"{small_dir}/sales_feed.parquet").select("seq", "file_name"), "seq"
+    )
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t", ["transaction_id"], sales.MERGED_SCHEMA)
+    sales.upsert_sales_load(table, with_file.where(F.col("file_name").isin(*first_half)).drop("file_name"), 1)
+    sales.upsert_sales_load(table, with_file.where(~F.col("file_name").isin(*first_half)).drop("file_name"), 2)
+    after_all = sorted(tuple(r) for r in table.read().collect())
+    sales.upsert_sales_load(table, with_file.where(F.col("file_name").isin(*first_half)).drop("file_name"), 3)
+    again = sorted(tuple(r) for r in table.read().collect())
+    assert after_all == again
+    merged = sorted(tuple(r) for r in sales.merged_sales(spark, small_dir).collect())
+    assert sorted(r[1:] for r in after_all) == merged

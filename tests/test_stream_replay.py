@@ -134,3 +134,24 @@ def test_windows_stay_within_late_allowance(spark, small_dir, scratch):
             assert late_all.get(start, 0) == window_sizes[start], start
             continue
         assert value - late_regs.get(start, 0) <= got[start] <= value, start
+
+
+def test_ingest_resumes_without_lost_or_repeated_rows(spark, small_dir, scratch):
+    from eventflow.plans import game_events
+
+    inbox = os.path.join(scratch, "in")
+    os.makedirs(inbox)
+    files = _chunks(small_dir, "game_events", inbox, parts=7)
+    log = stream_table(spark, inbox, None, max_files_per_trigger=1, schema_of="game_events")
+    folder = os.path.join(scratch, "ingest")
+    _land(files[:3])
+    game_events.ingest_log(spark, log, folder)
+    _land(files[3:])
+    clean = game_events.ingest_log(spark, log, folder)
+    expected = game_events.clean_log(spark, small_dir)
+    key = lambda r: r["event_id"]
+    assert sorted(clean.collect(), key=key) == sorted(expected.collect(), key=key)
+    quarantine = spark.read.parquet(os.path.join(folder, "quarantine"))
+    assert quarantine.count() == game_events.game_event_quarantine(spark, small_dir).count()
+    partitions = {p for p in os.listdir(os.path.join(folder, "clean")) if p.startswith("event_date=")}
+    assert partitions
