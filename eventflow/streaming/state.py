@@ -44,6 +44,46 @@ def running_sum_by_parity(stream: DataFrame) -> DataFrame:
     )
 
 
+def running_reduce_stream(
+    stream: DataFrame,
+    fn,
+    value: str,
+    order_by: str,
+    keys: list[str],
+    out: str,
+    return_type: str,
+) -> DataFrame:
+    """A user's rolling reduce over a stream: per key, the first value seeds
+    the state and each later value is folded in with ``fn(state, value)``, in
+    ``order_by`` order within a micro-batch and arrival order across them.
+    One output row per input row; the state (pickled) survives restarts.
+    """
+    import pickle
+
+    from pyspark.sql import types as T
+
+    fields = [stream.schema[c] for c in [*keys, order_by, value]]
+    out_schema = T.StructType(fields + [T.StructField(out, T._parse_datatype_string(return_type))])
+
+    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        acc = pickle.loads(state.get[0]) if state.exists else None
+        seeded = state.exists
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(order_by, kind="stable")
+        running = []
+        for v in rows[value].tolist():
+            acc = fn(acc, v) if seeded else v
+            seeded = True
+            running.append(acc)
+        state.update((pickle.dumps(acc),))
+        rows = rows[[*keys, order_by, value]].copy()
+        rows[out] = running
+        yield rows
+
+    return stream.select(*keys, order_by, value).groupBy(*keys).applyInPandasWithState(
+        update, out_schema, "acc binary", "append", GroupStateTimeout.NoTimeout
+    )
+
+
 COUNT_TRIGGER_SCHEMA = "events_seen long, registrations long"
 
 

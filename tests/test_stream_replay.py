@@ -155,3 +155,23 @@ def test_ingest_resumes_without_lost_or_repeated_rows(spark, small_dir, scratch)
     assert quarantine.count() == game_events.game_event_quarantine(spark, small_dir).count()
     partitions = {p for p in os.listdir(os.path.join(folder, "clean")) if p.startswith("event_date=")}
     assert partitions
+
+
+def test_user_reduce_on_a_stream_equals_the_batch_sum(spark, small_dir, scratch):
+    from eventflow.functions.numbers import is_even
+    from eventflow.streaming.state import running_reduce_stream
+
+    inbox = os.path.join(scratch, "in")
+    os.makedirs(inbox)
+    files = _chunks(small_dir, "number_feed", inbox, parts=4)
+    numbers_stream = stream_table(spark, inbox, None, max_files_per_trigger=1, schema_of="number_feed")
+    keyed = numbers_stream.where(F.col("n").isNotNull()).withColumn("is_even", is_even(F.col("n")))
+    reduced = running_reduce_stream(keyed, lambda a, b: a + b, "n", "seq", ["is_even"], "running_sum", "bigint")
+    job = os.path.join(scratch, "job")
+    _land(files[:2])
+    _appended(spark, reduced, job)
+    _land(files[2:])
+    out = _appended(spark, reduced, job)
+    expected = numbers.running_sum_by_parity(spark, small_dir)
+    cols = ("seq", "is_even", "n", "running_sum")
+    assert _rows(out, *cols) == _rows(expected, *cols)
