@@ -21,14 +21,18 @@ RANGE = "_range"
 _VALUE = "_range_value"
 
 
-def cut_points(df: DataFrame, value: Column, ranges: int, accuracy: int = 10_000) -> list[float]:
+def cut_points(df: DataFrame, value: Column, ranges: int, accuracy: int | None = None) -> list[float]:
     """Approximate ``1/ranges .. (ranges-1)/ranges`` quantiles of ``value``.
 
     One distributed aggregate with mergeable sketches; the result has at most
-    ``ranges - 1`` numbers, so it is safe to bring to the driver.
+    ``ranges - 1`` numbers, so it is safe to bring to the driver.  The sketch's
+    rank error (rows / accuracy) is kept at a twentieth of a range or finer,
+    so ranges stay even when there are thousands of them.
     """
     if ranges <= 1:
         return []
+    if accuracy is None:
+        accuracy = max(10_000, 20 * ranges)
     probs = [i / ranges for i in range(1, ranges)]
     row = df.select(F.percentile_approx(value.cast("double"), probs, accuracy).alias("q")).first()
     points = row["q"] if row is not None else None

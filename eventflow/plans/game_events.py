@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.game import entity_id, invalid_reason
 from eventflow.functions.time import MICROS_PER_MS, floor_to, millis_between, utc_day
+from eventflow.operators.scan import prefix_scan
 from eventflow.operators.sessions import sessions
 from eventflow.operators.windows import tumbling
 from eventflow.sources.schemas import GAME_EVENTS, PLAYER_EVENT_TYPES
@@ -192,3 +193,48 @@ def approx_distinct_players_hourly(spark: SparkSession, base_dir: str, lg_k: int
     )
     hourly = log.groupBy(floor_to(F.col("event_time"), 3600).alias("hour_start"))
     return hourly.agg(F.hll_sketch_estimate(F.hll_sketch_agg("player_id", lg_k)).cast("double").alias("players"))
+
+
+def game_concurrency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Games in progress, per UTC minute in which a game started or finished.
+
+    A game counts as in progress over [started_at, finished_at); only games
+    with both a start and a finish take part.  Starts and finishes become +1
+    and -1 steps, summed per instant; an unkeyed ordered prefix scan turns the
+    steps into the level after each instant, without sorting the whole log in
+    one task.  Per minute: starts, finishes, the level when the minute began
+    (``in_progress_at_start``) and the highest level reached in it
+    (``peak_in_progress``).
+    """
+    games = game_durations(spark, base_dir)
+    steps = games.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("started_at").alias("ts"), F.lit(1).alias("delta")),
+                F.struct(F.col("finished_at").alias("ts"), F.lit(-1).alias("delta")),
+            )
+        ).alias("step")
+    ).select("step.*")
+    instants = steps.groupBy("ts").agg(
+        F.sum("delta").cast("long").alias("delta"),
+        F.count_if(F.col("delta") > 0).alias("starts"),
+        F.count_if(F.col("delta") < 0).alias("finishes"),
+    )
+    levels = prefix_scan(
+        instants.withColumn("_t", F.unix_micros("ts")),
+        order_by=["_t"],
+        aggregates={"level": ("sum", F.col("delta"))},
+    )
+    per_minute = levels.groupBy(floor_to(F.col("ts"), 60).alias("minute_start")).agg(
+        F.sum("starts").cast("long").alias("starts"),
+        F.sum("finishes").cast("long").alias("finishes"),
+        F.min_by(F.col("level") - F.col("delta"), F.col("_t")).alias("in_progress_at_start"),
+        F.max("level").alias("peak_in_progress"),
+    )
+    return per_minute.select(
+        "minute_start",
+        "starts",
+        "finishes",
+        "in_progress_at_start",
+        F.greatest("peak_in_progress", "in_progress_at_start").alias("peak_in_progress"),
+    )
