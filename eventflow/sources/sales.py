@@ -39,31 +39,51 @@ def parse_sales_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     exactly nine comma-separated fields, each numeric field is blank or
     parses as its type, and transaction_id is present.  Fields are trimmed
     of spaces and a blank field is null.  Other columns of ``lines`` are kept.
+
+    The parse runs in stages (split once, then trimmed fields, then typed
+    values, then the verdict) so that no stage recomputes the split or a
+    field's parse inside the conditional expressions of the next.
     """
     text = F.regexp_replace(F.col(line), "\\r\\z", "")
     kept = lines.withColumn("_text", text).where((F.col("_text") != "") & (F.col("_text") != SALES_HEADER))
-    parts = F.split(F.col("_text"), ",", -1)
-    raw = {
-        name: F.nullif(F.trim(F.get(parts, i)), F.lit("")) for i, name in enumerate(FIELDS)
-    }
+    split = kept.withColumn("_parts", F.split(F.col("_text"), ",", -1))
+    fields = split.withColumns(
+        {f"_raw_{name}": F.nullif(F.trim(F.get(F.col("_parts"), i)), F.lit("")) for i, name in enumerate(FIELDS)}
+    ).withColumn("_count", F.size("_parts"))
     typed, checks = {}, {}
     for field in SALES_ORDER.fields:
-        typed[field.name], checks[field.name] = _typed(raw[field.name], field.dataType)
-
-    reason = F.when(F.size(parts) != len(FIELDS), F.format_string("expected 9 fields, got %d", F.size(parts)))
+        typed[field.name], checks[field.name] = _typed(F.col(f"_raw_{field.name}"), field.dataType)
+    values = fields.withColumns(typed).withColumns(
+        {f"_ok_{name}": check for name, check in checks.items()}
+    )
+    reason = F.when(F.col("_count") != len(FIELDS), F.format_string("expected 9 fields, got %d", F.col("_count")))
     for name in FIELDS:
-        reason = reason.when(~checks[name], F.lit(f"bad {name}"))
-    reason = reason.when(typed["transaction_id"].isNull(), F.lit("missing transaction_id"))
-    return kept.withColumns({**typed, "reason": reason}).drop("_text")
+        reason = reason.when(~F.col(f"_ok_{name}"), F.lit(f"bad {name}"))
+    reason = reason.when(F.col("transaction_id").isNull(), F.lit("missing transaction_id"))
+    helpers = ["_text", "_parts", "_count", *[f"_raw_{n}" for n in FIELDS], *[f"_ok_{n}" for n in FIELDS]]
+    return values.withColumn("reason", reason).drop(*helpers)
+
+
+def _rows_where(parsed: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """``columns`` of the rows of ``parsed`` meeting ``condition``.
+
+    A plain filter on the verdict would be pushed below the staged parse with
+    the whole parse inlined into its condition, so each row would be parsed
+    many times.  Emitting a one-row array for the rows that qualify (and
+    nothing for the others) keeps the verdict where it is computed.
+    """
+    chosen = F.when(condition, F.array(F.struct(*[F.col(c) for c in columns])))
+    return parsed.select(F.inline(chosen))
 
 
 def valid_orders(parsed: DataFrame, keep: list[str]) -> DataFrame:
-    return parsed.where(F.col("reason").isNull()).select(*keep, *FIELDS)
+    """Typed rows of the lines that parsed."""
+    return _rows_where(parsed, F.col("reason").isNull(), [*keep, *FIELDS])
 
 
 def invalid_lines(parsed: DataFrame) -> DataFrame:
     """Quarantine rows: where the line came from and why it was refused."""
-    return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    return _rows_where(parsed, F.col("reason").isNotNull(), ["file_name", "line_no", "line", "reason"])
 
 
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
