@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -100,7 +100,7 @@ def process_records(
 ) -> DataFrame:
     """Call ``fn(record, context)`` for every row; it yields any number of
     output rows (dicts or tuples in ``schema`` order)."""
-    out_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
+    out_schema = schema if isinstance(schema, T.StructType) else T.DataType.fromDDL(schema)
     names = out_schema.fieldNames()
     arrow_schema = to_arrow_schema(out_schema)
 
@@ -175,7 +175,7 @@ def running_reduce(
         )
     )
 
-    result_schema = T.StructType(list(ranged.schema.fields) + [T.StructField(out, T._parse_datatype_string(return_type))])
+    result_schema = T.StructType(list(ranged.schema.fields) + [T.StructField(out, T.DataType.fromDDL(return_type))])
     columns = result_schema.fieldNames()
 
     def fold(key: Tuple, batch: pd.DataFrame) -> pd.DataFrame:
@@ -246,7 +246,7 @@ def aggregate_with(
 
     partials = staged.mapInArrow(partial, partial_schema)
 
-    out_field = T.StructField(out, T._parse_datatype_string(return_type))
+    out_field = T.StructField(out, T.DataType.fromDDL(return_type))
     out_schema = T.StructType([out_field])
     arrow_out = to_arrow_schema(out_schema)
 
@@ -307,7 +307,7 @@ def apply_to_windows(
     staged = df.withColumn("_window", window).select(
         *keys, F.col("_window.start").alias("_start"), F.col("_window.end").alias("_end"), *df.columns
     )
-    out_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
+    out_schema = schema if isinstance(schema, T.StructType) else T.DataType.fromDDL(schema)
     names = out_schema.fieldNames()
     group_cols = [*keys, "_start", "_end"]
     n_keys = len(keys)

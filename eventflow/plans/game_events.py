@@ -6,35 +6,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.functions.game import entity_id, invalid_reason
+from eventflow.config import job_dir
+from eventflow.functions.game import entity_id
 from eventflow.functions.time import MICROS_PER_MS, floor_to, millis_between, utc_day
 from eventflow.operators.scan import prefix_scan
 from eventflow.operators.sessions import sessions
 from eventflow.operators.windows import tumbling
-from eventflow.sources.schemas import GAME_EVENTS, PLAYER_EVENT_TYPES
-from eventflow.sources.tables import load_table
-
-COLUMNS = GAME_EVENTS.fieldNames()
-
-
-def checked_log(log: DataFrame) -> DataFrame:
-    """The log with a ``reason`` column: null for a valid row."""
-    return log.withColumn("reason", invalid_reason())
-
-
-def clean_events(log: DataFrame) -> DataFrame:
-    """Valid rows, one per event_id, all source columns unchanged.
-
-    Copies are identical rows, so a ``distinct`` (hash aggregation, combined
-    inside each task before the shuffle) removes them.
-    """
-    return checked_log(log).where(F.col("reason").isNull()).select(*COLUMNS).distinct()
-
-
-def quarantined_events(log: DataFrame) -> DataFrame:
-    """Invalid rows with the reason they were refused."""
-    return checked_log(log).where(F.col("reason").isNotNull())
-
+from eventflow.plans.game_log import COLUMNS, checked_log, clean_events, quarantined_events
+from eventflow.sources.schemas import PLAYER_EVENT_TYPES
+from eventflow.sources.tables import load_table, stream_table
+from eventflow.streaming.ingest import clean_writer, quarantine_writer
+from eventflow.streaming.runner import run_available
 
 def clean_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clean event table computed in one batch: valid rows, copies removed."""
@@ -48,9 +30,6 @@ def ingest_log(spark: SparkSession, log: DataFrame, folder: str) -> DataFrame:
     rows with their reason in ``folder/quarantine``; both resume from their
     checkpoints.  Returns the clean table as read back (source columns only).
     """
-    from eventflow.streaming.ingest import clean_writer, quarantine_writer
-    from eventflow.streaming.runner import run_available
-
     run_available(clean_writer(log, f"{folder}/clean", f"{folder}/checkpoints/clean"))
     run_available(quarantine_writer(log, f"{folder}/quarantine", f"{folder}/checkpoints/quarantine"))
     return spark.read.parquet(f"{folder}/clean").select(*COLUMNS)
@@ -59,9 +38,6 @@ def ingest_log(spark: SparkSession, log: DataFrame, folder: str) -> DataFrame:
 def game_event_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest the raw log as a stream into a clean table partitioned by event
     date and a quarantine table; return the clean table."""
-    from eventflow.config import job_dir
-    from eventflow.sources.tables import stream_table
-
     return ingest_log(spark, stream_table(spark, base_dir, "game_events"), job_dir(spark, "game_event_ingest"))
 
 

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.sources.schemas import REGISTRATION
+from eventflow.functions.game import invalid_reason
+from eventflow.sources.schemas import GAME_EVENTS, REGISTRATION
 from eventflow.sources.tables import load_table
 
 
@@ -42,3 +43,25 @@ def is_registration() -> Column:
 def registration_flag() -> Column:
     """1 for a registration, else 0 (null tags count as 0)."""
     return F.when(is_registration(), F.lit(1)).otherwise(F.lit(0))
+
+
+COLUMNS = GAME_EVENTS.fieldNames()
+
+
+def checked_log(log: DataFrame) -> DataFrame:
+    """The log with a ``reason`` column: null for a valid row."""
+    return log.withColumn("reason", invalid_reason())
+
+
+def clean_events(log: DataFrame) -> DataFrame:
+    """Valid rows, one per event_id, all source columns unchanged.
+
+    Copies are identical rows, so a ``distinct`` (hash aggregation, combined
+    inside each task before the shuffle) removes them.
+    """
+    return checked_log(log).where(F.col("reason").isNull()).select(*COLUMNS).distinct()
+
+
+def quarantined_events(log: DataFrame) -> DataFrame:
+    """Invalid rows with the reason they were refused."""
+    return checked_log(log).where(F.col("reason").isNotNull())

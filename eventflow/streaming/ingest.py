@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from eventflow.functions.time import utc_day
-from eventflow.plans.game_events import COLUMNS, checked_log
+from eventflow.plans.game_log import COLUMNS, checked_log
 
 
 def clean_writer(log: DataFrame, path: str, checkpoint: str, copy_window: str = "10 minutes") -> DataStreamWriter:

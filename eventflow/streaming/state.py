@@ -63,7 +63,7 @@ def running_reduce_stream(
     from pyspark.sql import types as T
 
     fields = [stream.schema[c] for c in [*keys, order_by, value]]
-    out_schema = T.StructType(fields + [T.StructField(out, T._parse_datatype_string(return_type))])
+    out_schema = T.StructType(fields + [T.StructField(out, T.DataType.fromDDL(return_type))])
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         acc = pickle.loads(state.get[0]) if state.exists else None

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventflow.plans import game_windows, numbers, text
-from eventflow.plans.streams import _appended, closed_windows
+from eventflow.plans.streams import _appended
 from eventflow.sources.schemas import GAME_EVENTS
 from eventflow.sources.tables import stream_table
 from eventflow.streaming.end_of_input import EndOfInput
