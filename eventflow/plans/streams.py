@@ -10,15 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventflow.config import job_dir
-from eventflow.functions.numbers import fizzbuzz
+from eventflow.functions.numbers import fizzbuzz, is_even
 from eventflow.sources.schemas import GAME_EVENTS
 from eventflow.sources.tables import stream_table
 from eventflow.streaming.end_of_input import EndOfInput
 from eventflow.streaming.keyed_table import KeyedTable
 from eventflow.streaming.runner import dropped_by_watermark, run_available
-from eventflow.streaming.state import count_trigger, running_sum_by_parity
+from eventflow.streaming.scans import FIRED, count_trigger_updates, read_output, running_sum_updates
 from eventflow.streaming.upserts import CART_CONTENTS, WORD_TOTALS, cart_contents_updates, word_count_updates
 from eventflow.streaming.windows import event_sessions, windowed_event_counts
 
@@ -126,14 +127,24 @@ def _appended(spark: SparkSession, result: DataFrame, folder: str) -> DataFrame:
 
 
 def stream_running_sum_by_parity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Running sum per parity, one row per number, over the numbers as a stream."""
+    """Running sum per parity, one row per number, over the numbers as a stream.
+
+    Each micro-batch is scanned on all tasks and seeded with the parity
+    totals of the batches before it (see :mod:`eventflow.streaming.scans`).
+    """
+    folder = job_dir(spark, "stream_running_sum_by_parity")
     numbers = stream_table(spark, base_dir, "number_feed")
-    return _appended(spark, running_sum_by_parity(numbers), job_dir(spark, "stream_running_sum_by_parity"))
+    keyed = numbers.where(F.col("n").isNotNull()).select("seq", is_even(F.col("n")).alias("is_even"), "n")
+    run_available(running_sum_updates(keyed, "n", ["is_even"], "seq", "running_sum", folder))
+    return read_output(spark, folder, T.StructType([keyed.schema["seq"], keyed.schema["is_even"], keyed.schema["n"], T.StructField("running_sum", T.LongType())]))
 
 
 def stream_count_trigger_registrations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cumulative registrations at every 10th distinct event of the log stream."""
-    return _appended(spark, count_trigger(_log(spark, base_dir)), job_dir(spark, "stream_count_trigger"))
+    """Cumulative registrations at every 10th distinct event of the log stream,
+    each micro-batch counted on all tasks."""
+    folder = job_dir(spark, "stream_count_trigger")
+    run_available(count_trigger_updates(_log(spark, base_dir), folder))
+    return read_output(spark, folder, FIRED)
 
 
 def fizzbuzz_file_sink(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -175,3 +175,39 @@ def test_user_reduce_on_a_stream_equals_the_batch_sum(spark, small_dir, scratch)
     expected = numbers.running_sum_by_parity(spark, small_dir)
     cols = ("seq", "is_even", "n", "running_sum")
     assert _rows(out, *cols) == _rows(expected, *cols)
+
+
+def test_parallel_running_sum_survives_restart(spark, small_dir, scratch):
+    from eventflow.functions.numbers import is_even
+    from eventflow.streaming.scans import read_output, running_sum_updates
+
+    inbox = os.path.join(scratch, "in")
+    os.makedirs(inbox)
+    files = _chunks(small_dir, "number_feed", inbox)
+    stream = stream_table(spark, inbox, None, max_files_per_trigger=1, schema_of="number_feed")
+    keyed = stream.where(F.col("n").isNotNull()).select("seq", is_even(F.col("n")).alias("is_even"), "n")
+    folder = os.path.join(scratch, "job")
+    _land(files[:3])
+    run_available(running_sum_updates(keyed, "n", ["is_even"], "seq", "running_sum", folder))
+    _land(files[3:])
+    run_available(running_sum_updates(keyed, "n", ["is_even"], "seq", "running_sum", folder))
+    cols = ("seq", "is_even", "n", "running_sum")
+    out = spark.read.parquet(os.path.join(folder, "output"))
+    assert _rows(out, *cols) == _rows(numbers.running_sum_by_parity(spark, small_dir), *cols)
+
+
+def test_parallel_count_trigger_survives_restart_and_split_copies(spark, small_dir, scratch):
+    from eventflow.streaming.scans import count_trigger_updates
+
+    inbox = os.path.join(scratch, "in")
+    os.makedirs(inbox)
+    files = _chunks(small_dir, "game_events", inbox, parts=9)
+    stream = stream_table(spark, inbox, None, max_files_per_trigger=1, schema_of="game_events")
+    folder = os.path.join(scratch, "job")
+    _land(files[:4])
+    run_available(count_trigger_updates(stream, folder))
+    _land(files[4:])
+    run_available(count_trigger_updates(stream, folder))
+    out = spark.read.parquet(os.path.join(folder, "output"))
+    expected = game_windows.count_trigger_registrations(spark, small_dir)
+    assert _rows(out, "events_seen", "registrations") == _rows(expected, "events_seen", "registrations")
