@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from eventflow.operators.ranges import RANGE, with_ranges
 
 _T = "_session_t"
+_END = "_session_reach"
 
 
 def sessions(
@@ -33,6 +34,7 @@ def sessions(
     keys: Sequence[str] = (),
     ranges: int | None = None,
     cuts_from: DataFrame | None = None,
+    last_col: str | None = None,
 ) -> DataFrame:
     """Group rows into sessions closed by ``gap_seconds`` of silence.
 
@@ -40,49 +42,52 @@ def sessions(
     session_start, session_end, then one column per aggregate.  Time ranges
     are cut at quantiles of ``time_col`` in ``cuts_from`` when given (a
     cheaper source of the same times, such as the raw scan).
+
+    With ``last_col`` a row stands for an interval from ``time_col`` to
+    ``last_col`` (a partial session), and a row joins the session before it
+    when it starts within ``gap`` of the latest end seen so far.
     """
     keys = list(keys)
     gap = int(round(gap_seconds * 1_000_000))
     timed = df.where(F.col(time_col).isNotNull()).withColumn(_T, F.unix_micros(F.col(time_col)))
+    timed = timed.withColumn(_END, F.unix_micros(F.col(last_col)) if last_col else F.col(_T))
     source = None
     if cuts_from is not None:
         source = cuts_from.where(F.col(time_col).isNotNull()).select(F.unix_micros(F.col(time_col)).alias(_T))
     ranged = with_ranges(timed, F.col(_T), ranges, cuts_from=source)
 
-    w = Window.partitionBy(*keys, RANGE).orderBy(_T)
-    prev = F.lag(_T).over(w)
+    w = Window.partitionBy(*keys, RANGE).orderBy(_T, _END)
+    reach = F.max(_END).over(w.rowsBetween(Window.unboundedPreceding, -1))
     marked = ranged.withColumn(
-        "_inner_start", F.when(prev.isNotNull() & ((F.col(_T) - prev) > gap), F.col(_T))
+        "_inner_start", F.when(reach.isNotNull() & ((F.col(_T) - reach) > gap), F.col(_T))
     ).withColumn(
         "_open_start",
         F.max("_inner_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )
 
     per_range = marked.groupBy(*keys, RANGE).agg(
-        F.min(_T).alias("_first"), F.max(_T).alias("_last"), F.max("_inner_start").alias("_last_inner")
+        F.min(_T).alias("_first"), F.max(_END).alias("_reach"), F.max("_inner_start").alias("_last_inner")
     )
     along = Window.partitionBy(*keys).orderBy(RANGE)
+    earlier = along.rowsBetween(Window.unboundedPreceding, -1)
     linked = (
-        per_range.withColumn("_prev_last", F.lag("_last").over(along))
+        per_range.withColumn("_prev_reach", F.max("_reach").over(earlier))
         .withColumn(
             "_first_start",
             F.when(
-                F.col("_prev_last").isNull() | ((F.col("_first") - F.col("_prev_last")) > gap),
+                F.col("_prev_reach").isNull() | ((F.col("_first") - F.col("_prev_reach")) > gap),
                 F.col("_first"),
             ),
         )
         .withColumn("_range_last_start", F.coalesce("_last_inner", "_first_start"))
-        .withColumn(
-            "_inherited",
-            F.max("_range_last_start").over(along.rowsBetween(Window.unboundedPreceding, -1)),
-        )
+        .withColumn("_inherited", F.max("_range_last_start").over(earlier))
         .select(*keys, RANGE, F.coalesce("_first_start", "_inherited").alias("_entry_start"))
     )
 
     assigned = marked.join(linked, on=[*keys, RANGE], how="inner").withColumn(
         "_start", F.coalesce("_open_start", "_entry_start")
     )
-    grouped = assigned.groupBy(*keys, "_start").agg(F.max(_T).alias("_end"), *aggs)
+    grouped = assigned.groupBy(*keys, "_start").agg(F.max(_END).alias("_end"), *aggs)
     measures = [c for c in grouped.columns if c not in keys and c not in ("_start", "_end")]
     return grouped.select(
         *keys,

@@ -21,7 +21,8 @@ from eventflow.streaming.keyed_table import KeyedTable
 from eventflow.streaming.runner import dropped_by_watermark, run_available
 from eventflow.streaming.scans import FIRED, count_trigger_updates, read_output, running_sum_updates
 from eventflow.streaming.upserts import CART_CONTENTS, WORD_TOTALS, cart_contents_updates, word_count_updates
-from eventflow.streaming.windows import event_sessions, windowed_event_counts
+from eventflow.streaming.sessions import SESSIONS, session_updates
+from eventflow.streaming.windows import windowed_event_counts
 
 
 def closed_windows(
@@ -92,11 +93,17 @@ def stream_sliding_registrations(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def stream_session_registrations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Unkeyed 1-second-gap sessions with event and registration counts."""
-    out, _ = closed_windows(
-        spark, _log(spark, base_dir), job_dir(spark, "stream_session_registrations"), event_sessions
-    )
-    return out
+    """Unkeyed 1-second-gap sessions with event and registration counts.
+
+    Each micro-batch is sessionized on all tasks together with the sessions
+    still open (see :mod:`eventflow.streaming.sessions`); the input is whole
+    when the job starts, so the end marker closes every session in one run.
+    """
+    folder = job_dir(spark, "stream_session_registrations")
+    end = EndOfInput(spark, f"{folder}/control", GAME_EVENTS, "event_time")
+    end.close()
+    run_available(session_updates(end.attach(_log(spark, base_dir)), folder))
+    return read_output(spark, folder, SESSIONS)
 
 
 def late_data_report(spark: SparkSession, log: DataFrame, folder: str, complete: bool = True) -> DataFrame:

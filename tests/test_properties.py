@@ -96,3 +96,41 @@ def test_sessions_match_brute_force(spark, points, ranges, keyed):
         for r in got.collect()
     )
     assert actual == _brute_sessions(points, gap)
+
+
+def _brute_interval_sessions(items, gap):
+    items = sorted(items)
+    out = []
+    start, reach, n = items[0][0], items[0][1], items[0][2]
+    for s, e, c in items[1:]:
+        if s - reach > gap:
+            out.append((start, reach + gap, n))
+            start, reach, n = s, e, c
+        else:
+            reach, n = max(reach, e), n + c
+    out.append((start, reach + gap, n))
+    return sorted(out)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    items=st.lists(
+        st.tuples(st.integers(0, 60), st.integers(0, 12), st.integers(1, 5)), min_size=1, max_size=40
+    ),
+    ranges=st.sampled_from([1, 3, 8]),
+)
+def test_interval_sessions_match_brute_force(spark, items, ranges):
+    gap = 3
+    spans = [(s, s + length, c) for s, length, c in items]
+    rows = [(EPOCH + dt.timedelta(seconds=s), EPOCH + dt.timedelta(seconds=e), c) for s, e, c in spans]
+    df = spark.createDataFrame(rows, "ts timestamp, last timestamp, c long")
+    got = sessions(df, "ts", float(gap), [F.sum("c").alias("n")], ranges=ranges, last_col="last")
+    actual = sorted(
+        (
+            int((r["session_start"].replace(tzinfo=dt.timezone.utc) - EPOCH).total_seconds()),
+            int((r["session_end"].replace(tzinfo=dt.timezone.utc) - EPOCH).total_seconds()),
+            r["n"],
+        )
+        for r in got.collect()
+    )
+    assert actual == _brute_interval_sessions(spans, gap)

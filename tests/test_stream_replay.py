@@ -211,3 +211,35 @@ def test_parallel_count_trigger_survives_restart_and_split_copies(spark, small_d
     out = spark.read.parquet(os.path.join(folder, "output"))
     expected = game_windows.count_trigger_registrations(spark, small_dir)
     assert _rows(out, "events_seen", "registrations") == _rows(expected, "events_seen", "registrations")
+
+
+def _session_rows(spark, folder):
+    out = spark.read.parquet(os.path.join(folder, "output"))
+    return sorted(tuple(r) for r in out.select("session_start", "session_end", "events", "registrations").collect())
+
+
+def test_stream_sessions_same_with_or_without_restart(spark, small_dir, scratch):
+    from eventflow.streaming.sessions import session_updates
+
+    inbox = os.path.join(scratch, "in")
+    os.makedirs(inbox)
+    files = _chunks(small_dir, "game_events", inbox, parts=5)
+
+    def run(folder, steps):
+        log = stream_table(spark, inbox, None, max_files_per_trigger=1, schema_of="game_events")
+        end = EndOfInput(spark, f"{folder}/control", GAME_EVENTS, "event_time")
+        for step in steps:
+            step()
+            run_available(session_updates(end.attach(log), folder))
+        end.close()
+        run_available(session_updates(end.attach(log), folder))
+        return _session_rows(spark, folder)
+
+    restarted = run(os.path.join(scratch, "a"), [lambda: _land(files[:2]), lambda: _land(files[2:])])
+    straight = run(os.path.join(scratch, "b"), [lambda: None])
+    assert restarted == straight
+    events = game_windows.distinct_events(spark, small_dir, ["event_time"]).count()
+    counted = sum(r[2] for r in restarted)
+    assert 0.9 * events <= counted <= events
+    starts = [r[0] for r in restarted]
+    assert len(starts) == len(set(starts))
