@@ -57,10 +57,23 @@ def sessions(
     ranged = with_ranges(timed, F.col(_T), ranges, cuts_from=source)
 
     w = Window.partitionBy(*keys, RANGE).orderBy(_T, _END)
+    along = Window.partitionBy(*keys).orderBy(RANGE)
+    earlier = along.rowsBetween(Window.unboundedPreceding, -1)
     reach = F.max(_END).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    marked = ranged.withColumn(
-        "_inner_start", F.when(reach.isNotNull() & ((F.col(_T) - reach) > gap), F.col(_T))
-    ).withColumn(
+    if last_col:
+        # An interval from an earlier range may reach past rows of this one,
+        # so every row also sees the furthest end of all earlier ranges.
+        before = (
+            ranged.groupBy(*keys, RANGE)
+            .agg(F.max(_END).alias("_range_reach"))
+            .select(*keys, RANGE, F.max("_range_reach").over(earlier).alias("_prev_reach"))
+        )
+        ranged = ranged.join(before, on=[*keys, RANGE], how="inner")
+        reach = F.greatest(reach, F.col("_prev_reach"))
+        starts = reach.isNull() | ((F.col(_T) - reach) > gap)
+    else:
+        starts = reach.isNotNull() & ((F.col(_T) - reach) > gap)
+    marked = ranged.withColumn("_inner_start", F.when(starts, F.col(_T))).withColumn(
         "_open_start",
         F.max("_inner_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )
@@ -68,14 +81,12 @@ def sessions(
     per_range = marked.groupBy(*keys, RANGE).agg(
         F.min(_T).alias("_first"), F.max(_END).alias("_reach"), F.max("_inner_start").alias("_last_inner")
     )
-    along = Window.partitionBy(*keys).orderBy(RANGE)
-    earlier = along.rowsBetween(Window.unboundedPreceding, -1)
     linked = (
-        per_range.withColumn("_prev_reach", F.max("_reach").over(earlier))
+        per_range.withColumn("_prev_reach_all", F.max("_reach").over(earlier))
         .withColumn(
             "_first_start",
             F.when(
-                F.col("_prev_reach").isNull() | ((F.col("_first") - F.col("_prev_reach")) > gap),
+                F.col("_prev_reach_all").isNull() | ((F.col("_first") - F.col("_prev_reach_all")) > gap),
                 F.col("_first"),
             ),
         )

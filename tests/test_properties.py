@@ -3,7 +3,7 @@
 import datetime as dt
 from collections import defaultdict
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -119,6 +119,7 @@ def _brute_interval_sessions(items, gap):
     ),
     ranges=st.sampled_from([1, 3, 8]),
 )
+@example(items=[(0, 0, 1)] * 5 + [(19, 7, 1), (21, 0, 1), (29, 0, 1)], ranges=8)
 def test_interval_sessions_match_brute_force(spark, items, ranges):
     gap = 3
     spans = [(s, s + length, c) for s, length, c in items]
