@@ -24,9 +24,9 @@ from eventflow.streaming.windows import windowed_event_counts
 CHUNKS = 6
 
 
-def _chunks(base, name, folder, parts=CHUNKS):
-    """Cut a table into seq-ordered files, oldest first."""
-    table = pq.read_table(f"{base}/{name}.parquet").sort_by("seq")
+def _chunks(base, name, folder, parts=CHUNKS, order="seq"):
+    """Cut a table into files ordered by ``order``, oldest first."""
+    table = pq.read_table(f"{base}/{name}.parquet").sort_by(order)
     size = -(-table.num_rows // parts)
     paths = []
     for i in range(parts):
@@ -243,3 +243,47 @@ def test_stream_sessions_same_with_or_without_restart(spark, small_dir, scratch)
     assert 0.9 * events <= counted <= events
     starts = [r[0] for r in restarted]
     assert len(starts) == len(set(starts))
+
+
+def test_cart_contents_upsert_survives_restart(spark, odd_dir, scratch):
+    from eventflow.streaming.upserts import CART_CONTENTS, cart_contents_updates
+    from tests.compare import assert_same_rows, duckdb_result
+    from eventflow.plans.sql import statement
+
+    inbox = os.path.join(scratch, "in")
+    os.makedirs(inbox)
+    files = _chunks(odd_dir, "cart_events", inbox, parts=5, order="event_id")
+    events = stream_table(spark, inbox, None, max_files_per_trigger=1, schema_of="cart_events")
+    table = KeyedTable(spark, os.path.join(scratch, "contents"), ["user_id", "sku"], CART_CONTENTS)
+    checkpoint = os.path.join(scratch, "checkpoint")
+    _land(files[:2])
+    run_available(cart_contents_updates(events, table, checkpoint))
+    _land(files[2:])
+    run_available(cart_contents_updates(events, table, checkpoint))
+    assert_same_rows(table.read().toPandas(), duckdb_result(statement("cart_contents"), odd_dir))
+
+
+def test_fizzbuzz_sink_survives_restart(spark, odd_dir, scratch):
+    from eventflow.functions.numbers import fizzbuzz
+
+    inbox = os.path.join(scratch, "in")
+    os.makedirs(inbox)
+    files = _chunks(odd_dir, "number_feed", inbox, parts=4)
+    numbers_stream = stream_table(spark, inbox, None, max_files_per_trigger=1, schema_of="number_feed")
+    kept = numbers_stream.where(F.col("n").isNotNull() & (fizzbuzz(F.col("n")) == "fizzbuzz"))
+    out = os.path.join(scratch, "out")
+
+    def run():
+        writer = (
+            kept.select(F.col("n").cast("string").alias("value")).writeStream.format("text")
+            .option("checkpointLocation", os.path.join(scratch, "checkpoint")).option("path", out)
+        )
+        run_available(writer)
+
+    _land(files[:2])
+    run()
+    _land(files[2:])
+    run()
+    got = sorted(int(r["value"]) for r in spark.read.text(out).collect())
+    expected = sorted(r["n"] for r in spark.read.parquet(f"{odd_dir}/number_feed.parquet").where("n % 15 = 0").collect())
+    assert got == expected
