@@ -10,6 +10,7 @@ the function's own semantics demand it (see :func:`running_reduce`).
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -281,15 +282,15 @@ def aggregate_with(
 
 @dataclass(frozen=True)
 class TimeWindow:
-    """Bounds of a window, as pandas timestamps; ``end`` is exclusive."""
+    """Bounds of a window; ``end`` is exclusive."""
 
-    start: pd.Timestamp
-    end: pd.Timestamp
+    start: dt.datetime
+    end: dt.datetime
 
 
 def apply_to_windows(
     df: DataFrame,
-    fn: Callable[[tuple, TimeWindow, Iterator[pd.DataFrame]], Iterable[dict]],
+    fn: Callable[[tuple, TimeWindow, Iterator[pa.RecordBatch]], Iterable[dict]],
     time_col: str,
     size: str,
     schema: T.StructType | str,
@@ -298,9 +299,11 @@ def apply_to_windows(
 ) -> DataFrame:
     """Call ``fn(key, window, rows)`` once per (key, window) holding rows.
 
-    ``rows`` is an iterator of pandas chunks of that window's rows, so a
-    window larger than memory streams through; ``fn`` yields output rows as
-    dicts keyed by the names of ``schema``.
+    ``rows`` is an iterator of Arrow record batches holding that window's rows
+    (zero-copy slices of the partition's batches), so a window larger than
+    memory streams through; ``fn`` yields output rows as dicts keyed by the
+    names of ``schema``.  Rows are shuffled by (key, window) and sorted within
+    partitions on the JVM side; one Python call handles a whole partition.
     """
     keys = list(keys)
     window = F.window(F.col(time_col), size, slide) if slide else F.window(F.col(time_col), size)
@@ -308,39 +311,38 @@ def apply_to_windows(
         *keys, F.col("_window.start").alias("_start"), F.col("_window.end").alias("_end"), *df.columns
     )
     out_schema = schema if isinstance(schema, T.StructType) else T.DataType.fromDDL(schema)
-    names = out_schema.fieldNames()
+    arrow_out = to_arrow_schema(out_schema)
     group_cols = [*keys, "_start", "_end"]
     n_keys = len(keys)
+    body_cols = list(df.columns)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        produced = []
-        for key, pieces in itertools.groupby(_pieces(batches, group_cols, ["_start", "_end"]), key=lambda kp: kp[0]):
-            bounds = TimeWindow(pd.Timestamp(key[n_keys]), pd.Timestamp(key[n_keys + 1]))
-            body = (piece for _, piece in pieces)
-            for row in fn(tuple(key[:n_keys]), bounds, body):
-                produced.append(tuple(row[n] for n in names))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        produced: list[dict] = []
+        for key, pieces in itertools.groupby(_slices(batches, group_cols, body_cols), key=lambda kp: kp[0]):
+            bounds = TimeWindow(key[n_keys], key[n_keys + 1])
+            produced.extend(fn(tuple(key[:n_keys]), bounds, (piece for _, piece in pieces)))
             if len(produced) >= 10_000:
-                yield pd.DataFrame.from_records(produced, columns=names)
+                yield pa.RecordBatch.from_pylist(produced, schema=arrow_out)
                 produced = []
         if produced:
-            yield pd.DataFrame.from_records(produced, columns=names)
+            yield pa.RecordBatch.from_pylist(produced, schema=arrow_out)
 
     grouped = staged.repartition(_parallelism(df), *group_cols).sortWithinPartitions(*group_cols)
-    return grouped.mapInPandas(run, out_schema)
+    return grouped.mapInArrow(run, out_schema)
 
 
-def _pieces(batches: Iterator[pd.DataFrame], group_cols: list[str], drop: list[str]):
-    """Cut batches sorted by ``group_cols`` into (key, piece) runs of one group.
+def _slices(batches: Iterator[pa.RecordBatch], group_cols: list[str], body_cols: list[str]):
+    """Cut batches sorted by ``group_cols`` into (key, slice) runs of one group.
 
-    Consecutive pieces may share a key (a group spanning batches); callers
+    Consecutive slices may share a key (a group spanning batches); callers
     merge them with ``itertools.groupby``, which stays lazy.  Boundaries are
     found with vectorized comparisons, one pass per batch.
     """
     for batch in batches:
-        n = len(batch)
+        n = batch.num_rows
         if n == 0:
             continue
-        columns = [batch[c].to_numpy() for c in group_cols]
+        columns = [batch.column(c).to_numpy(zero_copy_only=False) for c in group_cols]
         changed = np.zeros(n, dtype=bool)
         changed[0] = True
         for values in columns:
@@ -349,7 +351,8 @@ def _pieces(batches: Iterator[pd.DataFrame], group_cols: list[str], drop: list[s
             else:
                 same = values[1:] == values[:-1]
             changed[1:] |= ~same
-        body = batch.drop(columns=drop)
+        body = batch.select(body_cols)
         starts = np.flatnonzero(changed).tolist() + [n]
-        for a, b in zip(starts, starts[1:]):
-            yield tuple(values[a] for values in columns), body.iloc[a:b]
+        keys = [batch.column(c).take(pa.array(starts[:-1])).to_pylist() for c in group_cols]
+        for i, (a, b) in enumerate(zip(starts, starts[1:])):
+            yield tuple(k[i] for k in keys), body.slice(a, b - a)

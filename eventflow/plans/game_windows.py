@@ -7,7 +7,7 @@ ignore events without an event_time, and treat a registration as the tag
 
 from __future__ import annotations
 
-import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -205,7 +205,7 @@ def count_registrations(key: tuple, window: TimeWindow, rows):
     counts registrations chunk by chunk."""
     n = 0
     for chunk in rows:
-        n += int(np.count_nonzero(chunk["event_type"].to_numpy() == REGISTRATION))
+        n += pc.sum(pc.equal(chunk.column("event_type"), REGISTRATION)).as_py() or 0
     yield {"window_start": window.start, "window_end": window.end, "registrations": n}
 
 
