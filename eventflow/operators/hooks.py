@@ -78,7 +78,7 @@ def flat_map(
             for item in fn(value):
                 yield (item,)
 
-    table_fn = F.udtf(_Emit, returnType=f"{out} {return_type}")
+    table_fn = F.udtf(_Emit, returnType=f"{out} {return_type}", useArrow=True)
     return df.select(*keep, column).lateralJoin(table_fn(F.col(column).outer())).select(*keep, out)
 
 
@@ -114,8 +114,11 @@ def process_records(
             rows = []
             for record in batch.to_pylist():
                 for item in fn(record, ctx):
-                    rows.append(item if isinstance(item, dict) else dict(zip(names, item)))
-            yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
+                    rows.append(tuple(item[n] for n in names) if isinstance(item, dict) else item)
+            columns = list(zip(*rows)) if rows else [[] for _ in names]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(col, type=field.type) for col, field in zip(columns, arrow_schema)], schema=arrow_schema
+            )
 
     return df.mapInArrow(run, out_schema)
 
