@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+_WRITTEN: set[str] = set()
+
+
 def write_lines(
     df: DataFrame,
     line: Column,
@@ -17,12 +20,18 @@ def write_lines(
 
     ``writers`` sets the number of part files (one writer when 1); upstream
     work keeps its own parallelism because rows are shuffled to the writers
-    rather than coalesced.  The folder must not exist unless ``overwrite``.
+    rather than coalesced.  Writing fails if the folder exists.  With
+    ``overwrite`` a folder that this process wrote earlier may be replaced;
+    any other existing folder is refused, never deleted.
     """
     out = df.select(line.cast("string").alias("value"))
     if writers:
         out = out.repartition(int(writers))
+    key = path.rstrip("/")
+    if overwrite and key not in _WRITTEN:
+        overwrite = False
     out.write.mode("overwrite" if overwrite else "errorifexists").text(path)
+    _WRITTEN.add(key)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 Each upsert writes a complete new version folder ``v=<n>`` derived from the
 newest committed version below ``n``; a version counts as committed once
-Spark has written its ``_SUCCESS`` file.  Replaying micro-batch ``n`` after
-a failure rewrites version ``n`` from the same base, so upserts are
-idempotent and a restart neither loses nor repeats a change.
+Spark has written its ``_SUCCESS`` file.  A replayed micro-batch ``n`` finds
+version ``n`` committed and leaves it as it is (the same input on the same
+base gives the same rows); if an earlier attempt died before committing,
+the new attempt adds its files to the folder and commits it.  Nothing is
+ever deleted, so a restart neither loses nor repeats a change.
 """
 
 from __future__ import annotations
@@ -46,8 +48,14 @@ class KeyedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={candidates[-1]}")
 
+    def committed(self, version: int) -> bool:
+        jvm, fs, _ = self._fs()
+        return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path}/v={version}/_SUCCESS")))
+
     def write_version(self, rows: DataFrame, version: int) -> None:
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/v={version}")
+        if self.committed(version):
+            return
+        rows.select(*self.schema.fieldNames()).write.mode("append").parquet(f"{self.path}/v={version}")
 
     def replace_rows(self, changed: DataFrame, version: int) -> None:
         """Version ``version`` = previous version with ``changed`` rows replacing their keys."""

@@ -6,8 +6,8 @@ Here every micro-batch is handled as a batch job instead: the ordered prefix
 scan computes running values inside the batch on all tasks, and a small
 table of totals per key, versioned by batch id, carries the values from one
 batch to the next.  Output for batch ``n`` goes to ``output/batch=n`` and the
-totals to version ``n``; a replayed batch rewrites both from the totals of
-the batches before it, so a restart neither loses nor repeats a row.
+totals to version ``n``, each committed once; a replayed batch finds them
+committed and skips them, so a restart neither loses nor repeats a row.
 """
 
 from __future__ import annotations
@@ -25,8 +25,19 @@ from eventflow.sources.schemas import REGISTRATION
 from eventflow.streaming.keyed_table import KeyedTable
 
 
-def _write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
-    rows.write.mode("overwrite").parquet(f"{folder}/output/batch={batch_id}")
+def write_batch_output(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Write one micro-batch's rows to ``folder/output/batch=<id>`` exactly once.
+
+    A replayed batch whose output is already committed is skipped; an attempt
+    that died before committing left no visible files, so the new attempt
+    appends into the same folder.  Nothing is deleted.
+    """
+    spark = rows.sparkSession
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(f"{folder}/output/batch={batch_id}/_SUCCESS")
+    if target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target):
+        return
+    rows.write.mode("append").parquet(f"{folder}/output/batch={batch_id}")
 
 
 def read_output(spark, folder: str, schema: T.StructType) -> DataFrame:
@@ -62,7 +73,7 @@ def running_sum_updates(
         seeded = scanned.join(before, on=keys, how="left").withColumn(
             out, (F.coalesce(F.col("_total"), F.lit(0)) + F.col(out)).cast("long")
         )
-        _write_batch(seeded.drop("_total"), folder, batch_id)
+        write_batch_output(seeded.drop("_total"), folder, batch_id)
         added = batch.groupBy(*keys).agg(F.sum(value).cast("long").alias("_added"))
         after = before.join(added, on=keys, how="full").select(
             *keys, (F.coalesce("_total", F.lit(0)) + F.coalesce("_added", F.lit(0))).cast("long").alias("_total")
@@ -117,7 +128,7 @@ def count_trigger_updates(stream: DataFrame, folder: str, every: int = 10) -> Da
         totals = scanned.select(
             (F.col("_n") + F.lit(seen)).alias("events_seen"), (F.col("_r") + F.lit(regs)).alias("registrations")
         )
-        _write_batch(totals.where(F.col("events_seen") % every == 0), folder, batch_id)
+        write_batch_output(totals.where(F.col("events_seen") % every == 0), folder, batch_id)
         summary = flagged.agg(F.count("*").alias("n"), F.sum("_reg").alias("r"), F.max("seq").alias("m")).first()
         if summary["n"]:
             top = summary["m"]

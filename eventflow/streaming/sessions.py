@@ -6,7 +6,7 @@ range-parallel batch operator (:func:`eventflow.operators.sessions.sessions`)
 over its new events together with the sessions still open from earlier
 batches (as intervals).  Sessions the watermark has passed are emitted once;
 the rest stay open.  Three small tables carry state between batches, each
-versioned by batch id so a replayed batch rewrites the same versions: open
+versioned by batch id so a replayed batch finds its versions committed: open
 sessions, event ids seen at or after the watermark (to skip redelivered
 copies), and the largest event time seen.  Rows older than the watermark are
 dropped as late, as Spark does.
@@ -26,6 +26,7 @@ from eventflow.operators.sessions import sessions
 from eventflow.plans.game_log import registration_flag
 from eventflow.streaming.end_of_input import MARKER, real_rows
 from eventflow.streaming.keyed_table import KeyedTable
+from eventflow.streaming.scans import write_batch_output
 
 OPEN = T.StructType(
     [
@@ -100,7 +101,7 @@ def session_updates(
             last_col="last",
         ).persist(StorageLevel.MEMORY_AND_DISK)
         closed = merged.where(F.col("session_end") < F.lit(watermark))
-        closed.select(*SESSIONS.fieldNames()).write.mode("overwrite").parquet(f"{folder}/output/batch={batch_id}")
+        write_batch_output(closed.select(*SESSIONS.fieldNames()), folder, batch_id)
         still_open = merged.where(F.col("session_end") >= F.lit(watermark)).select(
             F.col("session_start").alias("start"),
             F.timestamp_micros(F.unix_micros("session_end") - F.lit(int(gap.total_seconds() * 1_000_000))).alias("last"),
