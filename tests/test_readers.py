@@ -16,9 +16,9 @@ def _folder():
 def test_word_count_of_text_files(spark):
     folder = _folder()
     with open(os.path.join(folder, "words.txt"), "wb") as f:
-        f.write(b"Hello Java\r\nHello Python\r\nHello Flink with Java")
+        f.write(b"Hello Spark\r\nHello Python\r\nHello Arrow with Spark")
     counts = {r["word"]: r["count"] for r in word_totals(read_text_lines(spark, folder)).collect()}
-    assert counts == {"Hello": 3, "Java": 2, "Python": 1, "Flink": 1, "with": 1}
+    assert counts == {"Hello": 3, "Spark": 2, "Python": 1, "Arrow": 1, "with": 1}
 
 
 def test_csv_files_bind_by_position(spark):
