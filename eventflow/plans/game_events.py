@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventflow.config import job_dir
 from eventflow.functions.game import entity_id
@@ -13,10 +14,10 @@ from eventflow.operators.scan import prefix_scan
 from eventflow.operators.sessions import sessions
 from eventflow.operators.windows import tumbling
 from eventflow.plans.game_log import COLUMNS, checked_log, clean_events, quarantined_events
-from eventflow.sources.schemas import PLAYER_EVENT_TYPES
+from eventflow.sources.schemas import GAME_EVENTS, PLAYER_EVENT_TYPES
 from eventflow.sources.tables import load_table, stream_table
 from eventflow.streaming.ingest import clean_writer, quarantine_writer
-from eventflow.streaming.runner import run_available
+from eventflow.streaming.runner import read_parquet_output, run_available
 
 def clean_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clean event table computed in one batch: valid rows, copies removed."""
@@ -32,7 +33,8 @@ def ingest_log(spark: SparkSession, log: DataFrame, folder: str) -> DataFrame:
     """
     run_available(clean_writer(log, f"{folder}/clean", f"{folder}/checkpoints/clean"))
     run_available(quarantine_writer(log, f"{folder}/quarantine", f"{folder}/checkpoints/quarantine"))
-    return spark.read.parquet(f"{folder}/clean").select(*COLUMNS)
+    schema = T.StructType(GAME_EVENTS.fields + [T.StructField("event_date", T.DateType())])
+    return read_parquet_output(spark, f"{folder}/clean", schema).select(*COLUMNS)
 
 
 def game_event_ingest(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from eventflow.sources.schemas import GAME_EVENTS
 from eventflow.sources.tables import stream_table
 from eventflow.streaming.end_of_input import EndOfInput
 from eventflow.streaming.keyed_table import KeyedTable
-from eventflow.streaming.runner import dropped_by_watermark, run_available
+from eventflow.streaming.runner import dropped_by_watermark, read_parquet_output, run_available
 from eventflow.streaming.scans import FIRED, count_trigger_updates, read_output, running_sum_updates
 from eventflow.streaming.upserts import CART_CONTENTS, WORD_TOTALS, cart_contents_updates, word_count_updates
 from eventflow.streaming.sessions import SESSIONS, session_updates
@@ -58,7 +58,7 @@ def closed_windows(
         end.close()
     runs.append(run_available(writer))
     dropped = sum(dropped_by_watermark(run) for run in runs)
-    return spark.read.schema(result.schema).parquet(f"{folder}/output"), dropped
+    return read_parquet_output(spark, f"{folder}/output", result.schema), dropped
 
 
 def _log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -130,7 +130,7 @@ def _appended(spark: SparkSession, result: DataFrame, folder: str) -> DataFrame:
         .option("path", f"{folder}/output")
     )
     run_available(writer)
-    return spark.read.schema(result.schema).parquet(f"{folder}/output")
+    return read_parquet_output(spark, f"{folder}/output", result.schema)
 
 
 def stream_running_sum_by_parity(spark: SparkSession, base_dir: str) -> DataFrame:

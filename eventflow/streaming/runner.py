@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -24,3 +26,12 @@ def dropped_by_watermark(query: StreamingQuery) -> int:
             value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
             total += int(value or 0)
     return total
+
+
+def read_parquet_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A job's Parquet output read with its schema; empty when nothing was written."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

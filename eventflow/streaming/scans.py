@@ -23,6 +23,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from eventflow.operators.scan import prefix_scan
 from eventflow.sources.schemas import REGISTRATION
 from eventflow.streaming.keyed_table import KeyedTable
+from eventflow.streaming.runner import read_parquet_output
 
 
 def write_batch_output(rows: DataFrame, folder: str, batch_id: int) -> None:
@@ -42,7 +43,7 @@ def write_batch_output(rows: DataFrame, folder: str, batch_id: int) -> None:
 
 def read_output(spark, folder: str, schema: T.StructType) -> DataFrame:
     """All rows emitted so far, without the batch column."""
-    return spark.read.parquet(f"{folder}/output").select(*schema.fieldNames())
+    return read_parquet_output(spark, f"{folder}/output", schema).select(*schema.fieldNames())
 
 
 def running_sum_updates(
