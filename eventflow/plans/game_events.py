@@ -19,9 +19,10 @@ from eventflow.sources.tables import load_table, stream_table
 from eventflow.streaming.ingest import clean_writer, quarantine_writer
 from eventflow.streaming.runner import read_parquet_output, run_available
 
-def clean_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The clean event table computed in one batch: valid rows, copies removed."""
-    return clean_events(load_table(spark, base_dir, "game_events"))
+def clean_log(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The clean event table computed in one batch: valid rows, copies removed,
+    optionally only ``columns`` of it (see :func:`clean_events`)."""
+    return clean_events(load_table(spark, base_dir, "game_events"), columns)
 
 
 def ingest_log(spark: SparkSession, log: DataFrame, folder: str) -> DataFrame:
@@ -57,7 +58,8 @@ def write_clean_events(clean: DataFrame, path: str) -> None:
 
 def entity_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """The entity key of every clean event."""
-    return clean_log(spark, base_dir).select("event_id", entity_id().alias("entity_id"))
+    events = clean_log(spark, base_dir, ["event_type", "game_id", "player_id", "nickname"])
+    return events.select("event_id", entity_id().alias("entity_id"))
 
 
 def player_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,7 +68,9 @@ def player_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     A very active player (a load-test bot) is sessionized across ordered time
     ranges instead of in one task.
     """
-    players = clean_log(spark, base_dir).where(F.col("event_type").isin(*PLAYER_EVENT_TYPES))
+    players = clean_log(spark, base_dir, ["event_type", "player_id", "event_time"]).where(
+        F.col("event_type").isin(*PLAYER_EVENT_TYPES)
+    )
     return sessions(
         players.select("player_id", "event_time"),
         "event_time",
@@ -109,7 +113,9 @@ def game_durations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def matchmaking_demand(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests and distinct players looking for a game, per game type and minute."""
-    looking = clean_log(spark, base_dir).where(F.col("event_type") == "PlayerIsLookingForAGame")
+    looking = clean_log(spark, base_dir, ["event_type", "event_time", "game_type", "player_id"]).where(
+        F.col("event_type") == "PlayerIsLookingForAGame"
+    )
     return tumbling(
         looking,
         "event_time",
@@ -121,7 +127,9 @@ def matchmaking_demand(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def games_by_region_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Games started and player slots per UTC day, region (trimmed, lower case) and game type."""
-    started = clean_log(spark, base_dir).where(F.col("event_type") == "GameStarted")
+    started = clean_log(spark, base_dir, ["event_type", "event_time", "region_id", "game_type", "player_ids"]).where(
+        F.col("event_type") == "GameStarted"
+    )
     keyed = started.select(
         utc_day(F.col("event_time")).alias("day"),
         F.lower(F.trim(F.col("region_id"))).alias("region_id"),

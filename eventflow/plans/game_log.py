@@ -53,13 +53,16 @@ def checked_log(log: DataFrame) -> DataFrame:
     return log.withColumn("reason", invalid_reason())
 
 
-def clean_events(log: DataFrame) -> DataFrame:
-    """Valid rows, one per event_id, all source columns unchanged.
+def clean_events(log: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Valid rows, one per event_id, source columns unchanged.
 
     Copies are identical rows, so a ``distinct`` (hash aggregation, combined
-    inside each task before the shuffle) removes them.
+    inside each task before the shuffle) removes them.  With ``columns`` only
+    those (and event_id) are kept: validation still reads what it needs from
+    the scan, but only the kept columns are shuffled.
     """
-    return checked_log(log).where(F.col("reason").isNull()).select(*COLUMNS).distinct()
+    kept = COLUMNS if columns is None else list(dict.fromkeys(["event_id", *columns]))
+    return checked_log(log).where(F.col("reason").isNull()).select(*kept).distinct()
 
 
 def quarantined_events(log: DataFrame) -> DataFrame:
