@@ -49,21 +49,22 @@ def sales_csv_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/typed")
 
 
-def latest_by_transaction(typed: DataFrame) -> DataFrame:
+def latest_by_transaction(typed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per transaction_id: the values of its line with the largest seq.
 
     One aggregation with a map-side partial step; a redelivered file adds
-    nothing new because its lines carry the same values.
+    nothing new because its lines carry the same values.  With ``columns``
+    only those values are carried through the shuffle.
     """
-    latest = typed.groupBy("transaction_id").agg(
-        F.max_by(F.struct(*[c for c in FIELDS if c != "transaction_id"]), F.col("seq")).alias("_row")
-    )
-    return latest.select("transaction_id", *[F.col(f"_row.{c}").alias(c) for c in FIELDS if c != "transaction_id"])
+    values = [c for c in (columns or FIELDS) if c != "transaction_id"]
+    latest = typed.groupBy("transaction_id").agg(F.max_by(F.struct(*values), F.col("seq")).alias("_row"))
+    return latest.select("transaction_id", *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
-def merged_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per transaction_id, the line with the largest seq winning."""
-    return latest_by_transaction(typed_sales(spark, base_dir))
+def merged_sales(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """One row per transaction_id, the line with the largest seq winning
+    (optionally only ``columns`` of it)."""
+    return latest_by_transaction(typed_sales(spark, base_dir), columns)
 
 
 MERGED_SCHEMA = T.StructType([T.StructField("seq", T.LongType())] + SALES_ORDER.fields)
@@ -97,6 +98,9 @@ def sales_merge_by_transaction(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.read().drop("seq")
 
 
+TOTALS_INPUT = ["quantity", "total_amount"]
+
+
 def _totals(merged: DataFrame, key: str) -> DataFrame:
     return merged.groupBy(key).agg(
         F.count("*").alias("orders"),
@@ -107,12 +111,12 @@ def _totals(merged: DataFrame, key: str) -> DataFrame:
 
 def sales_totals_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders, units and amount per product category (as parsed; null is a group)."""
-    return _totals(merged_sales(spark, base_dir), "product_category")
+    return _totals(merged_sales(spark, base_dir, ["product_category", *TOTALS_INPUT]), "product_category")
 
 
 def sales_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders, units and amount per date text (not validated; null is a group)."""
-    return _totals(merged_sales(spark, base_dir), "date")
+    return _totals(merged_sales(spark, base_dir, ["date", *TOTALS_INPUT]), "date")
 
 
 def sales_order_lines(merged: DataFrame) -> DataFrame:
@@ -133,7 +137,7 @@ def customer_running_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     A customer with a large share of sales is split over ordered ranges of
     transaction ids instead of being summed in one task.
     """
-    merged = merged_sales(spark, base_dir).where(
+    merged = merged_sales(spark, base_dir, ["customer_id", "total_amount"]).where(
         F.col("customer_id").isNotNull() & F.col("total_amount").isNotNull()
     )
     scanned = prefix_scan(
