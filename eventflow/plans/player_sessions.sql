@@ -13,11 +13,11 @@ WITH valid AS (
             AND player_ids IS NOT NULL AND len(player_ids) > 0 AND list_count(player_ids) = len(player_ids)))
 ),
 p AS (
-    SELECT player_id, epoch_us(event_time) AS t FROM valid
+    SELECT event_id, player_id, epoch_us(event_time) AS t FROM valid
     WHERE event_type IN ('PlayerRegistered', 'PlayerOnline', 'PlayerIsLookingForAGame', 'PlayerOffline')
 ),
-m AS (SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY player_id ORDER BY t) <= 600000000 THEN 0 ELSE 1 END AS starts FROM p),
-n AS (SELECT *, sum(starts) OVER (PARTITION BY player_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM m)
+m AS (SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY player_id ORDER BY t, event_id) <= 600000000 THEN 0 ELSE 1 END AS starts FROM p),
+n AS (SELECT *, sum(starts) OVER (PARTITION BY player_id ORDER BY t, event_id ROWS UNBOUNDED PRECEDING) AS sid FROM m)
 SELECT player_id, make_timestamp(min(t)) AS session_start, make_timestamp(max(t) + 600000000) AS session_end,
        CAST(count(*) AS BIGINT) AS events
 FROM n GROUP BY player_id, sid

@@ -99,3 +99,26 @@ def view_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
         [F.count("*").alias("views"), F.countDistinct("product").alias("products")],
         keys=["user_id"],
     )
+
+
+def cart_abandonment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cart sessions left with items in them.
+
+    Per user, cart events form sessions closed by 30 minutes without a cart
+    event; a session is abandoned when its net change in items (adds minus
+    removals, null quantities as 0) is positive.  One row per abandoned
+    session: user_id, session_start, session_end (last event + 30 minutes),
+    events and net_quantity.  A user with a large share of events is
+    sessionized across ordered time ranges rather than in one task.
+    """
+    events = load_table(spark, base_dir, "cart_events").select(
+        "user_id", "event_time", cart_delta(F.col("event_type"), F.col("quantity")).alias("_delta")
+    )
+    carts = sessions(
+        events,
+        "event_time",
+        30 * 60.0,
+        [F.count("*").alias("events"), F.sum("_delta").cast("long").alias("net_quantity")],
+        keys=["user_id"],
+    )
+    return carts.where(F.col("net_quantity") > 0)
