@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventflow.plans import game_windows, numbers, text
-from eventflow.plans.streams import _appended
+from eventflow.plans.streams import _appended, closed_windows
 from eventflow.sources.schemas import GAME_EVENTS
 from eventflow.sources.tables import stream_table
 from eventflow.streaming.end_of_input import EndOfInput
@@ -287,3 +287,14 @@ def test_fizzbuzz_sink_survives_restart(spark, odd_dir, scratch):
     got = sorted(int(r["value"]) for r in spark.read.text(out).collect())
     expected = sorted(r["n"] for r in spark.read.parquet(f"{odd_dir}/number_feed.parquet").where("n % 15 = 0").collect())
     assert got == expected
+
+
+def test_state_store_sessions_match_sql(spark, small_dir, scratch):
+    from eventflow.plans.sql import statement
+    from eventflow.streaming.windows import event_sessions
+    from tests.compare import assert_same_rows, duckdb_result
+
+    log = stream_table(spark, small_dir, "game_events")
+    out, _ = closed_windows(spark, log, os.path.join(scratch, "job"), event_sessions)
+    expected = duckdb_result(statement("session_registrations"), small_dir)
+    assert_same_rows(out.select(*expected.columns).toPandas(), expected)
