@@ -122,7 +122,10 @@ def stream_late_data(spark: SparkSession, base_dir: str) -> DataFrame:
     return late_data_report(spark, _log(spark, base_dir), job_dir(spark, "stream_late_data"))
 
 
-def _appended(spark: SparkSession, result: DataFrame, folder: str) -> DataFrame:
+def run_appended(spark: SparkSession, result: DataFrame, folder: str) -> DataFrame:
+    """Run an append-mode stream into a Parquet sink under ``folder`` over all
+    available input, then return everything it has emitted so far (a rerun
+    with the same folder resumes from its checkpoint)."""
     writer = (
         result.writeStream.format("parquet")
         .outputMode("append")

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventflow.plans import game_windows, numbers, text
-from eventflow.plans.streams import _appended, closed_windows
+from eventflow.plans.streams import run_appended, closed_windows
 from eventflow.sources.schemas import GAME_EVENTS
 from eventflow.sources.tables import stream_table
 from eventflow.streaming.end_of_input import EndOfInput
@@ -57,9 +57,9 @@ def test_running_sum_survives_restart(spark, small_dir, scratch):
     stream = stream_table(spark, inbox, None, max_files_per_trigger=1, schema_of="number_feed")
     job = os.path.join(scratch, "job")
     _land(files[:3])
-    _appended(spark, running_sum_by_parity(stream), job)
+    run_appended(spark, running_sum_by_parity(stream), job)
     _land(files[3:])
-    out = _appended(spark, running_sum_by_parity(stream), job)
+    out = run_appended(spark, running_sum_by_parity(stream), job)
     expected = numbers.running_sum_by_parity(spark, small_dir)
     cols = ("seq", "is_even", "n", "running_sum")
     assert _rows(out, *cols) == _rows(expected, *cols)
@@ -72,9 +72,9 @@ def test_count_trigger_survives_restart_and_split_copies(spark, small_dir, scrat
     stream = stream_table(spark, inbox, None, max_files_per_trigger=1, schema_of="game_events")
     job = os.path.join(scratch, "job")
     _land(files[:4])
-    _appended(spark, count_trigger(stream), job)
+    run_appended(spark, count_trigger(stream), job)
     _land(files[4:])
-    out = _appended(spark, count_trigger(stream), job)
+    out = run_appended(spark, count_trigger(stream), job)
     expected = game_windows.count_trigger_registrations(spark, small_dir)
     assert _rows(out, "events_seen", "registrations") == _rows(expected, "events_seen", "registrations")
 
@@ -169,9 +169,9 @@ def test_user_reduce_on_a_stream_equals_the_batch_sum(spark, small_dir, scratch)
     reduced = running_reduce_stream(keyed, lambda a, b: a + b, "n", "seq", ["is_even"], "running_sum", "bigint")
     job = os.path.join(scratch, "job")
     _land(files[:2])
-    _appended(spark, reduced, job)
+    run_appended(spark, reduced, job)
     _land(files[2:])
-    out = _appended(spark, reduced, job)
+    out = run_appended(spark, reduced, job)
     expected = numbers.running_sum_by_parity(spark, small_dir)
     cols = ("seq", "is_even", "n", "running_sum")
     assert _rows(out, *cols) == _rows(expected, *cols)
