@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventflow.config import default_ranges
 
@@ -66,3 +67,43 @@ def with_ranges(
         staged
     )
     return bucketed.withColumn(out, F.col(out).cast("int")).drop(_VALUE)
+
+
+_DEFAULTS = {
+    T.StringType: "",
+    T.BooleanType: False,
+    T.ByteType: 0,
+    T.ShortType: 0,
+    T.IntegerType: 0,
+    T.LongType: 0,
+    T.FloatType: 0.0,
+    T.DoubleType: 0.0,
+    T.DecimalType: 0,
+    T.DateType: 0,
+    T.TimestampType: 0,
+    T.TimestampNTZType: 0,
+}
+
+
+def null_safe_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
+    """Add non-null stand-ins for ``keys``: an is-null flag and the value with
+    nulls replaced by a typed default.  Joining and partitioning on the
+    stand-ins keeps rows with null keys (one group per key, null included)
+    while the join stays a plain equi-join on already partitioned columns.
+    Returns the widened DataFrame and the stand-in column names.
+    """
+    names: list[str] = []
+    for key in keys:
+        data_type = df.schema[key].dataType
+        default = _DEFAULTS.get(type(data_type))
+        if default is None:
+            raise ValueError(f"key {key!r} of type {data_type.simpleString()} is not supported")
+        if isinstance(data_type, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+            filler = F.lit(0).cast("timestamp").cast(data_type)
+        else:
+            filler = F.lit(default).cast(data_type)
+        df = df.withColumns(
+            {f"_null_{key}": F.col(key).isNull(), f"_value_{key}": F.coalesce(F.col(key), filler)}
+        )
+        names += [f"_null_{key}", f"_value_{key}"]
+    return df, names

@@ -20,7 +20,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventflow.operators.ranges import RANGE, with_ranges
+from eventflow.operators.ranges import RANGE, null_safe_keys, with_ranges
 
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
@@ -50,14 +50,14 @@ def prefix_scan(
     the same ``keys`` up to and including it in ``order_by`` order, or, with
     ``strictly_before``, rows whose single numeric ``order_by`` column is
     smaller (ties excluded).  ``order_by`` should make rows unique within a
-    key unless ``strictly_before`` is used.  Keys must not be null.
+    key unless ``strictly_before`` is used.  A null key is a key like any other.
 
     Ranges are cut along ``range_value`` (default: the first order column),
     at quantiles taken from ``cuts_from`` when given (see
     :func:`eventflow.operators.ranges.with_ranges`).
     """
-    keys = list(keys)
     order_by = list(order_by)
+    df, keys = null_safe_keys(df, list(keys))
     for kind, _ in aggregates.values():
         if kind not in _AGG:
             raise ValueError(f"unsupported running aggregate {kind!r}")
@@ -96,5 +96,5 @@ def prefix_scan(
             for name, (kind, _) in aggregates.items()
         }
     )
-    helpers = [RANGE] + [f"_{p}_{name}" for name in aggregates for p in ("local", "offset")]
+    helpers = [RANGE, *keys] + [f"_{p}_{name}" for name in aggregates for p in ("local", "offset")]
     return result.drop(*helpers)

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventflow.operators.ranges import RANGE, with_ranges
+from eventflow.operators.ranges import RANGE, null_safe_keys, with_ranges
 
 _T = "_session_t"
 _END = "_session_reach"
@@ -38,7 +38,7 @@ def sessions(
 ) -> DataFrame:
     """Group rows into sessions closed by ``gap_seconds`` of silence.
 
-    Rows with a null time are ignored; keys must not be null.  Output: keys,
+    Rows with a null time are ignored; a null key is a key like any other.  Output: keys,
     session_start, session_end, then one column per aggregate.  Time ranges
     are cut at quantiles of ``time_col`` in ``cuts_from`` when given (a
     cheaper source of the same times, such as the raw scan).
@@ -47,8 +47,9 @@ def sessions(
     ``last_col`` (a partial session), and a row joins the session before it
     when it starts within ``gap`` of the latest end seen so far.
     """
-    keys = list(keys)
+    shown = list(keys)
     gap = int(round(gap_seconds * 1_000_000))
+    df, keys = null_safe_keys(df, shown)
     timed = df.where(F.col(time_col).isNotNull()).withColumn(_T, F.unix_micros(F.col(time_col)))
     timed = timed.withColumn(_END, F.unix_micros(F.col(last_col)) if last_col else F.col(_T))
     source = None
@@ -98,10 +99,12 @@ def sessions(
     assigned = marked.join(linked, on=[*keys, RANGE], how="inner").withColumn(
         "_start", F.coalesce("_open_start", "_entry_start")
     )
-    grouped = assigned.groupBy(*keys, "_start").agg(F.max(_END).alias("_end"), *aggs)
-    measures = [c for c in grouped.columns if c not in keys and c not in ("_start", "_end")]
+    grouped = assigned.groupBy(*keys, "_start").agg(
+        *[F.first(k).alias(k) for k in shown], F.max(_END).alias("_end"), *aggs
+    )
+    measures = [c for c in grouped.columns if c not in keys and c not in shown and c not in ("_start", "_end")]
     return grouped.select(
-        *keys,
+        *shown,
         F.timestamp_micros(F.col("_start")).alias("session_start"),
         F.timestamp_micros(F.col("_end") + F.lit(gap)).alias("session_end"),
         *measures,

@@ -13,7 +13,7 @@ from eventflow.operators.sessions import sessions
 EPOCH = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
 rows_strategy = st.lists(
-    st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]), st.integers(-50, 50)),
+    st.tuples(st.sampled_from(["hot", "hot", "hot", "a", None]), st.integers(-50, 50)),
     min_size=1,
     max_size=60,
 )
@@ -57,7 +57,7 @@ def test_strictly_before_excludes_ties(spark, seqs, ranges):
 
 def _brute_sessions(points, gap):
     out = []
-    for key in sorted({k for k, _ in points}):
+    for key in sorted({k for k, _ in points}, key=lambda k: (k is None, k or "")):
         times = sorted(t for k, t in points if k == key)
         start = prev = times[0]
         n = 1
@@ -68,13 +68,13 @@ def _brute_sessions(points, gap):
             prev = t
             n += 1
         out.append((key, start, prev + gap, n))
-    return sorted(out)
+    return sorted(out, key=repr)
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(
     points=st.lists(
-        st.tuples(st.sampled_from(["p1", "p1", "p2"]), st.integers(0, 40)), min_size=1, max_size=60
+        st.tuples(st.sampled_from(["p1", "p1", None]), st.integers(0, 40)), min_size=1, max_size=60
     ),
     ranges=st.sampled_from([1, 2, 4, 9]),
     keyed=st.booleans(),
@@ -88,12 +88,15 @@ def test_sessions_match_brute_force(spark, points, ranges, keyed):
     got = sessions(df, "ts", float(gap), [F.count("*").alias("n")], keys=["k"] if keyed else [], ranges=ranges)
     actual = sorted(
         (
-            r["k"] if keyed else "all",
-            int((r["session_start"].replace(tzinfo=dt.timezone.utc) - EPOCH).total_seconds()),
-            int((r["session_end"].replace(tzinfo=dt.timezone.utc) - EPOCH).total_seconds()),
-            r["n"],
-        )
-        for r in got.collect()
+            (
+                r["k"] if keyed else "all",
+                int((r["session_start"].replace(tzinfo=dt.timezone.utc) - EPOCH).total_seconds()),
+                int((r["session_end"].replace(tzinfo=dt.timezone.utc) - EPOCH).total_seconds()),
+                r["n"],
+            )
+            for r in got.collect()
+        ),
+        key=repr,
     )
     assert actual == _brute_sessions(points, gap)
 
