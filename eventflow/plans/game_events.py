@@ -224,3 +224,56 @@ def game_concurrency(spark: SparkSession, base_dir: str) -> DataFrame:
         "in_progress_at_start",
         F.greatest("peak_in_progress", "in_progress_at_start").alias("peak_in_progress"),
     )
+
+
+FUNNEL_MINUTES = 10
+
+
+def player_event_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registration funnel per UTC hour of registration.
+
+    For each registration at time t: did the player come online within
+    [t, t + 10 min] (first PlayerOnline at or after t), and did they then look
+    for a game by t + 10 min (first PlayerIsLookingForAGame at or after that
+    online time)?  One row per hour with registrations: hour_start,
+    registrations, went_online, looked_for_game.
+
+    "First event at or after" is a running minimum over later events, taken as
+    ordered prefix scans over reversed time per player, after collapsing each
+    player's events at one instant; a very active player is spread over all
+    tasks.
+    """
+    events = clean_log(spark, base_dir, ["event_type", "player_id", "event_time"]).where(
+        F.col("event_type").isin(*PLAYER_EVENT_TYPES)
+    )
+    kind = F.col("event_type")
+    instants = events.groupBy("player_id", F.unix_micros("event_time").alias("t")).agg(
+        F.max(kind == "PlayerOnline").alias("online"),
+        F.max(kind == "PlayerIsLookingForAGame").alias("looking"),
+        F.max(kind == "PlayerRegistered").alias("registered"),
+    )
+    backwards = instants.withColumn("_back", -F.col("t"))
+    with_lfg = prefix_scan(
+        backwards,
+        order_by=["_back"],
+        aggregates={"next_lfg": ("min", F.when(F.col("looking"), F.col("t")))},
+        keys=["player_id"],
+    )
+    with_online = prefix_scan(
+        with_lfg,
+        order_by=["_back"],
+        aggregates={"next_online": ("min", F.when(F.col("online"), F.struct(F.col("t"), F.col("next_lfg"))))},
+        keys=["player_id"],
+    )
+    window = FUNNEL_MINUTES * 60 * 1_000_000
+    deadline = F.col("t") + F.lit(window)
+    came_online = F.coalesce(F.col("next_online.t") <= deadline, F.lit(False))
+    looked = came_online & F.coalesce(F.col("next_online.next_lfg") <= deadline, F.lit(False))
+    registrations = with_online.where(F.col("registered"))
+    return registrations.groupBy(
+        F.timestamp_micros(F.col("t") - F.pmod(F.col("t"), F.lit(3_600_000_000))).alias("hour_start")
+    ).agg(
+        F.count("*").alias("registrations"),
+        F.count_if(came_online).alias("went_online"),
+        F.count_if(looked).alias("looked_for_game"),
+    )
