@@ -138,3 +138,19 @@ def test_interval_sessions_match_brute_force(spark, items, ranges):
         for r in got.collect()
     )
     assert actual == _brute_interval_sessions(spans, gap)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=rows_strategy, stride=st.sampled_from([1, 7, 1000]))
+def test_cut_points_from_elsewhere_change_balance_not_results(spark, rows, stride):
+    data = [(i * 3 + 1, k, v) for i, (k, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "seq long, k string, v long")
+    unrelated = spark.range(0, 50).selectExpr(f"id * {stride} AS seq")
+    got = prefix_scan(
+        df, order_by=["seq"], aggregates={"total": ("sum", F.col("v"))}, keys=["k"], ranges=5, cuts_from=unrelated
+    ).collect()
+    running, expected = defaultdict(int), {}
+    for seq, k, v in data:
+        running[k] += v
+        expected[seq] = running[k]
+    assert {r["seq"]: r["total"] for r in got} == expected
