@@ -34,3 +34,25 @@ def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often the body uses it."""
     return F.element_at(F.transform(F.array(value), body), 1)
 
+
+def carried(df: DataFrame, *names: str) -> DataFrame:
+    """``df`` packed in one column, ``carried``, beside the columns ``names`` that an operator works on.
+
+    Whatever the other columns are called, they cannot clash with the operator's own.
+    """
+    return df.select(F.struct(*df.columns).alias("carried"), *names)
+
+
+def restored(df: DataFrame, *new: str) -> DataFrame:
+    """The columns packed by :func:`carried`, followed by ``new`` ones, which replace columns of the same name."""
+    old = [c for c in df.schema["carried"].dataType.names if c not in new]
+    return df.select(*[F.col("carried")[c].alias(c) for c in old], *new)
+
+
+#: Bytes that a table may take to be sent to every executor.
+SMALL = 32 << 20
+
+
+def small_or_plain(df: DataFrame, row_bytes: int) -> DataFrame:
+    """``df`` marked for a broadcast join if its counted rows fit in SMALL; as it is otherwise."""
+    return F.broadcast(df) if df.count() * row_bytes <= SMALL else df

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow.config import default_ranges
-from eventflow.llm.common import SPACES, let, read, saved
+from eventflow.llm.common import SPACES, carried, let, read, restored, saved
 
 #: Lines per bitmap word.
 BITS = 62
@@ -36,7 +36,7 @@ def line_key(line: Column) -> Column:
 
 
 def _rows(df: DataFrame, key: str) -> DataFrame:
-    """``df`` with ``_row``: what identifies a document, its key and its text."""
+    """``df`` with ``_row``, which stands for a document: the hash of its key and its text."""
     return df.withColumn("_row", F.xxhash64(F.col(key).isNull(), key, "text"))
 
 
@@ -92,9 +92,8 @@ def with_kept_lines(df: DataFrame, key: str = "doc_id", min_docs: int = 10) -> D
 
     A document that loses every line keeps the empty text.
     """
-    df = df.drop("n_lines", "n_dropped", "kept_text")
     bitmaps = drop_bitmaps(df, key, min_docs).select(F.col(key).alias("_key"), F.col("_row").alias("_of"), "words")
-    joined = _rows(df, key).join(
+    joined = _rows(carried(df, key, "text"), key).join(
         bitmaps, (F.col("_row") == F.col("_of")) & F.col(key).eqNullSafe(F.col("_key")), "left"
     )
 
@@ -110,7 +109,7 @@ def with_kept_lines(df: DataFrame, key: str = "doc_id", min_docs: int = 10) -> D
 
     lines = lines_of(F.col("text"))
     left = F.when(F.col("words").isNull(), lines).otherwise(let(lines, kept))
-    return (
+    counted = (
         joined.withColumn("_left", left)
         .withColumns(
             {
@@ -119,8 +118,8 @@ def with_kept_lines(df: DataFrame, key: str = "doc_id", min_docs: int = 10) -> D
                 "kept_text": F.array_join("_left", "\n"),
             }
         )
-        .drop("_row", "_of", "_key", "words", "_left")
     )
+    return restored(counted, "n_lines", "n_dropped", "kept_text")
 
 
 def dedup_document_lines(spark: SparkSession, base_dir: str) -> DataFrame:

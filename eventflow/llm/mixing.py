@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventflow.llm.common import WORD, read, saved
+from eventflow.llm.common import WORD, carried, read, restored, saved
 from eventflow.operators.scan import prefix_scan
 
 #: Random offsets to choose from, per source.
@@ -94,7 +94,7 @@ def with_copies(
     misses = joined.groupBy(F.col("source").alias("_source")).agg(
         *[F.abs(F.sum(copies(F.lit(u)) * F.col("size")) - F.max("target")).alias(f"_miss{i}") for i, u in enumerate(draws)]
     )
-    best = F.array_min(F.array(*[F.struct(F.col(f"_miss{i}"), F.lit(u).alias("offset")) for i, u in enumerate(draws)]))
+    best = F.array_min(F.array(*[F.struct(F.col(f"_miss{i}").alias("miss"), F.lit(u).alias("offset")) for i, u in enumerate(draws)]))
     chosen = misses.select("_source", best["offset"].alias("_offset"))
     return joined.join(chosen, F.col("source").eqNullSafe(F.col("_source"))).select(
         key, "text_hash", "source", "size", "source_size", "target", copies(F.col("_offset")).alias("copies")
@@ -110,15 +110,9 @@ def mix_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def mixed(df: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     """The rows of ``df`` as often as the mix takes them, with the columns of ``df``."""
-    taken = with_copies(df, key, **options).where("copies > 0").select(
-        F.col(key).alias("_key"), F.col("text_hash").alias("_hash"), "copies"
-    )
-    # Rows equal in key and text are interchangeable: pool their copies and deal them out evenly.
-    pooled = taken.groupBy("_key", "_hash").agg(F.sum("copies").alias("_copies"))
-    held = df.withColumn("_text_hash", F.xxhash64("text"))
-    distinct = held.dropDuplicates([key, "_text_hash"])
-    return (
-        distinct.join(pooled, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_text_hash") == F.col("_hash")))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
-        .select(*df.columns)
-    )
+    taken = with_copies(df, key, **options).where("copies > 0")
+    # Rows equal in key and text are interchangeable: one of them stands for all of their copies.
+    pooled = taken.groupBy(F.col(key).alias("_key"), F.col("text_hash").alias("_hash")).agg(F.sum("copies").alias("_copies"))
+    rows = carried(df, key, "text").withColumn("_text", F.xxhash64("text")).drop("text").dropDuplicates([key, "_text"])
+    joined = rows.join(pooled, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_text") == F.col("_hash")))
+    return restored(joined.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))))

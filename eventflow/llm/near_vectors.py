@@ -152,7 +152,7 @@ def _linked(dealt: DataFrame, kind: str, cosine: float) -> DataFrame:
     return piled(dealt).mapInArrow(batches, "node long, root long, links long")
 
 
-def _packed(df: DataFrame, column: str, kind: str) -> DataFrame:
+def _packed(df: DataFrame, kind: str) -> DataFrame:
     """``vec`` and ``packed``: the vector's raw numbers, null where it can link with nothing."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,7 +179,7 @@ def linked_vectors(df: DataFrame, key: str = "vec_id", column: str = "embedding"
     """
     element = df.schema[column].dataType.elementType
     kind = "<f4" if isinstance(element, T.FloatType) else "<f8"
-    rows = saved(_packed(df.select(F.col(key).alias("vec"), F.col(column).alias("vector")), column, kind), "vectors")
+    rows = saved(_packed(df.select(F.col(key).alias("vec"), F.col(column).alias("vector")), kind), "vectors")
     node = F.xxhash64("packed")
     distinct = (
         rows.where("packed IS NOT NULL")

@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm.common import GAP, SPACES, let, read
+from eventflow.llm.common import GAP, SPACES, carried, let, read, restored
 
 BINS = 1 << 15
 #: Trusted documents to fit on, at most; the corpus side always counts every document.
@@ -29,6 +29,8 @@ SMOOTHING = 1.0
 TOKEN = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+"
 SYMBOLS = "[^#*$%&|<>]+"
 
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
 
 def words_of(text: Column) -> Column:
     """The words of ``text``; none for null or blank text."""
@@ -156,10 +158,11 @@ def rated(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", threshold: f
     short texts fail the plain rules.  Columns with those names are replaced.
     """
     ratios = fit(docs, trusted, key)
-    judged = with_counts(docs).withColumn(
+    judged = with_counts(carried(docs, "text")).withColumn(
         "score", F.when(~F.col("base_failed"), score(F.col("text"), ratios))
     )
-    return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("score") >= threshold, F.lit(False)))
+    verdict = ~F.col("base_failed") & F.coalesce(F.col("score") >= threshold, F.lit(False))
+    return restored(judged.withColumn("kept", verdict), *COUNTS, "base_failed", "score", "kept")
 
 
 def trusted_documents(spark: SparkSession, base_dir: str) -> DataFrame:

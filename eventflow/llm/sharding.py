@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow.config import default_ranges
-from eventflow.llm.common import read
+from eventflow.llm.common import carried, read, restored
 
 #: A key jumps about ln(shards) times; practically all keys end within this many jumps.
 USUAL_JUMPS = 64
@@ -63,12 +63,11 @@ def with_shards(df: DataFrame, key: str, shards: int, slot: bool = True) -> Data
     number of rows in the cells before it.  Rows with equal keys share a shard;
     columns that already have one of these names are replaced.
     """
-    df = df.drop("shard", "grown_shard", "slot")
-    placed = df.withColumns(
+    placed = carried(df, key).withColumns(
         {"shard": jump_shard(F.col(key), shards), "grown_shard": jump_shard(F.col(key), shards + 1)}
     )
     if not slot:
-        return placed
+        return restored(placed, "shard", "grown_shard")
     cells = max(16, default_ranges(df.sparkSession))
     cell = F.pmod(F.xxhash64(F.lit(1), F.col(key)), F.lit(cells)).cast("int")
     held = placed.withColumn("_cell", cell)
@@ -81,11 +80,8 @@ def with_shards(df: DataFrame, key: str, shards: int, slot: bool = True) -> Data
         .agg(F.count(F.lit(1)).alias("_rows"))
         .select("shard", "_cell", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
     )
-    return (
-        numbered.join(starts, ["shard", "_cell"])
-        .withColumn("slot", F.col("_start") + F.col("_at"))
-        .drop("_cell", "_at", "_start")
-    )
+    filled = numbered.join(starts, ["shard", "_cell"]).withColumn("slot", F.col("_start") + F.col("_at"))
+    return restored(filled, "shard", "grown_shard", "slot")
 
 
 def shard_documents(spark: SparkSession, base_dir: str, shards: int = 8) -> DataFrame:
