@@ -17,6 +17,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from eventflow.llm.blocks import Block, blocks_of
 from eventflow.llm.common import read
@@ -264,7 +265,7 @@ def main_texts(df: DataFrame, column: str = "html", out: str = "text") -> DataFr
                     [*part.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, out]
                 )
 
-    return df.mapInArrow(batches, df.schema.add(out, "string"))
+    return df.mapInArrow(batches, T.StructType([*df.schema, T.StructField(out, T.StringType())]))
 
 
 def extract_pages(spark: SparkSession, base_dir: str) -> DataFrame:

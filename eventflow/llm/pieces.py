@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventflow.llm.common import read
 
@@ -284,7 +285,7 @@ def read_model(path: str) -> bytes:
 def encode(df: DataFrame, model: bytes, column: str = "text", out: str = "ids") -> DataFrame:
     """Add array ``out``: the ids of ``column`` with begin and end ids.  Null text encodes like empty text."""
     df = df.drop(out)
-    schema = df.schema.add(out, "array<int>")
+    schema = T.StructType([*df.schema, T.StructField(out, T.ArrayType(T.IntegerType()))])
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = pieces(model)
@@ -302,7 +303,7 @@ def encode(df: DataFrame, model: bytes, column: str = "text", out: str = "ids")
 def decode(df: DataFrame, model: bytes, column: str = "ids", out: str = "decoded") -> DataFrame:
     """Add text ``out``: the ids of array ``column`` turned back into text.  Null ids give empty text."""
     df = df.drop(out)
-    schema = df.schema.add(out, "string")
+    schema = T.StructType([*df.schema, T.StructField(out, T.StringType())])
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = pieces(model)
