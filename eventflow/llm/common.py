@@ -53,6 +53,7 @@ def restored(df: DataFrame, *new: str) -> DataFrame:
 SMALL = 32 << 20
 
 
-def small_or_plain(df: DataFrame, row_bytes: int) -> DataFrame:
-    """``df`` marked for a broadcast join if its counted rows fit in SMALL; as it is otherwise."""
-    return F.broadcast(df) if df.count() * row_bytes <= SMALL else df
+def small_or_plain(df: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """``df`` marked for a broadcast join if its rows, measured by ``row_bytes``, fit in SMALL; as it is otherwise."""
+    measure = row_bytes if isinstance(row_bytes, Column) else F.lit(row_bytes)
+    return F.broadcast(df) if (df.agg(F.sum(measure)).first()[0] or 0) <= SMALL else df

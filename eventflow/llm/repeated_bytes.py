@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm.common import read, saved
+from eventflow.llm.common import read, saved, small_or_plain
 from eventflow.llm.groups import whole_piles
 from eventflow.llm.ngram_join import _mix, _power_tables
 from eventflow.llm.pieces import slices
@@ -263,9 +263,11 @@ def _compared(buckets: DataFrame) -> DataFrame:
 
 
 def _by_document(ranges: DataFrame) -> DataFrame:
-    return ranges.groupBy("doc", F.expr(f"(place >> {_TEXT}) & 65535").cast("int").alias("mark")).agg(
+    """The places of each document in one row, small enough to send to every task or else to be shuffled."""
+    lists = ranges.groupBy("doc", F.expr(f"(place >> {_TEXT}) & 65535").cast("int").alias("mark")).agg(
         F.sort_array(F.collect_list("place")).alias("places")
     )
+    return small_or_plain(saved(lists, "places"), F.size("places") * 8 + 48)
 
 
 def without_repeats(df: DataFrame, key: str = "doc_id") -> DataFrame:
