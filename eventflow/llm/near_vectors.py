@@ -102,28 +102,36 @@ def _linked(dealt: DataFrame, kind: str, cosine: float) -> DataFrame:
     """Links in each pile: ``node``, a node it reaches (``root``) and the number of vectors linked."""
 
     def links_of(units: np.ndarray, guest: np.ndarray, side: np.ndarray | None, block: int):
-        """Pairs (a, b), a < b, that this block is the first to bring up and whose cosine suffices."""
+        """Pairs that this block is the first to bring up and whose cosine suffices."""
         turned = units @ rotation(units.shape[1])
         limits, spans = budgets(units.shape[1], cosine), cuts(units.shape[1])
         own = turned[:, slice(*spans[block])].astype(np.float32)
-        square = (own * own).sum(axis=1)
-        for start in range(0, len(units), STEP):
-            rows = slice(start, start + STEP)
-            near = square[rows, None] + square[None, start:] - 2 * (own[rows] @ own[start:].T) <= limits[block] + SLACK
-            a, b = np.nonzero(near)
-            keep = b > a
-            a, b = a[keep] + start, b[keep] + start
-            keep = ~(guest[a] & guest[b])
-            if side is not None:
-                keep &= side[a] != side[b]
-            a, b = a[keep], b[keep]
-            for at in range(0, len(a), 1 << 16):
-                x, y = a[at : at + (1 << 16)], b[at : at + (1 << 16)]
-                apart = (turned[x] - turned[y]) ** 2
-                within = np.stack([apart[:, s:e].sum(axis=1) for s, e in spans], axis=1) <= limits + SLACK / 2
-                good = (within.argmax(axis=1) == block) & within[:, block]
-                good &= np.einsum("ij,ij->i", units[x], units[y]) >= cosine
-                yield x[good], y[good]
+        lead, reach = own[:, 0], math.sqrt(limits[block]) + SLACK
+        # One product gives half the squared distance: (x, |x|^2 / 2, 1) times (-y, 1, |y|^2 / 2).
+        half, one = (own * own).sum(axis=1, keepdims=True) / 2, np.ones((len(own), 1), np.float32)
+        left, right = np.hstack([own, half, one]), np.hstack([-own, one, half])
+        order = np.argsort(lead, kind="stable")
+        homes, guests = order[~guest[order]], order[guest[order]]
+        for start in range(0, len(homes), STEP):
+            rows = homes[start : start + STEP]
+            # Along the leading coordinate, partners are no further than the reach; guests come from below.
+            last = np.searchsorted(lead[homes], lead[rows[-1]] + reach, side="right")
+            first = np.searchsorted(lead[guests], lead[rows[0]] - reach)
+            for others, own_range in ((homes[start:last], True), (guests[first:], False)):
+                found = np.flatnonzero(left[rows] @ right[others].T <= (limits[block] + SLACK) / 2)
+                a, b = np.divmod(found, max(1, len(others)))
+                keep = b > a if own_range else np.ones(len(a), bool)
+                a, b = rows[a[keep]], others[b[keep]]
+                if side is not None:
+                    keep = side[a] != side[b]
+                    a, b = a[keep], b[keep]
+                for at in range(0, len(a), 1 << 16):
+                    x, y = a[at : at + (1 << 16)], b[at : at + (1 << 16)]
+                    apart = (turned[x] - turned[y]) ** 2
+                    within = np.stack([apart[:, s:e].sum(axis=1) for s, e in spans], axis=1) <= limits + SLACK / 2
+                    good = (within.argmax(axis=1) == block) & within[:, block]
+                    good &= np.einsum("ij,ij->i", units[x], units[y]) >= cosine
+                    yield x[good], y[good]
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_piles(rows, 1024):
