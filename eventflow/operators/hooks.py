@@ -15,6 +15,7 @@ import itertools
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any, Protocol, Tuple
 
 import numpy as np
@@ -196,7 +197,10 @@ def running_reduce(
         ordered[out] = running
         return ordered[columns]
 
-    joined = ranged.join(seeds, on=group, how="inner")
+    # Null keys are keys: compare them as equal.
+    named = seeds.select(*[F.col(g).alias(f"_of_{g}") for g in group], "_seed")
+    match = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"_of_{g}")) for g in group])
+    joined = ranged.join(named, match).drop(*[f"_of_{g}" for g in group])
     return joined.groupBy(*group).applyInPandas(fold, result_schema).drop(RANGE)
 
 
@@ -310,12 +314,13 @@ def apply_to_windows(
     """
     keys = list(keys)
     window = F.window(F.col(time_col), size, slide) if slide else F.window(F.col(time_col), size)
+    groups = [f"_key_{k}" for k in keys]
     staged = df.withColumn("_window", window).select(
-        *keys, F.col("_window.start").alias("_start"), F.col("_window.end").alias("_end"), *df.columns
+        *[F.col(k).alias(g) for k, g in zip(keys, groups)], F.col("_window.start").alias("_start"), F.col("_window.end").alias("_end"), *df.columns
     )
     out_schema = schema if isinstance(schema, T.StructType) else T.DataType.fromDDL(schema)
     arrow_out = to_arrow_schema(out_schema)
-    group_cols = [*keys, "_start", "_end"]
+    group_cols = [*groups, "_start", "_end"]
     n_keys = len(keys)
     body_cols = list(df.columns)
 

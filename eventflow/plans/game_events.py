@@ -49,13 +49,6 @@ def game_event_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return quarantined_events(load_table(spark, base_dir, "game_events"))
 
 
-def write_clean_events(clean: DataFrame, path: str) -> None:
-    """Write clean events partitioned by UTC event date."""
-    clean.withColumn("event_date", utc_day(F.col("event_time"))).write.partitionBy("event_date").mode(
-        "errorifexists"
-    ).parquet(path)
-
-
 def entity_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """The entity key of every clean event."""
     events = clean_log(spark, base_dir, ["event_type", "game_id", "player_id", "nickname"])

@@ -99,6 +99,25 @@ def window_report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_lines(spark, path).select(F.col("value").alias("line"))
 
 
+def window_lines_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A report line per event type and 3-second window, written by a user function.
+
+    The function gets the type, the window's bounds and all of its events; any
+    other function of these could take its place.
+    """
+    events = distinct_events(spark, base_dir, ["event_time", "event_type"])
+
+    def line(key, window, rows):
+        registered = sum(pc.sum(pc.equal(b.column("event_type"), REGISTRATION)).as_py() or 0 for b in rows)
+        start, end = (round(t.timestamp() * 1000) for t in (window.start, window.end))
+        name = "null" if key[0] is None else key[0]
+        text = f"Key: {name}, Window [{start} - {end}]: {registered} registrations"
+        yield {"event_type": key[0], "window_start": window.start, "window_end": window.end, "line": text}
+
+    schema = "event_type string, window_start timestamp, window_end timestamp, line string"
+    return apply_to_windows(events, line, "event_time", TUMBLE, schema, keys=["event_type"])
+
+
 def report_lines(windowed: DataFrame) -> DataFrame:
     return windowed.select(
         F.format_string(

@@ -124,7 +124,7 @@ def write_expanded_pairs(
     write_lines(expand_pairs(spark, base_dir), F.col("value"), path, writers=writers, overwrite=overwrite)
 
 
-def numbers_text_sink(spark: SparkSession, base_dir: str, writers: int | None = 2) -> DataFrame:
+def numbers_text_sink(spark: SparkSession, base_dir: str, writers: int | None = None) -> DataFrame:
     """Write the pair expansion as text lines with ``writers`` part files, read them back."""
     path = f"{job_dir(spark, 'numbers_text_sink')}/lines"
     write_expanded_pairs(spark, base_dir, path, writers=writers)

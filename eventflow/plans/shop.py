@@ -122,3 +122,46 @@ def cart_abandonment(spark: SparkSession, base_dir: str) -> DataFrame:
         keys=["user_id"],
     )
     return carts.where(F.col("net_quantity") > 0)
+
+
+#: How long after a view an add to the cart still counts.
+CONVERSION_SECONDS = 3600
+
+
+def view_to_cart_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product and UTC day: views, and how many the same user followed by adding the product within an hour.
+
+    Time is cut into blocks of an hour.  A view looks for the first add at or
+    after it in its own block, else for the first add of the next block, so
+    both sides meet by user, product and block, and a busy user or product is
+    spread over many groups.
+    """
+    columns = ["event_type", "user_id", "sku", "event_time", "source_id"]
+    carts = load_table(spark, base_dir, "cart_events").select(*columns)
+    carts = carts.union(load_table(spark, base_dir, "page_cart_events").select(*columns))
+    prefix = F.concat("source_id", F.lit("_"))
+    bare = F.when(F.startswith("sku", prefix), F.substring("sku", F.length(prefix) + 1, F.length("sku"))).otherwise(F.col("sku"))
+    at, span = F.unix_micros("event_time"), CONVERSION_SECONDS * 1_000_000
+    keys = ["user_id", "product_id", "block"]
+    adds = (
+        carts.where(F.col("event_type") == CART_ADD)
+        .select("user_id", product_key(bare).alias("product_id"), at.alias("at"), F.floor(at / span).alias("block"))
+        .groupBy(*keys)
+        .agg(F.array_sort(F.collect_set("at")).alias("times"))
+    )
+    views = load_table(spark, base_dir, "product_views").select(
+        "view_id", "user_id", product_key(F.col("product_id")).alias("product_id"),
+        F.to_date("event_time").alias("day"), at.alias("at"), F.floor(at / span).alias("block"),
+    )
+    looking = views.where("user_id IS NOT NULL").withColumn("block", F.explode(F.array("block", F.col("block") + 1)))
+    converted = (
+        looking.join(adds, keys)
+        .where(F.exists("times", lambda t: t.between(F.col("at"), F.col("at") + span)))
+        .groupBy("product_id", "day")
+        .agg(F.count_distinct("view_id").alias("converted"))
+    )
+    counted = views.groupBy("product_id", "day").agg(F.count(F.lit(1)).alias("views"))
+    hits = F.coalesce("converted", F.lit(0)).cast("long")
+    return counted.join(converted, ["product_id", "day"], "left").select(
+        "product_id", "day", "views", hits.alias("converted"), (hits / F.col("views")).alias("conversion_rate")
+    )

@@ -30,15 +30,12 @@ def closed_windows(
     log: DataFrame,
     folder: str,
     build,
-    complete: bool = True,
 ) -> tuple[DataFrame, int]:
     """Run a windowed job over ``log`` until its input ends, closing all windows.
 
-    ``build`` turns the marked stream into the windowed result.  With
-    ``complete`` the input is already whole when the job starts (a bounded
-    backfill): the end marker is placed first and one run emits every window.
-    Otherwise the job first drains what the source holds, batch by batch,
-    and only then closes the input and runs once more.  Returns the emitted
+    ``build`` turns the marked stream into the windowed result.  The job first
+    drains what the source holds, batch by batch, and only then closes the
+    input and runs once more, so no row comes after the end marker.  Returns the emitted
     rows (read back from the Parquet sink) and the number of rows the
     watermark dropped as late.
     """
@@ -50,12 +47,8 @@ def closed_windows(
         .option("checkpointLocation", f"{folder}/checkpoint")
         .option("path", f"{folder}/output")
     )
-    runs = []
-    if complete:
-        end.close()
-    else:
-        runs.append(run_available(writer))
-        end.close()
+    runs = [run_available(writer)]
+    end.close()
     runs.append(run_available(writer))
     dropped = sum(dropped_by_watermark(run) for run in runs)
     return read_parquet_output(spark, f"{folder}/output", result.schema), dropped
@@ -96,30 +89,36 @@ def stream_session_registrations(spark: SparkSession, base_dir: str) -> DataFram
     """Unkeyed 1-second-gap sessions with event and registration counts.
 
     Each micro-batch is sessionized on all tasks together with the sessions
-    still open (see :mod:`eventflow.streaming.sessions`); the input is whole
-    when the job starts, so the end marker closes every session in one run.
+    still open (see :mod:`eventflow.streaming.sessions`).  Once the input is
+    drained, the end marker closes the last sessions.
     """
     folder = job_dir(spark, "stream_session_registrations")
     end = EndOfInput(spark, f"{folder}/control", GAME_EVENTS, "event_time")
+    sessions = session_updates(end.attach(_log(spark, base_dir)), folder)
+    run_available(sessions)
     end.close()
-    run_available(session_updates(end.attach(_log(spark, base_dir)), folder))
+    run_available(sessions)
     return read_output(spark, folder, SESSIONS)
 
 
-def late_data_report(spark: SparkSession, log: DataFrame, folder: str, complete: bool = True) -> DataFrame:
+def late_data_report(spark: SparkSession, log: DataFrame, folder: str) -> DataFrame:
     """Tumbling 3-second counts per type with a 500 ms watermark over ``log``,
     and how many rows the watermark dropped.  One row per window, with the
-    run's drop total repeated as ``late_rows_dropped``.  Pass ``complete=False``
-    when the source delivers its files over several micro-batches."""
+    run's drop total repeated as ``late_rows_dropped``."""
     out, dropped = closed_windows(
-        spark, log, folder, lambda s: windowed_event_counts(s, "3 seconds", keys=["event_type"]), complete
+        spark, log, folder, lambda s: windowed_event_counts(s, "3 seconds", keys=["event_type"])
     )
     return out.withColumn("late_rows_dropped", F.lit(dropped).cast("long"))
 
 
 def stream_late_data(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Windowed counts with late rows dropped, and the number dropped."""
-    return late_data_report(spark, _log(spark, base_dir), job_dir(spark, "stream_late_data"))
+    """Windowed counts with late rows dropped, and the number dropped.
+
+    Each file of the log is a micro-batch.  Late rows are judged by the watermark
+    of the batch before last, so they can occur from the third file on.
+    """
+    log = stream_table(spark, base_dir, "game_events", max_files_per_trigger=1)
+    return late_data_report(spark, log, job_dir(spark, "stream_late_data"))
 
 
 def run_appended(spark: SparkSession, result: DataFrame, folder: str) -> DataFrame:

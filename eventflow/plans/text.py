@@ -77,4 +77,6 @@ def approx_distinct_words(spark: SparkSession, base_dir: str, lg_k: int = 16) ->
     """Estimate of the number of distinct tokens from one HLL sketch of 2^lg_k
     registers (relative error about 0.4% at the default), in fixed memory."""
     words = tokens(_lines(spark, base_dir)).select("token")
-    return words.agg(F.hll_sketch_estimate(F.hll_sketch_agg("token", lg_k)).cast("double").alias("distinct_words"))
+    # The sketch passes over empty strings, which are tokens like others.
+    empty = F.coalesce(F.max((F.col("token") == "").cast("int")), F.lit(0))
+    return words.agg((F.hll_sketch_estimate(F.hll_sketch_agg("token", lg_k)) + empty).cast("double").alias("distinct_words"))

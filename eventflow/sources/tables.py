@@ -32,15 +32,21 @@ def stream_table(
 ) -> DataFrame:
     """Read Parquet files landing in ``folder`` as a stream.
 
-    ``name`` restricts the stream to files called ``<name>.parquet`` (a table
-    kept beside others); without it every Parquet file in the folder is read.
+    ``name`` picks one table of several in ``folder``: the part files in
+    ``<name>.parquet`` if that is a folder, as Spark writes tables, else the
+    file of that name.  Without it every Parquet file in the folder is read.
     Files are taken oldest first, ``max_files_per_trigger`` per micro-batch.
     """
     key = schema_of or name
     schema = TABLE_SCHEMAS[key]
     reader = spark.readStream.schema(schema)
     if name is not None:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if files.exists(path) and files.getFileStatus(path).isDirectory():
+            folder = table_path(folder, name)
+        else:
+            reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(folder)

@@ -1,34 +1,43 @@
 """Continuous ingest of the raw game server log.
 
 Two queries share the source: valid rows go to the clean table, partitioned
-by UTC event date, after redelivered copies are dropped; invalid rows go to
-a quarantine table with the reason.  Copies arrive right after their
-original with the same ``received_at``, so duplicates are tracked only while
-the watermark on ``received_at`` allows (bounded state), not forever.  Both
-sinks are Parquet file sinks, which commit each micro-batch exactly once.
+by UTC event date; invalid rows go to a quarantine table with the reason.
+A redelivered copy has the event date of its original, so each micro-batch
+looks for its event ids only in the dates that it brings rows for.  Files may
+land in any order and however late.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from eventflow.functions.time import utc_day
 from eventflow.plans.game_log import COLUMNS, checked_log
+from eventflow.sources.schemas import GAME_EVENTS
+from eventflow.streaming.runner import read_parquet_output
+from eventflow.streaming.scans import write_batch
 
 
-def clean_writer(log: DataFrame, path: str, checkpoint: str, copy_window: str = "10 minutes") -> DataStreamWriter:
+def clean_writer(log: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
+    """Write each valid event once, in ``path/batch=<n>/event_date=<day>``."""
     valid = checked_log(log).where(F.col("reason").isNull()).select(*COLUMNS)
-    deduped = valid.withWatermark("received_at", copy_window).dropDuplicatesWithinWatermark(["event_id"])
-    return (
-        deduped.withColumn("event_date", utc_day(F.col("event_time")))
-        .writeStream.format("parquet")
-        .partitionBy("event_date")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .option("path", path)
-    )
+    stored = T.StructType([*GAME_EVENTS, T.StructField("batch", T.LongType()), T.StructField("event_date", T.DateType())])
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.distinct().withColumn("event_date", utc_day(F.col("event_time")))
+        if batch_id:
+            days = [r[0] for r in fresh.select("event_date").distinct().collect()]
+            before = read_parquet_output(batch.sparkSession, path, stored).where(
+                (F.col("batch") < batch_id) & F.col("event_date").isin(days)
+            )
+            fresh = fresh.join(before.select("event_id"), "event_id", "left_anti")
+        # Rows of a day go to as few tasks as their size allows, and so to few files.
+        write_batch(fresh.hint("rebalance", "event_date"), path, batch_id, ["event_date"])
+
+    return valid.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
 
 
 def quarantine_writer(log: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:

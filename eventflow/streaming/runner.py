@@ -6,20 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+PROGRESS_KEPT = "spark.sql.streaming.numRecentProgressUpdates"
+
 
 def run_available(writer: DataStreamWriter) -> StreamingQuery:
     """Start ``writer`` with an available-now trigger and wait until it has
     processed all input present at start (including the no-data batch that
     lets the watermark close windows)."""
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    spark = SparkSession.getActiveSession()
+    kept = spark.conf.get(PROGRESS_KEPT)
+    spark.conf.set(PROGRESS_KEPT, "100000")  # reports of all batches, not of the last 100
+    try:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+    finally:
+        spark.conf.set(PROGRESS_KEPT, kept)
     if query.exception() is not None:
         raise query.exception()
     return query
 
 
 def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators refused as late, over its recent batches."""
+    """Rows the query's stateful operators refused as late, over all its batches."""
     total = 0
     for progress in query.recentProgress:
         for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:

@@ -27,7 +27,12 @@ from eventflow.streaming.runner import read_parquet_output
 
 
 def write_batch_output(rows: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``folder/output/batch=<id>`` exactly once.
+    """Write one micro-batch's rows below ``folder/output`` exactly once."""
+    write_batch(rows, f"{folder}/output", batch_id)
+
+
+def write_batch(rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Write one micro-batch's rows to ``path/batch=<id>`` exactly once.
 
     A replayed batch whose output is already committed is skipped; an attempt
     that died before committing left no visible files, so the new attempt
@@ -35,10 +40,10 @@ def write_batch_output(rows: DataFrame, folder: str, batch_id: int) -> None:
     """
     spark = rows.sparkSession
     jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(f"{folder}/output/batch={batch_id}/_SUCCESS")
+    target = jvm.org.apache.hadoop.fs.Path(f"{path}/batch={batch_id}/_SUCCESS")
     if target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target):
         return
-    rows.write.mode("append").parquet(f"{folder}/output/batch={batch_id}")
+    rows.write.mode("append").partitionBy(*partition_by).parquet(f"{path}/batch={batch_id}")
 
 
 def read_output(spark, folder: str, schema: T.StructType) -> DataFrame:

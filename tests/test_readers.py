@@ -16,25 +16,25 @@ def _folder():
 def test_word_count_of_text_files(spark):
     folder = _folder()
     with open(os.path.join(folder, "words.txt"), "wb") as f:
-        f.write(b"Hello Spark\r\nHello Python\r\nHello Arrow with Spark")
+        f.write(b"rain over hills\r\nrain\r\nno rain over the bay")
     counts = {r["word"]: r["count"] for r in word_totals(read_text_lines(spark, folder)).collect()}
-    assert counts == {"Hello": 3, "Spark": 2, "Python": 1, "Arrow": 1, "with": 1}
+    assert counts == {"rain": 3, "over": 2, "hills": 1, "no": 1, "the": 1, "bay": 1}
 
 
 def test_csv_files_bind_by_position(spark):
     folder = _folder()
-    # Made-up sales rows for the test.
+    # Invented for this test: a complete row, one without gender, one with a word as age.
     rows = [
         SALES_HEADER,
-        "1,2023-11-24,CUST001,Male,34,Beauty,3,50,150",
-        "2,2023-02-27,CUST002,,26,Clothing,2,500,1000",
-        "3,2023-01-13,CUST003,Male,N/A,Electronics,1,30,30",
+        "9041,2031-05-02,shopper-x,Female,71,Garden,7,1.25,8.75",
+        "9017,2030-12-31,shopper-q,,19,Toys,4,6,24",
+        "9102,2031-08-19,shopper-m,Female,unknown,Books,2,11,22",
     ]
     with open(os.path.join(folder, "sales.csv"), "w", newline="") as f:
         f.write("\r\n".join(rows))
     df = read_sales_csv(spark, folder)
     got = {r["transaction_id"]: r for r in df.collect()}
-    assert got[1]["total_amount"] == 150.0 and got[1]["_corrupt_record"] is None
-    assert got[2]["gender"] is None and got[2]["_corrupt_record"] is None
-    assert got[3]["_corrupt_record"] is not None
+    assert got[9041]["total_amount"] == 8.75 and got[9041]["_corrupt_record"] is None
+    assert got[9017]["gender"] is None and got[9017]["_corrupt_record"] is None
+    assert got[9102]["_corrupt_record"] is not None
     assert sum(1 for r in got.values() if r["_corrupt_record"] is None) == 2

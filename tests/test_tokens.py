@@ -16,7 +16,7 @@ def test_java_split_rules(spark):
     assert _split(spark, "") == [""]
     assert _split(spark, "  ") == []
     assert _split(spark, "\t\r") == []
-    assert _split(spark, "Hello Spark\r") == ["Hello", "Spark"]
+    assert _split(spark, "low tide\r") == ["low", "tide"]
     assert _split(spark, "a\x0bb") == ["a", "b"]
     assert _split(spark, "a b c") == ["a b", "c"]
     assert _split(spark, "a  \t b") == ["a", "b"]
