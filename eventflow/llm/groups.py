@@ -61,7 +61,7 @@ def paired_blocks(df: DataFrame, group: list[str], row: Column, size: int) -> Da
             "pile": F.xxhash64(*group, F.least("side", "_other"), F.greatest("side", "_other")),
             "across": F.col("side") != F.col("_other"),
         }
-    ).withColumn("across", F.col("across")).drop("_blocks", "_other")
+    ).drop("_blocks", "_other")
 
 
 def piled(df: DataFrame) -> DataFrame:
