@@ -107,6 +107,7 @@ SALES_HEADER = (
 TABLE_SCHEMAS = {
     "game_events": GAME_EVENTS,
     "cart_events": CART_EVENTS,
+    "page_cart_events": CART_EVENTS,
     "product_views": PRODUCT_VIEWS,
     "sales_feed": FILE_LINES,
     "text_lines": FILE_LINES,
