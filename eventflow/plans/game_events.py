@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventflow.config import job_dir
 from eventflow.functions.game import entity_id
@@ -14,10 +13,11 @@ from eventflow.operators.scan import prefix_scan
 from eventflow.operators.sessions import sessions
 from eventflow.operators.windows import tumbling
 from eventflow.plans.game_log import COLUMNS, checked_log, clean_events, quarantined_events
-from eventflow.sources.schemas import GAME_EVENTS, PLAYER_EVENT_TYPES
+from eventflow.sources.schemas import PLAYER_EVENT_TYPES
 from eventflow.sources.tables import load_table, stream_table
-from eventflow.streaming.ingest import clean_writer, quarantine_writer
-from eventflow.streaming.runner import read_parquet_output, run_available
+from eventflow.streaming.ingest import clean_table, clean_writer, quarantine_writer
+from eventflow.streaming.runner import run_available
+
 
 def clean_log(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
     """The clean event table computed in one batch: valid rows, copies removed,
@@ -34,14 +34,15 @@ def ingest_log(spark: SparkSession, log: DataFrame, folder: str) -> DataFrame:
     """
     run_available(clean_writer(log, f"{folder}/clean", f"{folder}/checkpoints/clean"))
     run_available(quarantine_writer(log, f"{folder}/quarantine", f"{folder}/checkpoints/quarantine"))
-    schema = T.StructType(GAME_EVENTS.fields + [T.StructField("event_date", T.DateType())])
-    return read_parquet_output(spark, f"{folder}/clean", schema).select(*COLUMNS)
+    return clean_table(spark, f"{folder}/clean").read().select(*COLUMNS)
 
 
-def game_event_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+def game_event_ingest(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Ingest the raw log as a stream into a clean table partitioned by event
-    date and a quarantine table; return the clean table."""
-    return ingest_log(spark, stream_table(spark, base_dir, "game_events"), job_dir(spark, "game_event_ingest"))
+    date and a quarantine table; return the clean table.  A ``folder`` given
+    again resumes the job that was started there."""
+    folder = folder or job_dir(spark, "game_event_ingest")
+    return ingest_log(spark, stream_table(spark, base_dir, "game_events"), folder)
 
 
 def game_event_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -231,42 +232,34 @@ def player_event_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     online time)?  One row per hour with registrations: hour_start,
     registrations, went_online, looked_for_game.
 
-    "First event at or after" is a running minimum over later events, taken as
-    ordered prefix scans over reversed time per player, after collapsing each
-    player's events at one instant; a very active player is spread over all
-    tasks.
+    Time is cut into blocks of 10 minutes.  Events are copied to the block
+    before their own, so each (player, block) holds all that its registrations
+    need, one shuffle suffices, and a very active player is spread over many
+    groups.  Only distinct instants are kept, so copies need no dedupe.
     """
-    events = clean_log(spark, base_dir, ["event_type", "player_id", "event_time"]).where(
-        F.col("event_type").isin(*PLAYER_EVENT_TYPES)
+    events = checked_log(load_table(spark, base_dir, "game_events")).where(F.col("reason").isNull())
+    kind, span = F.col("event_type"), FUNNEL_MINUTES * 60 * 1_000_000
+    registered = kind == "PlayerRegistered"
+    at = F.unix_micros("event_time")
+    block = F.floor(at / span)
+    near = events.where(kind.isin("PlayerRegistered", "PlayerOnline", "PlayerIsLookingForAGame")).select(
+        "player_id", "event_type", at.alias("t"),
+        F.explode(F.when(registered, F.array(block)).otherwise(F.array(block - 1, block))).alias("block"),
     )
-    kind = F.col("event_type")
-    instants = events.groupBy("player_id", F.unix_micros("event_time").alias("t")).agg(
-        F.max(kind == "PlayerOnline").alias("online"),
-        F.max(kind == "PlayerIsLookingForAGame").alias("looking"),
-        F.max(kind == "PlayerRegistered").alias("registered"),
+    instants = lambda name: F.array_sort(F.collect_set(F.when(kind == name, F.col("t"))))
+    grouped = near.groupBy("player_id", "block").agg(
+        instants("PlayerRegistered").alias("registered"),
+        instants("PlayerOnline").alias("online"),
+        instants("PlayerIsLookingForAGame").alias("looking"),
     )
-    backwards = instants.withColumn("_back", -F.col("t"))
-    with_lfg = prefix_scan(
-        backwards,
-        order_by=["_back"],
-        aggregates={"next_lfg": ("min", F.when(F.col("looking"), F.col("t")))},
-        keys=["player_id"],
-    )
-    with_online = prefix_scan(
-        with_lfg,
-        order_by=["_back"],
-        aggregates={"next_online": ("min", F.when(F.col("online"), F.struct(F.col("t"), F.col("next_lfg"))))},
-        keys=["player_id"],
+    within = lambda times, start: F.get(F.filter(times, lambda x: x.between(start, F.col("t") + span)), F.lit(0))
+    steps = (
+        grouped.select(F.explode("registered").alias("t"), "online", "looking")
+        .withColumn("came", within("online", F.col("t")))
+        .withColumn("looked", within("looking", F.col("came")))
     )
-    window = FUNNEL_MINUTES * 60 * 1_000_000
-    deadline = F.col("t") + F.lit(window)
-    came_online = F.coalesce(F.col("next_online.t") <= deadline, F.lit(False))
-    looked = came_online & F.coalesce(F.col("next_online.next_lfg") <= deadline, F.lit(False))
-    registrations = with_online.where(F.col("registered"))
-    return registrations.groupBy(
-        F.timestamp_micros(F.col("t") - F.pmod(F.col("t"), F.lit(3_600_000_000))).alias("hour_start")
-    ).agg(
+    return steps.groupBy(floor_to(F.timestamp_micros("t"), 3600).alias("hour_start")).agg(
         F.count("*").alias("registrations"),
-        F.count_if(came_online).alias("went_online"),
-        F.count_if(looked).alias("looked_for_game"),
+        F.count("came").alias("went_online"),
+        F.count("looked").alias("looked_for_game"),
     )

@@ -79,22 +79,22 @@ def upsert_sales_load(table: KeyedTable, typed_load: DataFrame, version: int) ->
     incoming = typed_load.groupBy("transaction_id").agg(
         F.max_by(F.struct(*[c for c in MERGED_SCHEMA.fieldNames() if c != "transaction_id"]), F.col("seq")).alias("_r")
     ).select("transaction_id", "_r.*")
-    current = table.read(below=version).select("transaction_id", F.col("seq").alias("_current_seq"))
+    current = table.read(below=version, keys_of=incoming).select("transaction_id", F.col("seq").alias("_current_seq"))
     newer = incoming.join(current, on="transaction_id", how="left").where(
         F.col("_current_seq").isNull() | (F.col("seq") > F.col("_current_seq"))
     )
-    table.replace_rows(newer.drop("_current_seq"), version)
+    table.upsert(newer.drop("_current_seq"), version)
 
 
-def sales_merge_by_transaction(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The merged sales table, kept as a table keyed by transaction_id.
+def sales_merge_by_transaction(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge the sales feed into the table keyed by transaction_id in ``folder``.
 
-    The whole feed is upserted as one load; a later load (new files, or a
-    file delivered again) goes through :func:`upsert_sales_load` into the
-    same table and changes only transactions that have a newer line.
+    The feed is one load.  Loads into the same ``folder`` meet: each changes
+    only transactions for which it has a newer line.
     """
-    table = KeyedTable(spark, f"{job_dir(spark, 'sales_merge')}/sales", ["transaction_id"], MERGED_SCHEMA)
-    upsert_sales_load(table, typed_sales(spark, base_dir), 0)
+    folder = folder or job_dir(spark, "sales_merge")
+    table = KeyedTable(spark, f"{folder}/sales", ["transaction_id"], MERGED_SCHEMA)
+    upsert_sales_load(table, typed_sales(spark, base_dir), table.next_version())
     return table.read().drop("seq")
 
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventflow.operators.neighbours import with_next
 from eventflow.operators.scan import prefix_scan
 from eventflow.operators.sessions import sessions
 from eventflow.operators.windows import sliding, top_per_window, tumbling
@@ -165,3 +166,26 @@ def view_to_cart_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
     return counted.join(converted, ["product_id", "day"], "left").select(
         "product_id", "day", "views", hits.alias("converted"), (hits / F.col("views")).alias("conversion_rate")
     )
+
+
+def next_viewed_products(spark: SparkSession, base_dir: str, kept: int = 5) -> DataFrame:
+    """For each product, the ``kept`` products that users most often view right after it.
+
+    Two neighbouring views of a user count if they are of different products
+    and at most 30 minutes apart; ties go to the smaller product key.
+    """
+    views = load_table(spark, base_dir, "product_views").where(F.col("user_id").isNotNull())
+    keyed = views.select("view_id", "user_id", "event_time", product_key(F.col("product_id")).alias("product_id"))
+    at = F.unix_micros("event_time")
+    followed = with_next(
+        keyed, ["user_id"], ["event_time", "view_id"], ["event_time", "product_id"], at, cuts_from=views
+    )
+    soon = F.unix_micros("next.event_time") - at <= 30 * 60 * 1_000_000
+    moves = (
+        followed.where(soon & (F.col("next.product_id") != F.col("product_id")))
+        .groupBy("product_id", F.col("next.product_id").alias("next_product_id"))
+        .agg(F.count("*").alias("moves"))
+    )
+    best = Window.partitionBy("product_id").orderBy(F.desc("moves"), "next_product_id")
+    ranked = moves.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= kept)
+    return ranked.select("product_id", "rank", "next_product_id", "moves")

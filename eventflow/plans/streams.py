@@ -3,7 +3,9 @@
 Each function starts the job on ``base_dir`` (files named after the table are
 read as they land), processes everything available, closes the input where
 event-time windows need it, and returns the job's output table.  Work,
-checkpoints and output live in a fresh folder under ``spark.checkpoint.dir``.
+checkpoints and output live in ``folder``.  Calling a job again with the same
+folder resumes it; without one it starts afresh under ``spark.checkpoint.dir``.
+A windowed job that has closed its input counts rows that come later as late.
 """
 
 from __future__ import annotations
@@ -58,41 +60,41 @@ def _log(spark: SparkSession, base_dir: str) -> DataFrame:
     return stream_table(spark, base_dir, "game_events")
 
 
-def stream_tumbling_registrations(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_tumbling_registrations(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Registrations per 3-second window, emitted once each window closes."""
     out, _ = closed_windows(
-        spark, _log(spark, base_dir), job_dir(spark, "stream_tumbling_registrations"),
+        spark, _log(spark, base_dir), folder or job_dir(spark, "stream_tumbling_registrations"),
         lambda s: windowed_event_counts(s, "3 seconds"),
     )
     return out.select("window_start", "window_end", "registrations")
 
 
-def stream_tumbling_rows_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_tumbling_rows_by_type(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Events per type per 3-second window, emitted once each window closes."""
     out, _ = closed_windows(
-        spark, _log(spark, base_dir), job_dir(spark, "stream_tumbling_rows_by_type"),
+        spark, _log(spark, base_dir), folder or job_dir(spark, "stream_tumbling_rows_by_type"),
         lambda s: windowed_event_counts(s, "3 seconds", keys=["event_type"]),
     )
     return out.select("event_type", "window_start", "window_end", "events")
 
 
-def stream_sliding_registrations(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_sliding_registrations(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Registrations per 3-second window sliding by 1 second."""
     out, _ = closed_windows(
-        spark, _log(spark, base_dir), job_dir(spark, "stream_sliding_registrations"),
+        spark, _log(spark, base_dir), folder or job_dir(spark, "stream_sliding_registrations"),
         lambda s: windowed_event_counts(s, "3 seconds", "1 second"),
     )
     return out.select("window_start", "window_end", "registrations")
 
 
-def stream_session_registrations(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_session_registrations(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Unkeyed 1-second-gap sessions with event and registration counts.
 
     Each micro-batch is sessionized on all tasks together with the sessions
     still open (see :mod:`eventflow.streaming.sessions`).  Once the input is
     drained, the end marker closes the last sessions.
     """
-    folder = job_dir(spark, "stream_session_registrations")
+    folder = folder or job_dir(spark, "stream_session_registrations")
     end = EndOfInput(spark, f"{folder}/control", GAME_EVENTS, "event_time")
     sessions = session_updates(end.attach(_log(spark, base_dir)), folder)
     run_available(sessions)
@@ -111,14 +113,14 @@ def late_data_report(spark: SparkSession, log: DataFrame, folder: str) -> DataFr
     return out.withColumn("late_rows_dropped", F.lit(dropped).cast("long"))
 
 
-def stream_late_data(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_late_data(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Windowed counts with late rows dropped, and the number dropped.
 
     Each file of the log is a micro-batch.  Late rows are judged by the watermark
     of the batch before last, so they can occur from the third file on.
     """
     log = stream_table(spark, base_dir, "game_events", max_files_per_trigger=1)
-    return late_data_report(spark, log, job_dir(spark, "stream_late_data"))
+    return late_data_report(spark, log, folder or job_dir(spark, "stream_late_data"))
 
 
 def run_appended(spark: SparkSession, result: DataFrame, folder: str) -> DataFrame:
@@ -135,30 +137,30 @@ def run_appended(spark: SparkSession, result: DataFrame, folder: str) -> DataFra
     return read_parquet_output(spark, f"{folder}/output", result.schema)
 
 
-def stream_running_sum_by_parity(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_running_sum_by_parity(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Running sum per parity, one row per number, over the numbers as a stream.
 
     Each micro-batch is scanned on all tasks and seeded with the parity
     totals of the batches before it (see :mod:`eventflow.streaming.scans`).
     """
-    folder = job_dir(spark, "stream_running_sum_by_parity")
+    folder = folder or job_dir(spark, "stream_running_sum_by_parity")
     numbers = stream_table(spark, base_dir, "number_feed")
     keyed = numbers.where(F.col("n").isNotNull()).select("seq", is_even(F.col("n")).alias("is_even"), "n")
     run_available(running_sum_updates(keyed, "n", ["is_even"], "seq", "running_sum", folder))
     return read_output(spark, folder, T.StructType([keyed.schema["seq"], keyed.schema["is_even"], keyed.schema["n"], T.StructField("running_sum", T.LongType())]))
 
 
-def stream_count_trigger_registrations(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_count_trigger_registrations(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Cumulative registrations at every 10th distinct event of the log stream,
     each micro-batch counted on all tasks."""
-    folder = job_dir(spark, "stream_count_trigger")
+    folder = folder or job_dir(spark, "stream_count_trigger")
     run_available(count_trigger_updates(_log(spark, base_dir), folder))
     return read_output(spark, folder, FIRED)
 
 
-def fizzbuzz_file_sink(spark: SparkSession, base_dir: str) -> DataFrame:
+def fizzbuzz_file_sink(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Numbers labelled fizzbuzz, written as UTF-8 lines to part files, read back."""
-    folder = job_dir(spark, "fizzbuzz_file_sink")
+    folder = folder or job_dir(spark, "fizzbuzz_file_sink")
     numbers = stream_table(spark, base_dir, "number_feed")
     kept = numbers.where(F.col("n").isNotNull() & (fizzbuzz(F.col("n")) == "fizzbuzz"))
     writer = (
@@ -171,18 +173,18 @@ def fizzbuzz_file_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.text(f"{folder}/output").select(F.col("value").cast("long").alias("number"))
 
 
-def word_count_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def word_count_stream(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Word totals over lines arriving as a stream, upserted every micro-batch."""
-    folder = job_dir(spark, "word_count_stream")
+    folder = folder or job_dir(spark, "word_count_stream")
     table = KeyedTable(spark, f"{folder}/totals", ["word"], WORD_TOTALS)
     lines = stream_table(spark, base_dir, "text_lines")
     run_available(word_count_updates(lines, table, f"{folder}/checkpoint"))
     return table.read()
 
 
-def cart_contents(spark: SparkSession, base_dir: str) -> DataFrame:
+def cart_contents(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Net quantity per user and sku, upserted from the cart event stream."""
-    folder = job_dir(spark, "cart_contents")
+    folder = folder or job_dir(spark, "cart_contents")
     table = KeyedTable(spark, f"{folder}/contents", ["user_id", "sku"], CART_CONTENTS)
     events = stream_table(spark, base_dir, "cart_events")
     run_available(cart_contents_updates(events, table, f"{folder}/checkpoint"))

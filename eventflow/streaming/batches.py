@@ -1,0 +1,70 @@
+"""A Parquet table that grows by one micro-batch at a time, each counted once.
+
+Every attempt at a batch writes a folder of its own,
+``batch=<n>/attempt=<id>``.  It belongs to the table only when an empty file
+``_commits/<n>-<kind>-<id>`` names it, and that file is made in one step after
+all data is written.  An attempt that died leaves files that no reader looks
+at; a batch replayed after its commit is skipped.  Nothing is ever deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+#: Added to every row read: the batch that wrote it.
+BATCH = "batch"
+
+
+class Commit(NamedTuple):
+    batch: int
+    kind: str
+    attempt: str
+
+
+class BatchTable:
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def _file(self, name: str):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def commits(self) -> list[Commit]:
+        """One commit per batch, oldest batch first."""
+        folder, files = self._file("_commits")
+        if not files.exists(folder):
+            return []
+        names = [status.getPath().getName() for status in files.listStatus(folder)]
+        found: dict[int, Commit] = {}
+        for name in sorted(n for n in names if not n.startswith(".")):
+            batch, kind, attempt = name.split("-")
+            found.setdefault(int(batch), Commit(int(batch), kind, attempt))
+        return [found[batch] for batch in sorted(found)]
+
+    def write(self, rows: DataFrame, batch: int, partition_by: Sequence[str] = (), kind: str = "rows") -> None:
+        """Add ``rows`` as batch number ``batch``, unless that batch is already there."""
+        if any(c.batch == batch for c in self.commits()):
+            return
+        attempt = uuid.uuid4().hex
+        rows.select(*self.schema.fieldNames()).write.partitionBy(*partition_by).parquet(
+            f"{self.path}/{BATCH}={batch}/attempt={attempt}"
+        )
+        path, files = self._file(f"_commits/{batch}-{kind}-{attempt}")
+        files.createNewFile(path)
+
+    def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
+        """The rows of ``commits`` (default: all) and the batch that wrote each."""
+        chosen = self.commits() if commits is None else commits
+        schema = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])
+        if not chosen:
+            return self.spark.createDataFrame([], schema)
+        folders = [f"{self.path}/{BATCH}={c.batch}/attempt={c.attempt}" for c in chosen]
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*schema.fieldNames())

@@ -9,7 +9,7 @@ land in any order and however late.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,27 +17,39 @@ from pyspark.sql.streaming import DataStreamWriter
 from eventflow.functions.time import utc_day
 from eventflow.plans.game_log import COLUMNS, checked_log
 from eventflow.sources.schemas import GAME_EVENTS
-from eventflow.streaming.runner import read_parquet_output
-from eventflow.streaming.scans import write_batch
+from eventflow.streaming.batches import BatchTable
+
+
+CLEAN = T.StructType([*GAME_EVENTS, T.StructField("event_date", T.DateType())])
+
+
+def clean_table(spark: SparkSession, path: str) -> BatchTable:
+    """The clean events below ``path``, stored by UTC event date."""
+    return BatchTable(spark, path, CLEAN)
+
+
+def add_new_events(table: BatchTable, batch: DataFrame, batch_id: int) -> None:
+    """Add the valid events of a micro-batch that no earlier batch brought."""
+    fresh = batch.distinct().withColumn("event_date", utc_day(F.col("event_time")))
+    earlier = [c for c in table.commits() if c.batch < batch_id]
+    if earlier:
+        days = [r[0] for r in fresh.select("event_date").distinct().collect()]
+        before = table.read(earlier).where(F.col("event_date").isin(days))
+        fresh = fresh.join(before.select("event_id"), "event_id", "left_anti")
+    # Rows of a day go to as few tasks as their size allows, and so to few files.
+    table.write(fresh.hint("rebalance", "event_date"), batch_id, ["event_date"])
+
+
+def valid_events(log: DataFrame) -> DataFrame:
+    """Valid rows of the log, copies included."""
+    return checked_log(log).where(F.col("reason").isNull()).select(*COLUMNS)
 
 
 def clean_writer(log: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
-    """Write each valid event once, in ``path/batch=<n>/event_date=<day>``."""
-    valid = checked_log(log).where(F.col("reason").isNull()).select(*COLUMNS)
-    stored = T.StructType([*GAME_EVENTS, T.StructField("batch", T.LongType()), T.StructField("event_date", T.DateType())])
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.distinct().withColumn("event_date", utc_day(F.col("event_time")))
-        if batch_id:
-            days = [r[0] for r in fresh.select("event_date").distinct().collect()]
-            before = read_parquet_output(batch.sparkSession, path, stored).where(
-                (F.col("batch") < batch_id) & F.col("event_date").isin(days)
-            )
-            fresh = fresh.join(before.select("event_id"), "event_id", "left_anti")
-        # Rows of a day go to as few tasks as their size allows, and so to few files.
-        write_batch(fresh.hint("rebalance", "event_date"), path, batch_id, ["event_date"])
-
-    return valid.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    """Write each valid event once to the clean table below ``path``."""
+    table = clean_table(log.sparkSession, path)
+    writer = valid_events(log).writeStream.foreachBatch(lambda batch, n: add_new_events(table, batch, n))
+    return writer.option("checkpointLocation", checkpoint)
 
 
 def quarantine_writer(log: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:

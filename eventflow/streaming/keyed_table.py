@@ -1,64 +1,73 @@
 """A Parquet table keyed by columns, upserted once per micro-batch.
 
-Each upsert writes a complete new version folder ``v=<n>`` derived from the
-newest committed version below ``n``; a version counts as committed once
-Spark has written its ``_SUCCESS`` file.  A replayed micro-batch ``n`` finds
-version ``n`` committed and leaves it as it is (the same input on the same
-base gives the same rows); if an earlier attempt died before committing,
-the new attempt adds its files to the folder and commits it.  Nothing is
-ever deleted, so a restart neither loses nor repeats a change.
+An upsert writes the changed rows only; readers take the newest row of each
+key.  After ``compact_after`` upserts the next one writes the whole table, from
+which later reads start.  Batches are committed as described in
+:mod:`eventflow.streaming.batches`, so a restart neither loses nor repeats a
+change.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventflow.streaming.batches import BATCH, BatchTable
+
+WHOLE, CHANGES = "whole", "changes"
+
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType):
-        self.spark = spark
-        self.path = path.rstrip("/")
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType, compact_after: int = 20
+    ):
+        self.batches = BatchTable(spark, path, schema)
         self.keys = list(keys)
         self.schema = schema
+        self.compact_after = compact_after
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        return jvm, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+    def _history(self, below: int | None) -> list:
+        """Commits that make up the table before batch ``below``: a whole one, if any, and the changes after it."""
+        past = [c for c in self.batches.commits() if below is None or c.batch < below]
+        start = max((i for i, c in enumerate(past) if c.kind == WHOLE), default=0)
+        return past[start:]
 
-    def versions(self) -> list[int]:
-        """Committed versions, oldest first."""
-        jvm, fs, root = self._fs()
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[2:]))
-        return sorted(found)
+    def next_version(self) -> int:
+        return max((c.batch for c in self.batches.commits()), default=-1) + 1
 
-    def read(self, below: int | None = None) -> DataFrame:
-        """The newest committed version (or the newest below ``below``); empty if none."""
-        candidates = [v for v in self.versions() if below is None or v < below]
-        if not candidates:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={candidates[-1]}")
+    def read(self, below: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
+        """The table as it was before batch ``below`` (default: now).
 
-    def committed(self, version: int) -> bool:
-        jvm, fs, _ = self._fs()
-        return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path}/v={version}/_SUCCESS")))
+        ``keys_of`` limits it to the keys of that DataFrame before anything
+        is shuffled, for updates that touch few keys.
+        """
+        history = self._history(below)
+        rows = self.batches.read(history)
+        if keys_of is not None:
+            wanted = keys_of.select(*[F.col(k).alias(f"_wanted_{k}") for k in self.keys])
+            same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_wanted_{k}")) for k in self.keys])
+            rows = rows.join(wanted, same, "left_semi")
+        if len(history) > 1:
+            newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*self.schema.fieldNames()), BATCH).alias("_row"))
+            rows = newest.select("_row.*")
+        return rows.select(*self.schema.fieldNames())
 
     def write_version(self, rows: DataFrame, version: int) -> None:
-        if self.committed(version):
-            return
-        rows.select(*self.schema.fieldNames()).write.mode("append").parquet(f"{self.path}/v={version}")
+        """Make ``rows`` the whole table as of batch ``version``."""
+        self.batches.write(rows, version, kind=WHOLE)
 
-    def replace_rows(self, changed: DataFrame, version: int) -> None:
-        """Version ``version`` = previous version with ``changed`` rows replacing their keys."""
-        base = self.read(below=version)
-        kept = base.join(changed.select(*self.keys), on=self.keys, how="left_anti")
-        self.write_version(kept.unionByName(changed.select(*self.schema.fieldNames())), version)
+    def upsert(self, changed: DataFrame, version: int) -> None:
+        """Put ``changed`` rows, one per key, in the place of those with the same keys."""
+        if len(self._history(version)) <= self.compact_after:
+            self.batches.write(changed, version, kind=CHANGES)
+            return
+        columns = self.schema.fieldNames()
+        both = self.read(below=version).select(*columns, F.lit(0).alias(BATCH)).unionByName(
+            changed.select(*columns, F.lit(1).alias(BATCH))
+        )
+        newest = both.groupBy(*self.keys).agg(F.max_by(F.struct(*columns), BATCH).alias("_row"))
+        self.write_version(newest.select("_row.*"), version)

@@ -5,9 +5,9 @@ part of a micro-batch to one task, and an unkeyed counter the whole batch.
 Here every micro-batch is handled as a batch job instead: the ordered prefix
 scan computes running values inside the batch on all tasks, and a small
 table of totals per key, versioned by batch id, carries the values from one
-batch to the next.  Output for batch ``n`` goes to ``output/batch=n`` and the
-totals to version ``n``, each committed once; a replayed batch finds them
-committed and skips them, so a restart neither loses nor repeats a row.
+batch to the next.  Output and totals of a batch are each committed once
+(:mod:`eventflow.streaming.batches`); a replayed batch finds them committed and
+skips them, so a restart neither loses nor repeats a row.
 """
 
 from __future__ import annotations
@@ -22,33 +22,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from eventflow.operators.scan import prefix_scan
 from eventflow.sources.schemas import REGISTRATION
+from eventflow.streaming.batches import BatchTable
 from eventflow.streaming.keyed_table import KeyedTable
-from eventflow.streaming.runner import read_parquet_output
 
 
-def write_batch_output(rows: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's rows below ``folder/output`` exactly once."""
-    write_batch(rows, f"{folder}/output", batch_id)
-
-
-def write_batch(rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Write one micro-batch's rows to ``path/batch=<id>`` exactly once.
-
-    A replayed batch whose output is already committed is skipped; an attempt
-    that died before committing left no visible files, so the new attempt
-    appends into the same folder.  Nothing is deleted.
-    """
-    spark = rows.sparkSession
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(f"{path}/batch={batch_id}/_SUCCESS")
-    if target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target):
-        return
-    rows.write.mode("append").partitionBy(*partition_by).parquet(f"{path}/batch={batch_id}")
+def output(spark, folder: str, schema: T.StructType) -> BatchTable:
+    """The rows that a job has emitted below ``folder``."""
+    return BatchTable(spark, f"{folder}/output", schema)
 
 
 def read_output(spark, folder: str, schema: T.StructType) -> DataFrame:
     """All rows emitted so far, without the batch column."""
-    return read_parquet_output(spark, f"{folder}/output", schema).select(*schema.fieldNames())
+    return output(spark, folder, schema).read().select(*schema.fieldNames())
 
 
 def running_sum_updates(
@@ -79,7 +64,8 @@ def running_sum_updates(
         seeded = scanned.join(before, on=keys, how="left").withColumn(
             out, (F.coalesce(F.col("_total"), F.lit(0)) + F.col(out)).cast("long")
         )
-        write_batch_output(seeded.drop("_total"), folder, batch_id)
+        emitted = seeded.drop("_total")
+        output(spark, folder, emitted.schema).write(emitted, batch_id)
         added = batch.groupBy(*keys).agg(F.sum(value).cast("long").alias("_added"))
         after = before.join(added, on=keys, how="full").select(
             *keys, (F.coalesce("_total", F.lit(0)) + F.coalesce("_added", F.lit(0))).cast("long").alias("_total")
@@ -134,7 +120,7 @@ def count_trigger_updates(stream: DataFrame, folder: str, every: int = 10) -> Da
         totals = scanned.select(
             (F.col("_n") + F.lit(seen)).alias("events_seen"), (F.col("_r") + F.lit(regs)).alias("registrations")
         )
-        write_batch_output(totals.where(F.col("events_seen") % every == 0), folder, batch_id)
+        output(spark, folder, FIRED).write(totals.where(F.col("events_seen") % every == 0), batch_id)
         summary = flagged.agg(F.count("*").alias("n"), F.sum("_reg").alias("r"), F.max("seq").alias("m")).first()
         if summary["n"]:
             top = summary["m"]

@@ -26,7 +26,7 @@ from eventflow.operators.sessions import sessions
 from eventflow.plans.game_log import registration_flag
 from eventflow.streaming.end_of_input import MARKER, real_rows
 from eventflow.streaming.keyed_table import KeyedTable
-from eventflow.streaming.scans import write_batch_output
+from eventflow.streaming.scans import output
 
 OPEN = T.StructType(
     [
@@ -53,7 +53,7 @@ def session_updates(
 ) -> DataStreamWriter:
     """Unkeyed sessions of the event log with event and registration counts.
 
-    Emitted sessions land in ``folder/output/batch=<n>``.  ``stream`` may
+    Emitted sessions land in ``folder/output``.  ``stream`` may
     carry the end-of-input marker, which moves the watermark past every
     session.
     """
@@ -101,7 +101,7 @@ def session_updates(
             last_col="last",
         ).persist(StorageLevel.MEMORY_AND_DISK)
         closed = merged.where(F.col("session_end") < F.lit(watermark))
-        write_batch_output(closed.select(*SESSIONS.fieldNames()), folder, batch_id)
+        output(spark, folder, SESSIONS).write(closed, batch_id)
         still_open = merged.where(F.col("session_end") >= F.lit(watermark)).select(
             F.col("session_start").alias("start"),
             F.timestamp_micros(F.unix_micros("session_end") - F.lit(int(gap.total_seconds() * 1_000_000))).alias("last"),

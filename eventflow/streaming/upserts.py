@@ -29,7 +29,7 @@ def word_count_updates(lines: DataFrame, table: KeyedTable, checkpoint: str):
     totals = word_totals(lines)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        table.replace_rows(changed, batch_id)
+        table.upsert(changed, batch_id)
 
     return (
         totals.writeStream.outputMode("update")
@@ -42,9 +42,9 @@ def cart_contents_updates(events: DataFrame, table: KeyedTable, checkpoint: str)
     """Net quantity, event count and last event time per (user, sku).
 
     The keyed table is the state: each micro-batch sums its own changes per
-    pair, adds them to the pair's row of the previous table version and
-    writes the next version.  A replayed micro-batch rewrites the same
-    version from the same base, so nothing is counted twice.
+    pair, adds them to the pair's row from the batches before it and writes
+    the changed pairs.  A replayed micro-batch starts from the same rows, so
+    nothing is counted twice.
     """
     changes = events.select(
         "user_id", "sku", "event_time", cart_delta(F.col("event_type"), F.col("quantity")).alias("_delta")
@@ -54,7 +54,7 @@ def cart_contents_updates(events: DataFrame, table: KeyedTable, checkpoint: str)
         delta = batch.groupBy("user_id", "sku").agg(
             F.sum("_delta").alias("_dq"), F.count("*").alias("_de"), F.max("event_time").alias("_dt")
         )
-        base = table.read(below=batch_id)
+        base = table.read(below=batch_id, keys_of=delta)
         merged = delta.join(base, on=["user_id", "sku"], how="left").select(
             "user_id",
             "sku",
@@ -62,6 +62,6 @@ def cart_contents_updates(events: DataFrame, table: KeyedTable, checkpoint: str)
             (F.coalesce("events", F.lit(0)) + F.col("_de")).cast("long").alias("events"),
             F.greatest("last_event_time", "_dt").alias("last_event_time"),
         )
-        table.replace_rows(merged, batch_id)
+        table.upsert(merged, batch_id)
 
     return changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)

@@ -2,6 +2,7 @@
 their checkpoints, end with the batch results (windowed counts within the
 late-data allowance)."""
 
+import glob
 import os
 import tempfile
 import time
@@ -153,9 +154,9 @@ def test_ingest_resumes_without_lost_or_repeated_rows(spark, small_dir, scratch)
     assert sorted(clean.collect(), key=key) == sorted(expected.collect(), key=key)
     quarantine = spark.read.parquet(os.path.join(folder, "quarantine"))
     assert quarantine.count() == game_events.game_event_quarantine(spark, small_dir).count()
-    batches = [os.path.join(folder, "clean", b) for b in os.listdir(os.path.join(folder, "clean"))]
-    assert len(batches) == 7
-    assert all(p.startswith("event_date=") for b in batches for p in os.listdir(b) if not p.startswith(("_", ".")))
+    attempts = glob.glob(os.path.join(folder, "clean", "batch=*", "attempt=*"))
+    assert len(attempts) == 7
+    assert all(p.startswith("event_date=") for a in attempts for p in os.listdir(a) if not p.startswith(("_", ".")))
 
 
 def test_user_reduce_on_a_stream_equals_the_batch_sum(spark, small_dir, scratch):
