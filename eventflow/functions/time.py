@@ -14,11 +14,6 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 
-def epoch_millis(ts: Column) -> Column:
-    """Whole milliseconds since the epoch (floor), as bigint."""
-    return F.unix_millis(ts)
-
-
 def floor_to(ts: Column, seconds: int) -> Column:
     """Start of the epoch-aligned bucket of ``seconds`` holding ``ts``."""
     size = seconds * MICROS_PER_SECOND
@@ -35,7 +30,3 @@ def utc_day(ts: Column) -> Column:
 def millis_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in whole milliseconds (bigint)."""
     return F.unix_millis(later) - F.unix_millis(earlier)
-
-
-def plus_micros(ts: Column, micros: int) -> Column:
-    return F.timestamp_micros(F.unix_micros(ts) + F.lit(micros))

@@ -30,6 +30,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from eventflow.operators.ranges import RANGE, with_ranges
 
 
+#: Output rows, or groups with their accumulators, that a task holds before it hands them on.
+HELD = 10_000
+
+
 def _parallelism(df: DataFrame) -> int:
     """Partitions for a Python stage: the shuffle parallelism, fixed so that
     adaptive execution does not merge a CPU-bound stage into a few tasks."""
@@ -106,6 +110,12 @@ def process_records(
     names = out_schema.fieldNames()
     arrow_schema = to_arrow_schema(out_schema)
 
+    def batch_of(rows: list) -> pa.RecordBatch:
+        columns = list(zip(*rows)) if rows else [[] for _ in names]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(col, type=field.type) for col, field in zip(columns, arrow_schema)], schema=arrow_schema
+        )
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tc = TaskContext.get()
         ctx = RecordContext(
@@ -116,10 +126,10 @@ def process_records(
             for record in batch.to_pylist():
                 for item in fn(record, ctx):
                     rows.append(tuple(item[n] for n in names) if isinstance(item, dict) else item)
-            columns = list(zip(*rows)) if rows else [[] for _ in names]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(col, type=field.type) for col, field in zip(columns, arrow_schema)], schema=arrow_schema
-            )
+                    if len(rows) == HELD:
+                        yield batch_of(rows)
+                        rows = []
+            yield batch_of(rows)
 
     return df.mapInArrow(run, out_schema)
 
@@ -241,16 +251,23 @@ def aggregate_with(
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         accs: dict = {}
+
+        def folded() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist(
+                [{"_group": g, "_acc": pickle.dumps(a)} for g, a in accs.items()],
+                schema=to_arrow_schema(partial_schema),
+            )
+
         for batch in batches:
             for record in batch.to_pylist():
                 g = record.pop("_group")
                 acc = accs.get(g)
                 accs[g] = agg.add(agg.create() if acc is None else acc, record)
+                if len(accs) == HELD:
+                    yield folded()
+                    accs.clear()
         if accs:
-            yield pa.RecordBatch.from_pylist(
-                [{"_group": g, "_acc": pickle.dumps(a)} for g, a in accs.items()],
-                schema=to_arrow_schema(partial_schema),
-            )
+            yield folded()
 
     partials = staged.mapInArrow(partial, partial_schema)
 
@@ -272,7 +289,7 @@ def aggregate_with(
                 if started:
                     results.append(agg.result(acc))
                 current, acc, started = g, part, True
-            if len(results) >= 10_000:
+            if len(results) >= HELD:
                 yield pa.RecordBatch.from_pylist([{out: r} for r in results], schema=arrow_out)
                 results = []
         if started:

@@ -204,6 +204,9 @@ def game_concurrency(spark: SparkSession, base_dir: str) -> DataFrame:
         instants.withColumn("_t", F.unix_micros("ts")),
         order_by=["_t"],
         aggregates={"level": ("sum", F.col("delta"))},
+        cuts_from=load_table(spark, base_dir, "game_events")
+        .where(F.col("event_time").isNotNull() & F.col("event_type").isin("GameStarted", "GameFinished"))
+        .select(F.unix_micros("event_time").alias("_t")),
     )
     per_minute = levels.groupBy(floor_to(F.col("ts"), 60).alias("minute_start")).agg(
         F.sum("starts").cast("long").alias("starts"),

@@ -1,6 +1,6 @@
 """Per-record running results over a stream, computed in parallel per micro-batch.
 
-A state-store operator (:mod:`eventflow.streaming.state`) sends each key's
+A state-store operator sends each key's
 part of a micro-batch to one task, and an unkeyed counter the whole batch.
 Here every micro-batch is handled as a batch job instead: the ordered prefix
 scan computes running values inside the batch on all tasks, and a small

@@ -1,4 +1,4 @@
-"""Per-record stateful streaming: running sums and count triggers.
+"""A user's own rolling reduce over a stream.
 
 State lives in Spark's state store under the query's checkpoint, so a
 restarted query continues from the last committed micro-batch; with an
@@ -7,42 +7,14 @@ append-mode file sink every output row is written exactly once.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from eventflow.functions.numbers import is_even
-from eventflow.sources.schemas import REGISTRATION
-
-RUNNING_SUM_SCHEMA = "seq long, is_even boolean, n long, running_sum long"
-
-
-def running_sum_by_parity(stream: DataFrame) -> DataFrame:
-    """One row per non-null number with the running sum of its parity class.
-
-    Within a micro-batch rows are ordered by seq; across micro-batches the
-    stream's own order holds, so input must arrive in seq order.  Each key's
-    slice of a micro-batch is summed in one task (two keys here); the state
-    is one number per key.
-    """
-    keyed = stream.where(F.col("n").isNotNull()).select("seq", is_even(F.col("n")).alias("is_even"), "n")
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        total = state.get[0] if state.exists else 0
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-        running = rows["n"].astype("int64").cumsum() + total
-        state.update((int(running.iloc[-1]),))
-        yield pd.DataFrame(
-            {"seq": rows["seq"].to_numpy(), "is_even": key[0], "n": rows["n"].to_numpy(), "running_sum": running.to_numpy()}
-        )
-
-    return keyed.groupBy("is_even").applyInPandasWithState(
-        update, RUNNING_SUM_SCHEMA, "total long", "append", GroupStateTimeout.NoTimeout
-    )
-
 
 def running_reduce_stream(
     stream: DataFrame,
@@ -58,10 +30,6 @@ def running_reduce_stream(
     ``order_by`` order within a micro-batch and arrival order across them.
     One output row per input row; the state (pickled) survives restarts.
     """
-    import pickle
-
-    from pyspark.sql import types as T
-
     fields = [stream.schema[c] for c in [*keys, order_by, value]]
     out_schema = T.StructType(fields + [T.StructField(out, T.DataType.fromDDL(return_type))])
 
@@ -82,48 +50,3 @@ def running_reduce_stream(
     return stream.select(*keys, order_by, value).groupBy(*keys).applyInPandasWithState(
         update, out_schema, "acc binary", "append", GroupStateTimeout.NoTimeout
     )
-
-
-COUNT_TRIGGER_SCHEMA = "events_seen long, registrations long"
-
-
-def count_trigger(stream: DataFrame, every: int = 10) -> DataFrame:
-    """Cumulative registrations after every ``every``-th distinct event.
-
-    Rows must arrive in seq order; a redelivered copy (same event_id and
-    seq) is skipped even when it lands in a later micro-batch, because the
-    state remembers the last seq and the event ids seen at it.  The count is
-    global, so each micro-batch is counted in one task.
-    """
-    rows = stream.select("event_id", "seq", "event_type").withColumn("_all", F.lit(0))
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            seen, regs, last_seq, last_ids = state.get
-            last_ids = list(last_ids or [])
-        else:
-            seen, regs, last_seq, last_ids = 0, 0, None, []
-        batch = pd.concat(list(batches), ignore_index=True)
-        batch = batch.drop_duplicates("event_id").sort_values(["seq", "event_id"], kind="stable")
-        if last_seq is not None:
-            old = (batch["seq"] < last_seq) | ((batch["seq"] == last_seq) & batch["event_id"].isin(last_ids))
-            batch = batch[~old]
-        fired = []
-        for seq, event_id, event_type in zip(batch["seq"], batch["event_id"], batch["event_type"]):
-            seen += 1
-            regs += 1 if event_type == REGISTRATION else 0
-            if seq != last_seq:
-                last_seq, last_ids = int(seq), []
-            last_ids.append(event_id)
-            if seen % every == 0:
-                fired.append((seen, regs))
-        state.update((seen, regs, last_seq, last_ids))
-        yield pd.DataFrame(fired, columns=["events_seen", "registrations"])
-
-    return rows.groupBy("_all").applyInPandasWithState(
-        update,
-        COUNT_TRIGGER_SCHEMA,
-        "seen long, regs long, last_seq long, last_ids array<string>",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )

@@ -5,8 +5,9 @@ import tempfile
 
 from eventflow.operators.words import word_totals
 from eventflow.sources.lines import read_text_lines
-from eventflow.sources.sales import read_sales_csv
 from eventflow.sources.schemas import SALES_HEADER
+from eventflow.streaming.batches import BatchTable
+from eventflow.streaming.sales_files import REFUSED, load_sales_files
 
 
 def _folder():
@@ -32,9 +33,10 @@ def test_csv_files_bind_by_position(spark):
     ]
     with open(os.path.join(folder, "sales.csv"), "w", newline="") as f:
         f.write("\r\n".join(rows))
-    df = read_sales_csv(spark, folder)
-    got = {r["transaction_id"]: r for r in df.collect()}
-    assert got[9041]["total_amount"] == 8.75 and got[9041]["_corrupt_record"] is None
-    assert got[9017]["gender"] is None and got[9017]["_corrupt_record"] is None
-    assert got[9102]["_corrupt_record"] is not None
-    assert sum(1 for r in got.values() if r["_corrupt_record"] is None) == 2
+    job = _folder()
+    got = {r["transaction_id"]: r for r in load_sales_files(spark, folder, job).collect()}
+    assert sorted(got) == [9017, 9041]
+    assert got[9041]["total_amount"] == 8.75 and got[9041]["line_no"] == 2
+    assert got[9017]["gender"] is None and got[9017]["file_name"] == "sales.csv"
+    refused = BatchTable(spark, f"{job}/quarantine", REFUSED).read().collect()
+    assert [(r["line_no"], r["reason"]) for r in refused] == [(4, "bad age")]

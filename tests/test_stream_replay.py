@@ -12,13 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventflow.plans import game_windows, numbers, text
-from eventflow.plans.streams import run_appended, closed_windows
+from eventflow.plans.streams import run_appended
 from eventflow.sources.schemas import GAME_EVENTS
 from eventflow.sources.tables import stream_table
 from eventflow.streaming.end_of_input import EndOfInput
 from eventflow.streaming.keyed_table import KeyedTable
 from eventflow.streaming.runner import run_available
-from eventflow.streaming.state import count_trigger, running_sum_by_parity
 from eventflow.streaming.upserts import WORD_TOTALS, word_count_updates
 from eventflow.streaming.windows import windowed_event_counts
 
@@ -51,35 +50,6 @@ def _rows(df, *cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
-def test_running_sum_survives_restart(spark, small_dir, scratch):
-    inbox = os.path.join(scratch, "in")
-    os.makedirs(inbox)
-    files = _chunks(small_dir, "number_feed", inbox)
-    stream = stream_table(spark, inbox, None, max_files_per_trigger=1, schema_of="number_feed")
-    job = os.path.join(scratch, "job")
-    _land(files[:3])
-    run_appended(spark, running_sum_by_parity(stream), job)
-    _land(files[3:])
-    out = run_appended(spark, running_sum_by_parity(stream), job)
-    expected = numbers.running_sum_by_parity(spark, small_dir)
-    cols = ("seq", "is_even", "n", "running_sum")
-    assert _rows(out, *cols) == _rows(expected, *cols)
-
-
-def test_count_trigger_survives_restart_and_split_copies(spark, small_dir, scratch):
-    inbox = os.path.join(scratch, "in")
-    os.makedirs(inbox)
-    files = _chunks(small_dir, "game_events", inbox, parts=9)
-    stream = stream_table(spark, inbox, None, max_files_per_trigger=1, schema_of="game_events")
-    job = os.path.join(scratch, "job")
-    _land(files[:4])
-    run_appended(spark, count_trigger(stream), job)
-    _land(files[4:])
-    out = run_appended(spark, count_trigger(stream), job)
-    expected = game_windows.count_trigger_registrations(spark, small_dir)
-    assert _rows(out, "events_seen", "registrations") == _rows(expected, "events_seen", "registrations")
-
-
 def test_word_count_stream_survives_restart(spark, small_dir, scratch):
     inbox = os.path.join(scratch, "in")
     os.makedirs(inbox)
@@ -291,12 +261,20 @@ def test_fizzbuzz_sink_survives_restart(spark, odd_dir, scratch):
     assert got == expected
 
 
-def test_state_store_sessions_match_sql(spark, small_dir, scratch):
-    from eventflow.plans.sql import statement
-    from eventflow.streaming.windows import event_sessions
-    from tests.compare import assert_same_rows, duckdb_result
-
-    log = stream_table(spark, small_dir, "game_events")
-    out, _ = closed_windows(spark, log, os.path.join(scratch, "job"), event_sessions)
-    expected = duckdb_result(statement("session_registrations"), small_dir)
-    assert_same_rows(out.select(*expected.columns).toPandas(), expected)
+def test_word_totals_follow_a_running_stream(spark, small_dir, scratch):
+    inbox = os.path.join(scratch, "in")
+    os.makedirs(inbox)
+    files = _chunks(small_dir, "text_lines", inbox, parts=2)
+    table = KeyedTable(spark, os.path.join(scratch, "totals"), ["word"], WORD_TOTALS)
+    _land(files[:1])
+    lines = stream_table(spark, inbox, None, schema_of="text_lines")
+    query = word_count_updates(lines, table, os.path.join(scratch, "checkpoint")).start()
+    try:
+        query.processAllAvailable()
+        assert table.read().count() > 0
+        _land(files[1:])
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert _rows(table.read(), "word", "count") == _rows(text.word_count_batch(spark, small_dir), "word", "count")
