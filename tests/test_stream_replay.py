@@ -151,7 +151,7 @@ def test_user_reduce_on_a_stream_equals_the_batch_sum(spark, small_dir, scratch)
 
 def test_parallel_running_sum_survives_restart(spark, small_dir, scratch):
     from eventflow.functions.numbers import is_even
-    from eventflow.streaming.scans import read_output, running_sum_updates
+    from eventflow.streaming.scans import running_sum_updates
 
     inbox = os.path.join(scratch, "in")
     os.makedirs(inbox)
