@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from eventflow.llm.blocks import Block, blocks_of
 from eventflow.llm.common import read
 
-PATH_SIZE, WORD_SIZE, HIDDEN = 128, 16, 12
+PATH_SIZE, WORD_SIZE, HIDDEN = 256, 16, 12
 SIZE = PATH_SIZE + WORD_SIZE + 4
 #: Pages composed for training, and passes over them.
 TRAINING_PAGES, PASSES = 1200, 8
@@ -38,6 +38,8 @@ OTHER = [
     "div newsletter", "section comments", "div comments", "ol comment list", "div comment", "div reader comments",
     "div related", "div share", "div social", "div breadcrumb", "div header", "div footer", "div copyright", "div login",
     "aside sidebar", "div widget", "div popup", "div disclaimer", "div alert", "div search", "div pagination",
+    "div advertisement", "div ad slot", "div cookie banner", "div privacy", "div replies", "div discussion", "div subscribe",
+    "div recommended", "div partner", "div top bar",
 ]
 
 
@@ -71,11 +73,11 @@ def compose(rng: random.Random) -> tuple[list[Block], list[bool]]:
     if rng.random() < 0.95:
         holder = (*outer, *(("main",) if rng.random() < 0.2 else ()), rng.choice(MAIN))
         for i in range(rng.choice([1, 2, 3, 5, 8, 13, 30])):
-            if i and rng.random() < 0.05:
+            if i and rng.random() < 0.1:
                 other(holder)
             kinds = [("h1",)] if not i and rng.random() < 0.7 else [("p",)] * 8 + [("p", "b"), ("h2",), ("ul", "li"), ("blockquote",), ("pre",), ("div",), (), ("table", "tr", "td")]
             add((*holder, *rng.choice(kinds)), words(1, rng.choice([3, 20, 120])), True, rng.random() < 0.02)
-        if rng.random() < 0.15:
+        if rng.random() < 0.4:
             other(holder)
     for _ in range(rng.randint(0, 4)):
         other(outer)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventflow.llm import captures, line_dedup, main_text, mixing, near_vectors
 from eventflow.llm import ngram_join, pieces, quality, repeated_bytes, sharding
+from eventflow.llm.blocks import blocks_of
 
 SPACES = " \t\n\x0b\f\r"
 
@@ -225,3 +226,30 @@ def test_main_text(spark):
     found = {r["page_id"]: r["text"] for r in main_text.main_texts(df).collect()}
     assert found[1] == "A & B\nFirst bold text. Next\nSecond <one>."
     assert found[2] == found[3] == ""
+
+
+ARTICLE = "<h1>Storm closes the road</h1><p>Waves broke over the wall on Monday.</p><ul><li>Leave early</li></ul>"
+
+
+@pytest.mark.parametrize("holder", ["article", "main", "div id=content", "div class=post-content", "div class=article-body", "section"])
+@pytest.mark.parametrize(
+    "other",
+    [
+        "<header><p>Your local paper</p></header>",
+        "<div class='cookie-banner'><p>We use cookies to make this site work.</p></div>",
+        "<aside class=sidebar><h3>Most read</h3><a href=x>Fish market moves</a></aside>",
+        "<section class=comments><div class=comment><p>I was there, it was terrible all day.</p></div></section>",
+        "<form><label>Your mail</label><button>Subscribe</button></form>",
+        "<div class=advertisement><p>Buy two tyres and get two free this week only.</p></div>",
+        "<div id=footer><p>All rights reserved.</p></div>",
+    ],
+)
+def test_only_the_article_is_main_text(holder, other):
+    """Made-up pages: whatever else stands before, in or after the article is left out."""
+    opened, closed = f"<{holder}>", f"</{holder.split()[0]}>"
+    layouts = [other + opened + ARTICLE + closed, opened + ARTICLE + other + closed, opened + ARTICLE + closed + other]
+    pages = [blocks_of(f"<nav><a href=/>Home</a></nav>{page}<footer>End</footer>") for page in layouts]
+    for page, labels in zip(pages, main_text.trained().labels(pages)):
+        assert [b.text for b, main in zip(page, labels) if main] == [
+            "Storm closes the road", "Waves broke over the wall on Monday.", "Leave early"
+        ]
