@@ -32,8 +32,8 @@ def ingest_log(spark: SparkSession, log: DataFrame, folder: str) -> DataFrame:
     rows with their reason in ``folder/quarantine``; both resume from their
     checkpoints.  Returns the clean table as read back (source columns only).
     """
-    run_available(clean_writer(log, f"{folder}/clean", f"{folder}/checkpoints/clean"))
-    run_available(quarantine_writer(log, f"{folder}/quarantine", f"{folder}/checkpoints/quarantine"))
+    run_available(spark, clean_writer(log, f"{folder}/clean", f"{folder}/checkpoints/clean"))
+    run_available(spark, quarantine_writer(log, f"{folder}/quarantine", f"{folder}/checkpoints/quarantine"))
     return clean_table(spark, f"{folder}/clean").read().select(*COLUMNS)
 
 

@@ -49,9 +49,9 @@ def closed_windows(
         .option("checkpointLocation", f"{folder}/checkpoint")
         .option("path", f"{folder}/output")
     )
-    runs = [run_available(writer)]
+    runs = [run_available(spark, writer)]
     end.close()
-    runs.append(run_available(writer))
+    runs.append(run_available(spark, writer))
     dropped = sum(dropped_by_watermark(run) for run in runs)
     return read_parquet_output(spark, f"{folder}/output", result.schema), dropped
 
@@ -97,9 +97,9 @@ def stream_session_registrations(spark: SparkSession, base_dir: str, folder: str
     folder = folder or job_dir(spark, "stream_session_registrations")
     end = EndOfInput(spark, f"{folder}/control", GAME_EVENTS, "event_time")
     sessions = session_updates(end.attach(_log(spark, base_dir)), folder)
-    run_available(sessions)
+    run_available(spark, sessions)
     end.close()
-    run_available(sessions)
+    run_available(spark, sessions)
     return read_output(spark, folder, SESSIONS)
 
 
@@ -133,7 +133,7 @@ def run_appended(spark: SparkSession, result: DataFrame, folder: str) -> DataFra
         .option("checkpointLocation", f"{folder}/checkpoint")
         .option("path", f"{folder}/output")
     )
-    run_available(writer)
+    run_available(spark, writer)
     return read_parquet_output(spark, f"{folder}/output", result.schema)
 
 
@@ -146,7 +146,7 @@ def stream_running_sum_by_parity(spark: SparkSession, base_dir: str, folder: str
     folder = folder or job_dir(spark, "stream_running_sum_by_parity")
     numbers = stream_table(spark, base_dir, "number_feed")
     keyed = numbers.where(F.col("n").isNotNull()).select("seq", is_even(F.col("n")).alias("is_even"), "n")
-    run_available(running_sum_updates(keyed, "n", ["is_even"], "seq", "running_sum", folder))
+    run_available(spark, running_sum_updates(keyed, "n", ["is_even"], "seq", "running_sum", folder))
     return read_output(spark, folder, T.StructType([keyed.schema["seq"], keyed.schema["is_even"], keyed.schema["n"], T.StructField("running_sum", T.LongType())]))
 
 
@@ -154,7 +154,7 @@ def stream_count_trigger_registrations(spark: SparkSession, base_dir: str, folde
     """Cumulative registrations at every 10th distinct event of the log stream,
     each micro-batch counted on all tasks."""
     folder = folder or job_dir(spark, "stream_count_trigger")
-    run_available(count_trigger_updates(_log(spark, base_dir), folder))
+    run_available(spark, count_trigger_updates(_log(spark, base_dir), folder))
     return read_output(spark, folder, FIRED)
 
 
@@ -169,7 +169,7 @@ def fizzbuzz_file_sink(spark: SparkSession, base_dir: str, folder: str | None =
         .option("checkpointLocation", f"{folder}/checkpoint")
         .option("path", f"{folder}/output")
     )
-    run_available(writer)
+    run_available(spark, writer)
     return spark.read.text(f"{folder}/output").select(F.col("value").cast("long").alias("number"))
 
 
@@ -178,7 +178,7 @@ def word_count_stream(spark: SparkSession, base_dir: str, folder: str | None = N
     folder = folder or job_dir(spark, "word_count_stream")
     table = KeyedTable(spark, f"{folder}/totals", ["word"], WORD_TOTALS)
     lines = stream_table(spark, base_dir, "text_lines")
-    run_available(word_count_updates(lines, table, f"{folder}/checkpoint"))
+    run_available(spark, word_count_updates(lines, table, f"{folder}/checkpoint"))
     return table.read()
 
 
@@ -187,5 +187,5 @@ def cart_contents(spark: SparkSession, base_dir: str, folder: str | None = None)
     folder = folder or job_dir(spark, "cart_contents")
     table = KeyedTable(spark, f"{folder}/contents", ["user_id", "sku"], CART_CONTENTS)
     events = stream_table(spark, base_dir, "cart_events")
-    run_available(cart_contents_updates(events, table, f"{folder}/checkpoint"))
+    run_available(spark, cart_contents_updates(events, table, f"{folder}/checkpoint"))
     return table.read()

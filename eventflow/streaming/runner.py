@@ -9,11 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 PROGRESS_KEPT = "spark.sql.streaming.numRecentProgressUpdates"
 
 
-def run_available(writer: DataStreamWriter) -> StreamingQuery:
+def run_available(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start ``writer`` with an available-now trigger and wait until it has
     processed all input present at start (including the no-data batch that
     lets the watermark close windows)."""
-    spark = SparkSession.getActiveSession()
     kept = spark.conf.get(PROGRESS_KEPT)
     spark.conf.set(PROGRESS_KEPT, "100000")  # reports of all batches, not of the last 100
     try:

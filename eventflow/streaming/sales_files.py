@@ -61,5 +61,5 @@ def sales_file_updates(spark: SparkSession, inbox: str, folder: str) -> DataStre
 
 def load_sales_files(spark: SparkSession, inbox: str, folder: str) -> DataFrame:
     """Load all files that ``inbox`` holds now and return every typed row loaded so far."""
-    run_available(sales_file_updates(spark, inbox, folder))
+    run_available(spark, sales_file_updates(spark, inbox, folder))
     return BatchTable(spark, f"{folder}/typed", TYPED).read().select(*TYPED.fieldNames())

@@ -79,7 +79,7 @@ def test_daily_report_is_the_same_however_the_log_is_cut(spark, small_dir, scrat
     log = load_table(spark, small_dir, "game_events")
     log.repartition(4, "event_type", "seq").write.parquet(f"{scratch}/game_events.parquet")
     stream = stream_table(spark, scratch, "game_events", max_files_per_trigger=1)
-    run_available(activity_updates(stream, f"{scratch}/job"))
+    run_available(spark, activity_updates(stream, f"{scratch}/job"))
     assert _rows(report_table(spark, f"{scratch}/job").read()) == _rows(players.daily_activity_report(spark, small_dir))
 
 

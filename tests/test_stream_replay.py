@@ -6,12 +6,13 @@ import glob
 import os
 import tempfile
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from eventflow.plans import game_windows, numbers, text
+from eventflow.plans import game_windows, numbers, streams, text
 from eventflow.plans.streams import run_appended
 from eventflow.sources.schemas import GAME_EVENTS
 from eventflow.sources.tables import stream_table
@@ -58,10 +59,10 @@ def test_word_count_stream_survives_restart(spark, small_dir, scratch):
     table = KeyedTable(spark, os.path.join(scratch, "totals"), ["word"], WORD_TOTALS)
     checkpoint = os.path.join(scratch, "checkpoint")
     _land(files[:2])
-    run_available(word_count_updates(lines, table, checkpoint))
+    run_available(spark, word_count_updates(lines, table, checkpoint))
     halfway = {r["word"]: r["count"] for r in table.read().collect()}
     _land(files[2:])
-    run_available(word_count_updates(lines, table, checkpoint))
+    run_available(spark, word_count_updates(lines, table, checkpoint))
     final = {r["word"]: r["count"] for r in table.read().collect()}
     expected = {r["word"]: r["count"] for r in text.word_count_batch(spark, small_dir).collect()}
     assert final == expected
@@ -81,11 +82,11 @@ def test_windows_stay_within_late_allowance(spark, small_dir, scratch):
         result.writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", f"{job}/checkpoint").option("path", f"{job}/output")
     )
-    run_available(writer)
+    run_available(spark, writer)
     _land(files[3:])
-    run_available(writer)
+    run_available(spark, writer)
     end.close()
-    run_available(writer)
+    run_available(spark, writer)
     got = {r["window_start"]: r["registrations"] for r in spark.read.parquet(f"{job}/output").collect()}
 
     exact = {r["window_start"]: r["registrations"] for r in game_windows.tumbling_registrations(spark, small_dir).collect()}
@@ -160,9 +161,9 @@ def test_parallel_running_sum_survives_restart(spark, small_dir, scratch):
     keyed = stream.where(F.col("n").isNotNull()).select("seq", is_even(F.col("n")).alias("is_even"), "n")
     folder = os.path.join(scratch, "job")
     _land(files[:3])
-    run_available(running_sum_updates(keyed, "n", ["is_even"], "seq", "running_sum", folder))
+    run_available(spark, running_sum_updates(keyed, "n", ["is_even"], "seq", "running_sum", folder))
     _land(files[3:])
-    run_available(running_sum_updates(keyed, "n", ["is_even"], "seq", "running_sum", folder))
+    run_available(spark, running_sum_updates(keyed, "n", ["is_even"], "seq", "running_sum", folder))
     cols = ("seq", "is_even", "n", "running_sum")
     out = spark.read.parquet(os.path.join(folder, "output"))
     assert _rows(out, *cols) == _rows(numbers.running_sum_by_parity(spark, small_dir), *cols)
@@ -177,9 +178,9 @@ def test_parallel_count_trigger_survives_restart_and_split_copies(spark, small_d
     stream = stream_table(spark, inbox, None, max_files_per_trigger=1, schema_of="game_events")
     folder = os.path.join(scratch, "job")
     _land(files[:4])
-    run_available(count_trigger_updates(stream, folder))
+    run_available(spark, count_trigger_updates(stream, folder))
     _land(files[4:])
-    run_available(count_trigger_updates(stream, folder))
+    run_available(spark, count_trigger_updates(stream, folder))
     out = spark.read.parquet(os.path.join(folder, "output"))
     expected = game_windows.count_trigger_registrations(spark, small_dir)
     assert _rows(out, "events_seen", "registrations") == _rows(expected, "events_seen", "registrations")
@@ -202,9 +203,9 @@ def test_stream_sessions_same_with_or_without_restart(spark, small_dir, scratch)
         end = EndOfInput(spark, f"{folder}/control", GAME_EVENTS, "event_time")
         for step in steps:
             step()
-            run_available(session_updates(end.attach(log), folder))
+            run_available(spark, session_updates(end.attach(log), folder))
         end.close()
-        run_available(session_updates(end.attach(log), folder))
+        run_available(spark, session_updates(end.attach(log), folder))
         return _session_rows(spark, folder)
 
     restarted = run(os.path.join(scratch, "a"), [lambda: _land(files[:2]), lambda: _land(files[2:])])
@@ -229,9 +230,9 @@ def test_cart_contents_upsert_survives_restart(spark, odd_dir, scratch):
     table = KeyedTable(spark, os.path.join(scratch, "contents"), ["user_id", "sku"], CART_CONTENTS)
     checkpoint = os.path.join(scratch, "checkpoint")
     _land(files[:2])
-    run_available(cart_contents_updates(events, table, checkpoint))
+    run_available(spark, cart_contents_updates(events, table, checkpoint))
     _land(files[2:])
-    run_available(cart_contents_updates(events, table, checkpoint))
+    run_available(spark, cart_contents_updates(events, table, checkpoint))
     assert_same_rows(table.read().toPandas(), duckdb_result(statement("cart_contents"), odd_dir))
 
 
@@ -250,7 +251,7 @@ def test_fizzbuzz_sink_survives_restart(spark, odd_dir, scratch):
             kept.select(F.col("n").cast("string").alias("value")).writeStream.format("text")
             .option("checkpointLocation", os.path.join(scratch, "checkpoint")).option("path", out)
         )
-        run_available(writer)
+        run_available(spark, writer)
 
     _land(files[:2])
     run()
@@ -278,3 +279,10 @@ def test_word_totals_follow_a_running_stream(spark, small_dir, scratch):
     finally:
         query.stop()
     assert _rows(table.read(), "word", "count") == _rows(text.word_count_batch(spark, small_dir), "word", "count")
+
+
+def test_stream_jobs_run_from_any_thread(spark, small_dir):
+    """A new thread has no active session; jobs use the one they are given."""
+    with ThreadPoolExecutor(1) as pool:
+        rows = pool.submit(lambda: streams.fizzbuzz_file_sink(spark, small_dir).count()).result()
+    assert rows == spark.read.parquet(f"{small_dir}/number_feed.parquet").where("n % 15 = 0").count()
