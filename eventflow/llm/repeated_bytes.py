@@ -11,6 +11,9 @@ suffix order is built bucket by bucket, and only where two suffixes can agree:
    a bucket of their own.  The sort looks at the few bytes outside a cover
    sample, and settles ties by the precomputed ranks of the 75 bytes from each
    string's first sample position on.
+4. An anchor with very many spans, such as one at the edge of a passage that
+   much of the corpus shares, would fill one bucket without end.  Its strings
+   are dealt one by one, by a hash of all their bytes.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm.common import read, saved
+from eventflow.llm.common import read, saved, small_or_plain
 from eventflow.llm.groups import whole_piles
 from eventflow.llm.ngram_join import _mix, _power_tables
 from eventflow.llm.pieces import slices
@@ -33,6 +36,10 @@ ANCHOR = 32
 #: Distance of the cover sample positions; four steps make up one string.
 STEP = LENGTH // 4
 _REACH = LENGTH - ANCHOR  #: the furthest that a string extends on either side of its anchor
+#: Spans that an anchor may have for its strings to share buckets; no bucket holds more.
+BUCKET = 8192
+#: Strings dealt one by one that a task compares among themselves before they travel.
+_TOGETHER = 1 << 20
 #: A place packs a start (40 bits), 16 bits of the text's hash and a count (7 bits), so places sort by start.
 _START, _TEXT = 23, 7
 
@@ -157,22 +164,84 @@ def _sorted_out(spans: DataFrame) -> DataFrame:
     return dealt.mapInArrow(batches, _RANGES)
 
 
+def _later(pile: np.ndarray, check: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Which strings start later than the first with the same two hashes."""
+    start = place >> _START
+    order = np.lexsort((start, doc, check, pile))
+    new = np.ones(len(order), bool)
+    new[1:] = (pile[order[1:]] != pile[order[:-1]]) | (check[order[1:]] != check[order[:-1]])
+    first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    out = np.empty(len(order), bool)
+    out[order] = (doc[order] != doc[first]) | (start[order] != start[first])
+    return out
+
+
+def _strings(
+    flat: np.ndarray, sums: np.ndarray, start: np.ndarray, count: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every string of the given spans: its span, its start, and two hashes of its bytes, the second below zero."""
+    span = np.repeat(np.arange(len(start)), count)
+    at = start[span] + np.arange(len(span)) - np.repeat(np.cumsum(count) - count, count)
+    power, inverse = _power_tables(len(flat) + 1)
+    values = _mix(np.arange(1, 257, dtype=np.uint64))
+    others = np.append(np.uint64(0), np.cumsum(values[flat] * power[: len(flat)], dtype=np.uint64))
+    pile, check = (_mix((x[at + LENGTH] - x[at]) * inverse[at]) for x in (sums, others))
+    return span, at, pile.view(np.int64), ~(check >> np.uint64(1)).view(np.int64)
+
+
+def _combined(strings: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """Of equal strings only the first travels on as one; the others are known repeats, joined to ranges."""
+    pile, doc, place, check = (np.concatenate(x) for x in zip(*strings))
+    again = _later(pile, check, doc, place)
+    some = np.flatnonzero(again)
+    some = some[np.lexsort((place[some] >> _START, place[some] & ((1 << _START) - 1), doc[some]))]
+    owner, start = doc[some], place[some] >> _START
+    new = np.ones(len(some), bool)
+    # A count has 7 bits, so ranges also end at multiples of LENGTH.
+    new[1:] = (
+        (owner[1:] != owner[:-1])
+        | (place[some[1:]] - place[some[:-1]] != 1 << _START)
+        | (start[1:] % LENGTH == 0)
+    )
+    head = np.flatnonzero(new)
+    ranges = place[some[head]] - 1 + np.diff(np.append(head, len(some)))
+    known = owner[head]
+    columns = [
+        np.append(pile[~again], _mix(known.astype(np.uint64)).view(np.int64)),
+        np.append(doc[~again], known),
+        np.append(place[~again], ranges),
+        np.append(check[~again], np.zeros(len(head), np.int64)),
+    ]
+    return pa.RecordBatch.from_arrays(
+        [*map(pa.array, columns), pa.nulls(len(columns[0]), pa.binary())], names=_AROUND
+    )
+
+
+_AROUND = ["pile", "doc", "place", "ahead", "data"]
+
+
 def _surroundings(texts: DataFrame) -> DataFrame:
     """The bytes around each listed span, once for every bucket that its strings belong to.
 
     A string reaches at least 34 bytes beyond its anchor on one side.  Those
     bytes and the anchor name its bucket, so an anchor with very many
     different surroundings is split into small buckets.
+
+    Spans listed with a negative place are given string by string instead: the
+    bucket is a hash of the whole string, ``ahead`` a second one (below zero),
+    and ``data`` null.  Null data and ``ahead`` 0 mark ranges known to repeat.
     """
     half = _REACH // 2
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        strings: list[tuple[np.ndarray, ...]] = []
         for batch in rows:
             for begin, end in slices(batch.column("text"), 1 << 20):
                 part = batch.slice(begin, end - begin)
                 flat, offsets = _flat(part.column("text"))
                 lists = part.column("places")
                 place = lists.flatten().to_numpy()
+                single, place = place < 0, np.abs(place)
                 owner = np.repeat(np.arange(len(part)), pc.list_value_length(lists).to_numpy())
                 start, count = (place >> _START) + offsets[owner], place & 127
                 at, _, middle, _, _ = _spans(flat, offsets)
@@ -181,12 +250,21 @@ def _surroundings(texts: DataFrame) -> DataFrame:
                 inverse = _power_tables(len(flat) + 1)[1]
                 doc = part.column("doc").to_numpy()[owner]
                 raw = flat.tobytes()
+                if single.any():
+                    some = np.flatnonzero(single)
+                    span, a, pile, check = _strings(flat, sums, start[some], count[some])
+                    some = some[span]
+                    moved = _place(a - offsets[owner[some]], (place[some] >> _TEXT) & 0xFFFF, 1)
+                    strings.append((pile, doc[some], moved, check))
+                    if sum(len(x[0]) for x in strings) >= _TOGETHER:
+                        yield _combined(strings)
+                        strings = []
                 for left in (False, True):
                     # Strings that start more than `half` before the anchor belong to the bucket on the left.
                     turn = middle - half
                     a = start if left else np.maximum(start, turn)
                     b = np.minimum(start + count, turn) if left else start + count
-                    some = np.flatnonzero(b > a)
+                    some = np.flatnonzero((b > a) & ~single)
                     if not len(some):
                         continue
                     a, b, m = a[some], b[some], middle[some]
@@ -196,8 +274,10 @@ def _surroundings(texts: DataFrame) -> DataFrame:
                     data = pa.array([raw[x:y] for x, y in zip(a.tolist(), (b + LENGTH - 1).tolist())], pa.binary())
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(pile.view(np.int64)), pa.array(doc[some]), pa.array(moved), pa.array(m - a), data],
-                        names=["pile", "doc", "place", "ahead", "data"],
+                        names=_AROUND,
                     )
+        if strings:
+            yield _combined(strings)
 
     return texts.mapInArrow(batches, "pile long, doc long, place long, ahead long, data binary")
 
@@ -243,7 +323,17 @@ def _compared(buckets: DataFrame) -> DataFrame:
     """Repeats among the strings of each bucket: ``doc`` and ``place``."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, _ in whole_piles(rows, 8192):
+        for table, _ in whole_piles(rows, BUCKET):
+            single = table.filter(pc.is_null(table.column("data")))
+            if len(single):
+                pile, doc, place, check = (single.column(n).to_numpy() for n in _AROUND[:4])
+                again = check == 0
+                some = np.flatnonzero(~again)
+                again[some] = _later(pile[some], check[some], doc[some], place[some])
+                yield pa.RecordBatch.from_arrays([pa.array(doc[again]), pa.array(place[again])], names=["doc", "place"])
+                table = table.filter(pc.is_valid(table.column("data")))
+                if not len(table):
+                    continue
             table = table.sort_by([("doc", "ascending"), ("place", "ascending")])
             doc, place = table.column("doc").to_numpy(), table.column("place").to_numpy()
             entry, number, first = first_strings(
@@ -262,8 +352,17 @@ def _compared(buckets: DataFrame) -> DataFrame:
     return buckets.repartition("pile").sortWithinPartitions("pile").mapInArrow(batches, "doc long, place long")
 
 
+def _listed(ranges: DataFrame) -> DataFrame:
+    """The spans to compare string by string; those of anchors with more than BUCKET of them have a negative place."""
+    mixed = ranges.where(F.col("kind") == _MIXED)
+    many = saved(mixed.groupBy("pile").count().where(F.col("count") > BUCKET), "many")
+    return mixed.join(small_or_plain(many, 16), "pile", "left").select(
+        "doc", F.when(F.col("count").isNull(), F.col("place")).otherwise(-F.col("place")).alias("place")
+    )
+
+
 def _by_document(ranges: DataFrame) -> DataFrame:
-    return ranges.groupBy("doc", F.expr(f"(place >> {_TEXT}) & 65535").cast("int").alias("mark")).agg(
+    return ranges.groupBy("doc", F.expr(f"(abs(place) >> {_TEXT}) & 65535").cast("int").alias("mark")).agg(
         F.sort_array(F.collect_list("place")).alias("places")
     )
 
@@ -283,9 +382,9 @@ def without_repeats(df: DataFrame, key: str = "doc_id") -> DataFrame:
         F.pmod(F.xxhash64("text"), F.lit(1 << 16)).cast("int").alias("mark"),
         "text",
     )
-    ranges = saved(_sorted_out(_found(docs.select("doc", "mark", "text"))).select("doc", "place", "kind"), "spans")
-    listed = _by_document(ranges.where(F.col("kind") == _MIXED))
-    around = docs.join(listed, ["doc", "mark"]).select("doc", "text", "places")
+    anchor = F.when(F.col("kind") == _MIXED, F.col("pile")).alias("pile")  # of no use for the others
+    ranges = saved(_sorted_out(_found(docs.select("doc", "mark", "text"))).select(anchor, "doc", "place", "kind"), "spans")
+    around = docs.join(_by_document(_listed(ranges)), ["doc", "mark"]).select("doc", "text", "places")
     repeats = ranges.where(F.col("kind") == _REPEAT).select("doc", "place").union(_compared(_surroundings(around)))
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -176,7 +176,8 @@ def test_linked_vectors(spark):
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == expected
 
 
-def test_repeated_bytes_go(docs, texts):
+def _without_repeats(texts):
+    """What is left of each text, by brute force."""
     seen, expected = set(), {}
     for i, text in texts.items():
         data = (text or "").encode()
@@ -185,12 +186,36 @@ def test_repeated_bytes_go(docs, texts):
             if data[k : k + 100] in seen:
                 gone[k : k + 100] = b"\1" * 100
             seen.add(data[k : k + 100])
-        expected[i] = bytes(x for x, g in zip(data, gone) if not g)
+        expected[i] = bytes(x for x, g in zip(data, gone) if not g).decode(errors="surrogateescape")
+    return expected
+
+
+def test_repeated_bytes_go(docs, texts):
     rows = repeated_bytes.without_repeats(docs.repartition(5)).collect()
-    assert {r["doc_id"]: bytes(r["kept"]) for r in rows} == expected
+    assert {r["doc_id"]: bytes(r["kept"]).decode(errors="surrogateescape") for r in rows} == _without_repeats(texts)
     assert repeated_bytes.without_repeats(docs.where("false")).count() == 0
 
 
+def test_a_common_passage_fills_no_bucket(spark, monkeypatch):
+    """300 texts hold one passage between words of their own: no task gets all strings at its edges."""
+    rng = random.Random(9)
+    prose = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage = prose(300)
+    texts = [prose(150) + passage + prose(150) for _ in range(300)]
+    piles, compared = [], repeated_bytes._compared
+
+    def watched(buckets):
+        piles.extend(r["count"] for r in buckets.groupBy("pile").count().collect())
+        return compared(buckets)
+
+    monkeypatch.setattr(repeated_bytes, "BUCKET", 40, raising=False)
+    monkeypatch.setattr(repeated_bytes, "_compared", watched)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    kept = {r["doc_id"]: bytes(r["kept"]).decode() for r in repeated_bytes.without_repeats(df).collect()}
+    assert max(piles) <= 40
+    assert kept == _without_repeats(dict(enumerate(texts)))
+
+
 def test_archives_round_trip(spark):
     page = "<p>" + "é" * 700 + "\r\n\r\nWARC/1.1\r\n</p>"
     rows = [(i, f"http://www.a{i}.example.com/x y?q={i}", page if i % 3 == 0 else f"<p>{i}</p>") for i in range(20)]
