@@ -8,7 +8,8 @@ from typing import NamedTuple
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|title|textarea|select|svg|iframe)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<svg(?=[\s/])(?:\"[^\"]*\"|'[^']*'|[^'\">])*(?<=/)>"
+    r"|<(?P<raw>script|style|noscript|template|title|textarea|select|svg|iframe)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
     r"|<[!?/][^>]*>",
     re.S | re.I,

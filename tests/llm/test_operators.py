@@ -253,6 +253,18 @@ def test_main_text(spark):
     assert found[2] == found[3] == ""
 
 
+@pytest.mark.parametrize(
+    "icon, held",
+    [
+        ("<svg class='a>b' width=10 />", ""), ("<svg/>", ""), ("<svg><title>Icon</title><path d='M0'/></svg>", ""),
+        ("<title-bar>Title</title-bar>", "Title "), ("<select-box>Pick</select-box>", "Pick "), ("<select><option>One</select>", ""),
+    ],
+)
+def test_text_behind_icons_and_custom_elements_stays(icon, held):
+    found = [b.text for b in blocks_of(f"<div>{icon} Before</div><p>The article.</p><svg><path/></svg><p>Its end.</p>")]
+    assert found == [f"{held}Before", "The article.", "Its end."]
+
+
 ARTICLE = "<h1>Storm closes the road</h1><p>Waves broke over the wall on Monday.</p><ul><li>Leave early</li></ul>"
 
 
