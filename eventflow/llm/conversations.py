@@ -217,7 +217,9 @@ def repaired(turns: DataFrame) -> DataFrame:
                     made = []
         yield pa.RecordBatch.from_pylist([dict(zip(arrow.names, m)) for m in made], arrow)
 
-    edits = short.repartition("conv_id").sortWithinPartitions("conv_id", "place").mapInArrow(parsed, schema)
+    # Few bytes but much work: a fixed number of tasks keeps adaptive execution from merging them.
+    tasks = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edits = short.repartition(tasks, "conv_id").sortWithinPartitions("conv_id", "place").mapInArrow(parsed, schema)
     joined = judged.join(edits, same).select(*judged.columns, "illegal", F.posexplode("steps").alias("step", "_done"))
     edit, own = F.col("_done.edit"), F.col("_done.edit") != "I"
     return joined.select(
