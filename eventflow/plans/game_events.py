@@ -15,8 +15,8 @@ from eventflow.operators.windows import tumbling
 from eventflow.plans.game_log import COLUMNS, checked_log, clean_events, quarantined_events
 from eventflow.sources.schemas import PLAYER_EVENT_TYPES
 from eventflow.sources.tables import load_table, stream_table
-from eventflow.streaming.ingest import clean_table, clean_writer, quarantine_writer
-from eventflow.streaming.runner import run_available
+from eventflow.streaming.ingest import clean_table, ingest_writers
+from eventflow.streaming.runner import run_together
 
 
 def clean_log(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
@@ -32,9 +32,8 @@ def ingest_log(spark: SparkSession, log: DataFrame, folder: str) -> DataFrame:
     rows with their reason in ``folder/quarantine``; both resume from their
     checkpoints.  Returns the clean table as read back (source columns only).
     """
-    run_available(spark, clean_writer(log, f"{folder}/clean", f"{folder}/checkpoints/clean"))
-    run_available(spark, quarantine_writer(log, f"{folder}/quarantine", f"{folder}/checkpoints/quarantine"))
-    return clean_table(spark, f"{folder}/clean").read().select(*COLUMNS)
+    run_together(ingest_writers(checked_log(log), [*COLUMNS, "reason"], folder))
+    return clean_table(spark, f"{folder}/clean").select(*COLUMNS)
 
 
 def game_event_ingest(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
@@ -78,30 +77,28 @@ def player_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 def game_durations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Start and finish of every game that has both, and how long it lasted.
 
-    One aggregation per game: start and finish values are picked with
-    conditional aggregates, which a redelivered copy cannot change, so the
-    log needs no separate dedupe and no join.
+    One aggregation per game picks the earliest start row as a whole and the
+    earliest finish.  A redelivered copy cannot change them, so the log needs no
+    separate dedupe and no join.
     """
     valid = checked_log(load_table(spark, base_dir, "game_events")).where(F.col("reason").isNull())
     games = valid.where(F.col("event_type").isin("GameStarted", "GameFinished"))
     started = F.col("event_type") == "GameStarted"
     finished = F.col("event_type") == "GameFinished"
+    start = F.struct("event_time", "game_type", "map_id", "region_id")
     paired = games.groupBy("game_id").agg(
-        F.min(F.when(started, F.col("event_time"))).alias("started_at"),
+        F.min(F.when(started, start)).alias("start"),
         F.min(F.when(finished, F.col("event_time"))).alias("finished_at"),
-        F.first(F.when(started, F.col("game_type")), ignorenulls=True).alias("game_type"),
-        F.first(F.when(started, F.col("map_id")), ignorenulls=True).alias("map_id"),
-        F.first(F.when(started, F.col("region_id")), ignorenulls=True).alias("region_id"),
     )
-    both = paired.where(F.col("started_at").isNotNull() & F.col("finished_at").isNotNull())
+    both = paired.where(F.col("start").isNotNull() & F.col("finished_at").isNotNull())
     return both.select(
         "game_id",
-        "game_type",
-        "map_id",
-        "region_id",
-        "started_at",
+        "start.game_type",
+        "start.map_id",
+        "start.region_id",
+        F.col("start.event_time").alias("started_at"),
         "finished_at",
-        millis_between(F.col("finished_at"), F.col("started_at")).alias("duration_ms"),
+        millis_between(F.col("finished_at"), F.col("start.event_time")).alias("duration_ms"),
     )
 
 

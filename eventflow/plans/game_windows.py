@@ -99,23 +99,22 @@ def window_report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_lines(spark, path).select(F.col("value").alias("line"))
 
 
-def window_lines_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A report line per event type and 3-second window, written by a user function.
+REPORT_LINE = "event_type string, window_start timestamp, window_end timestamp, line string"
 
-    The function gets the type, the window's bounds and all of its events; any
-    other function of these could take its place.
-    """
-    events = distinct_events(spark, base_dir, ["event_time", "event_type"])
 
-    def line(key, window, rows):
-        registered = sum(pc.sum(pc.equal(b.column("event_type"), REGISTRATION)).as_py() or 0 for b in rows)
-        start, end = (round(t.timestamp() * 1000) for t in (window.start, window.end))
-        name = "null" if key[0] is None else key[0]
-        text = f"Key: {name}, Window [{start} - {end}]: {registered} registrations"
-        yield {"event_type": key[0], "window_start": window.start, "window_end": window.end, "line": text}
+def report_line(key, window, rows):
+    """A user function: gets a type, a window's bounds and all of the type's events in it, and writes a report line."""
+    registered = sum(pc.sum(pc.equal(b.column("event_type"), REGISTRATION)).as_py() or 0 for b in rows)
+    start, end = (round(t.timestamp() * 1000) for t in (window.start, window.end))
+    name = "null" if key[0] is None else key[0]
+    text = f"Key: {name}, Window [{start} - {end}]: {registered} registrations"
+    yield {"event_type": key[0], "window_start": window.start, "window_end": window.end, "line": text}
 
-    schema = "event_type string, window_start timestamp, window_end timestamp, line string"
-    return apply_to_windows(events, line, "event_time", TUMBLE, schema, keys=["event_type"])
+
+def window_lines_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A report line per event type and 3-second window, written by a user function."""
+    events = distinct_events(spark, base_dir, ["event_time", "event_type"])
+    return apply_to_windows(events, report_line, "event_time", TUMBLE, REPORT_LINE, keys=["event_type"])
 
 
 def report_lines(windowed: DataFrame) -> DataFrame:
@@ -211,14 +210,17 @@ class RegistrationCount:
         return acc
 
 
-def tumbling_registrations_aggregate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The 3-second registration count through the mergeable-aggregate hook;
-    the output carries only the count, not the window bounds."""
-    events = distinct_events(spark, base_dir, ["event_time", "event_type"])
+def registrations_aggregate(events: DataFrame) -> DataFrame:
+    """Registrations per 3-second window through the mergeable-aggregate hook, without window bounds."""
     window_start = F.window(F.col("event_time"), TUMBLE).start
     return aggregate_with(events, RegistrationCount(), window_start, ["event_type"], "registrations", "bigint")
 
 
+def tumbling_registrations_aggregate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 3-second registration count as a mergeable user aggregate."""
+    return registrations_aggregate(distinct_events(spark, base_dir, ["event_time", "event_type"]))
+
+
 def count_registrations(key: tuple, window: TimeWindow, rows):
     """A user's window process function: reads the bounds from its context and
     counts registrations chunk by chunk."""

@@ -113,5 +113,5 @@ def daily_activity_report(spark: SparkSession, base_dir: str, folder: str | None
     resumes the job that was started there.
     """
     folder = folder or job_dir(spark, "daily_activity_report")
-    run_available(spark, activity_updates(stream_table(spark, base_dir, "game_events"), folder))
-    return report_table(spark, folder).read()
+    run_available(activity_updates(stream_table(spark, base_dir, "game_events"), folder))
+    return report_table(spark, folder)

@@ -13,8 +13,8 @@ from eventflow.operators.scan import prefix_scan
 from eventflow.sinks.text import write_lines
 from eventflow.sources.sales import FIELDS, invalid_lines, parse_sales_lines, valid_orders
 from eventflow.sources.schemas import SALES_ORDER
-from eventflow.streaming.keyed_table import KeyedTable
 from eventflow.sources.tables import load_table
+from eventflow.streaming.tables import exists, without
 
 
 def _parsed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,35 +67,29 @@ def merged_sales(spark: SparkSession, base_dir: str, columns: list[str] | None =
     return latest_by_transaction(typed_sales(spark, base_dir), columns)
 
 
-MERGED_SCHEMA = T.StructType([T.StructField("seq", T.LongType())] + SALES_ORDER.fields)
+MERGED = T.StructType([T.StructField("seq", T.LongType()), *SALES_ORDER.fields])
 
 
-def upsert_sales_load(table: KeyedTable, typed_load: DataFrame, version: int) -> None:
-    """Merge one load of typed rows into the table keyed by transaction_id.
+def merge_sales(typed: DataFrame, path: str) -> DataFrame:
+    """Add one load of typed rows to the sales in ``path`` and return them, one row per transaction_id.
 
-    A transaction's row is replaced only by a line with a larger seq, so
-    loading the same file twice leaves the table unchanged.
+    The line with the largest seq counts, in whatever order loads come; a load
+    adds only lines that are not there yet, so a file loaded twice changes nothing.
     """
-    incoming = typed_load.groupBy("transaction_id").agg(
-        F.max_by(F.struct(*[c for c in MERGED_SCHEMA.fieldNames() if c != "transaction_id"]), F.col("seq")).alias("_r")
-    ).select("transaction_id", "_r.*")
-    current = table.read(below=version, keys_of=incoming).select("transaction_id", F.col("seq").alias("_current_seq"))
-    newer = incoming.join(current, on="transaction_id", how="left").where(
-        F.col("_current_seq").isNull() | (F.col("seq") > F.col("_current_seq"))
-    )
-    table.upsert(newer.drop("_current_seq"), version)
+    spark = typed.sparkSession
+    load = latest_by_transaction(typed, [c for c in MERGED.names if c != "transaction_id"]).select(*MERGED.names)
+    if exists(spark, path):
+        load = without(load, spark.read.schema(MERGED).parquet(path), ["transaction_id", "seq"])
+    load.write.mode("append").parquet(path)
+    return latest_by_transaction(spark.read.schema(MERGED).parquet(path))
 
 
 def sales_merge_by_transaction(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Merge the sales feed into the table keyed by transaction_id in ``folder``.
 
-    The feed is one load.  Loads into the same ``folder`` meet: each changes
-    only transactions for which it has a newer line.
+    The feed is one load; loads into the same ``folder`` meet.
     """
-    folder = folder or job_dir(spark, "sales_merge")
-    table = KeyedTable(spark, f"{folder}/sales", ["transaction_id"], MERGED_SCHEMA)
-    upsert_sales_load(table, typed_sales(spark, base_dir), table.next_version())
-    return table.read().drop("seq")
+    return merge_sales(typed_sales(spark, base_dir), f"{folder or job_dir(spark, 'sales_merge')}/sales")
 
 
 TOTALS_INPUT = ["quantity", "total_amount"]

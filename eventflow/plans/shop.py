@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventflow.functions.time import utc_day
 from eventflow.operators.neighbours import with_next
 from eventflow.operators.scan import prefix_scan
 from eventflow.operators.sessions import sessions
@@ -152,7 +153,7 @@ def view_to_cart_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     views = load_table(spark, base_dir, "product_views").select(
         "view_id", "user_id", product_key(F.col("product_id")).alias("product_id"),
-        F.to_date("event_time").alias("day"), at.alias("at"), F.floor(at / span).alias("block"),
+        utc_day(F.col("event_time")).alias("day"), at.alias("at"), F.floor(at / span).alias("block"),
     )
     looking = views.where("user_id IS NOT NULL").withColumn("block", F.explode(F.array("block", F.col("block") + 1)))
     converted = (

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-_WRITTEN: set[str] = set()
+from eventflow.streaming.tables import exists
 
 
 def write_lines(
@@ -21,17 +22,17 @@ def write_lines(
     ``writers`` sets the number of part files (one writer when 1); upstream
     work keeps its own parallelism because rows are shuffled to the writers
     rather than coalesced.  Writing fails if the folder exists.  With
-    ``overwrite`` a folder that this process wrote earlier may be replaced;
-    any other existing folder is refused, never deleted.
+    ``overwrite`` an earlier output there makes room: it is kept beside the new one,
+    as ``<path>.replaced-<id>``.  A folder that is no complete output is refused.
     """
     out = df.select(line.cast("string").alias("value"))
     if writers:
         out = out.repartition(int(writers))
-    key = path.rstrip("/")
-    if overwrite and key not in _WRITTEN:
-        overwrite = False
-    out.write.mode("overwrite" if overwrite else "errorifexists").text(path)
-    _WRITTEN.add(key)
+    if overwrite and exists(df.sparkSession, f"{path}/_SUCCESS"):
+        place = df.sparkSession._jvm.org.apache.hadoop.fs.Path
+        files = place(path).getFileSystem(df.sparkSession._jsc.hadoopConfiguration())
+        files.rename(place(path), place(f"{path.rstrip('/')}.replaced-{uuid.uuid4().hex}"))
+    out.write.mode("errorifexists").text(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """A report with one row per day, corrected by every micro-batch of the log.
 
-A micro-batch adds its new events to the clean table, finds which players are
-new to a day, and adds both to the rows of those days only.  Each step reads
-what the step before it committed, so a replayed batch adds nothing twice.
+A micro-batch adds its new events to the clean table and then counts the days
+it brought rows for anew, from that table.  A repeated batch thus gives the same
+rows.  Each batch reads its days once more, so let batches be few (an hour of
+the log, say) where days are large.
 """
 
 from __future__ import annotations
@@ -13,9 +14,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from eventflow.sources.schemas import PLAYER_EVENT_TYPES
-from eventflow.streaming.batches import BatchTable
-from eventflow.streaming.ingest import add_new_events, clean_table, valid_events
-from eventflow.streaming.keyed_table import KeyedTable
+from eventflow.streaming.ingest import DAY, add_new_events, clean_table, valid_events
+from eventflow.streaming.tables import newest_rows, write_batch
 
 #: Counted event type of each column but active_players.
 COUNTS = {
@@ -26,36 +26,29 @@ COUNTS = {
 }
 MEASURES = ["registrations", "active_players", "game_requests", "games_started", "games_finished"]
 REPORT = T.StructType([T.StructField("day", T.DateType()), *[T.StructField(m, T.LongType()) for m in MEASURES]])
-ACTIVE = T.StructType([T.StructField("player_id", T.StringType()), T.StructField("day", T.DateType())])
 
 
-def report_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/report", ["day"], REPORT)
+def report_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The report as it is now."""
+    return newest_rows(spark, f"{folder}/report", REPORT, ["day"])
+
+
+def daily_counts(events: DataFrame) -> DataFrame:
+    """The report of clean ``events``.  Players are counted after one row per day, type and player is left."""
+    active = F.when(F.col("event_type").isin(*PLAYER_EVENT_TYPES), F.col("player_id"))
+    pairs = events.groupBy(F.col(DAY).alias("day"), "event_type", active.alias("player")).agg(F.count("*").alias("n"))
+    counts = {
+        name: F.coalesce(F.sum(F.when(F.col("event_type") == kind, F.col("n"))), F.lit(0)) for name, kind in COUNTS.items()
+    } | {"active_players": F.count_distinct("player")}
+    return pairs.groupBy("day").agg(*[counts[m].cast("long").alias(m) for m in MEASURES])
 
 
 def activity_updates(log: DataFrame, folder: str) -> DataStreamWriter:
     """Keep the daily report below ``folder`` up to date with ``log``."""
-    spark = log.sparkSession
-    events, report = clean_table(spark, f"{folder}/events"), report_table(spark, folder)
-    players = BatchTable(spark, f"{folder}/players", ACTIVE)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        add_new_events(events, batch, batch_id)
-        added = events.read([c for c in events.commits() if c.batch == batch_id])
-        added = added.select(F.col("event_date").alias("day"), "event_type", "player_id")
-
-        active = added.where(F.col("event_type").isin(*PLAYER_EVENT_TYPES)).select("player_id", "day").distinct()
-        days = [r[0] for r in added.select("day").distinct().collect()]
-        known = players.read([c for c in players.commits() if c.batch < batch_id]).where(F.col("day").isin(days))
-        players.write(active.join(known, ["player_id", "day"], "left_anti"), batch_id, ["day"])
-        arrived = players.read([c for c in players.commits() if c.batch == batch_id])
-
-        counted = added.groupBy("day").agg(
-            *[F.count_if(F.col("event_type") == kind).alias(name) for name, kind in COUNTS.items()]
-        )
-        change = counted.join(arrived.groupBy("day").agg(F.count("*").alias("active_players")), "day", "left")
-        before = report.read(below=batch_id, keys_of=change).select("day", *[F.col(m).alias(f"_{m}") for m in MEASURES])
-        total = [(F.coalesce(m, F.lit(0)) + F.coalesce(f"_{m}", F.lit(0))).alias(m) for m in MEASURES]
-        report.upsert(change.join(before, "day", "left").select("day", *total), batch_id)
+
+    def process(batch: DataFrame, number: int) -> None:
+        days = add_new_events(batch, f"{folder}/events")
+        events = clean_table(log.sparkSession, f"{folder}/events", days)
+        write_batch(daily_counts(events), f"{folder}/report", number)
 
     return valid_events(log).writeStream.foreachBatch(process).option("checkpointLocation", f"{folder}/checkpoint")

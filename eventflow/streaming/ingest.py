@@ -3,12 +3,16 @@
 Two queries share the source: valid rows go to the clean table, partitioned
 by UTC event date; invalid rows go to a quarantine table with the reason.
 A redelivered copy has the event date of its original, so each micro-batch
-looks for its event ids only in the dates that it brings rows for.  Files may
-land in any order and however late.
+looks for its event ids only in the folders of the dates that it brings rows
+for.  Files may land in any order and however late, and a micro-batch that is
+repeated after a crash adds only what is missing.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,28 +20,36 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from eventflow.functions.time import utc_day
 from eventflow.plans.game_log import COLUMNS, checked_log
+from eventflow.sources.messages import parsed_messages
 from eventflow.sources.schemas import GAME_EVENTS
-from eventflow.streaming.batches import BatchTable
+from eventflow.streaming.runner import run_together
+from eventflow.streaming.tables import exists, without
 
+DAY = "event_date"
+CLEAN = T.StructType([*GAME_EVENTS, T.StructField(DAY, T.DateType())])
 
-CLEAN = T.StructType([*GAME_EVENTS, T.StructField("event_date", T.DateType())])
 
+def clean_table(spark: SparkSession, path: str, days: Sequence[dt.date] | None = None) -> DataFrame:
+    """The clean events in ``path``, or those of some ``days``, whose folders alone are then listed."""
+    folders = [path] if days is None else [f"{path}/{DAY}={day}" for day in days]
+    there = [folder for folder in folders if exists(spark, folder)]
+    if not there:
+        return spark.createDataFrame([], CLEAN)
+    return spark.read.schema(CLEAN).option("basePath", path).parquet(*there)
 
-def clean_table(spark: SparkSession, path: str) -> BatchTable:
-    """The clean events below ``path``, stored by UTC event date."""
-    return BatchTable(spark, path, CLEAN)
 
+def add_new_events(batch: DataFrame, path: str) -> list[dt.date]:
+    """Add the valid events of a micro-batch that the clean table lacks; returns the days of the batch.
 
-def add_new_events(table: BatchTable, batch: DataFrame, batch_id: int) -> None:
-    """Add the valid events of a micro-batch that no earlier batch brought."""
-    fresh = batch.distinct().withColumn("event_date", utc_day(F.col("event_time")))
-    earlier = [c for c in table.commits() if c.batch < batch_id]
-    if earlier:
-        days = [r[0] for r in fresh.select("event_date").distinct().collect()]
-        before = table.read(earlier).where(F.col("event_date").isin(days))
-        fresh = fresh.join(before.select("event_id"), "event_id", "left_anti")
+    Events without a time are kept under the first day of 1970.
+    """
+    fresh = batch.distinct().withColumn(DAY, F.coalesce(utc_day(F.col("event_time")), F.lit(dt.date(1970, 1, 1))))
+    days = [r[0] for r in fresh.select(DAY).distinct().collect()]
+    if exists(batch.sparkSession, path):
+        fresh = without(fresh, clean_table(batch.sparkSession, path, days), ["event_id"])
     # Rows of a day go to as few tasks as their size allows, and so to few files.
-    table.write(fresh.hint("rebalance", "event_date"), batch_id, ["event_date"])
+    fresh.hint("rebalance", DAY).write.mode("append").partitionBy(DAY).parquet(path)
+    return days
 
 
 def valid_events(log: DataFrame) -> DataFrame:
@@ -45,18 +57,24 @@ def valid_events(log: DataFrame) -> DataFrame:
     return checked_log(log).where(F.col("reason").isNull()).select(*COLUMNS)
 
 
-def clean_writer(log: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
-    """Write each valid event once to the clean table below ``path``."""
-    table = clean_table(log.sparkSession, path)
-    writer = valid_events(log).writeStream.foreachBatch(lambda batch, n: add_new_events(table, batch, n))
-    return writer.option("checkpointLocation", checkpoint)
+def ingest_writers(checked: DataFrame, refused: list[str], folder: str) -> list[DataStreamWriter]:
+    """Write each valid event of ``checked`` once to ``folder/clean``, and columns ``refused`` of others to ``folder/quarantine``.
+
+    ``checked`` has a ``reason`` column, null for valid rows.
+    """
+    valid = checked.where(F.col("reason").isNull()).select(*COLUMNS)
+    clean = valid.writeStream.foreachBatch(lambda batch, _: add_new_events(batch, f"{folder}/clean"))
+    quarantine = checked.where(F.col("reason").isNotNull()).select(*refused).writeStream.format("parquet")
+    return [
+        clean.option("checkpointLocation", f"{folder}/checkpoints/clean"),
+        quarantine.option("checkpointLocation", f"{folder}/checkpoints/quarantine").option("path", f"{folder}/quarantine"),
+    ]
+
 
+def ingest_messages(messages: DataFrame, folder: str) -> DataFrame:
+    """Load all JSON messages that the stream ``messages`` (value) holds now; return every event loaded so far.
 
-def quarantine_writer(log: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
-    refused = checked_log(log).where(F.col("reason").isNotNull())
-    return (
-        refused.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .option("path", path)
-    )
+    Invalid messages go to ``folder/quarantine`` with their text and a reason.
+    """
+    run_together(ingest_writers(parsed_messages(messages), ["message", "reason"], folder))
+    return clean_table(messages.sparkSession, f"{folder}/clean").select(*COLUMNS)

@@ -17,8 +17,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from eventflow.sources.sales import invalid_lines, parse_sales_lines, valid_orders
 from eventflow.sources.schemas import SALES_ORDER
-from eventflow.streaming.batches import BatchTable
 from eventflow.streaming.runner import run_available
+from eventflow.streaming.tables import read_batches, write_batch
 
 PLACE = [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType())]
 TYPED = T.StructType([*PLACE, *SALES_ORDER.fields])
@@ -49,17 +49,17 @@ def sales_file_updates(spark: SparkSession, inbox: str, folder: str) -> DataStre
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
     )
-    typed, refused = BatchTable(spark, f"{folder}/typed", TYPED), BatchTable(spark, f"{folder}/quarantine", REFUSED)
+    place = [field.name for field in PLACE]
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, number: int) -> None:
         parsed = parse_sales_lines(numbered_lines(batch))
-        typed.write(valid_orders(parsed, keep=["file_name", "line_no"]), batch_id)
-        refused.write(invalid_lines(parsed), batch_id)
+        write_batch(valid_orders(parsed, keep=place).select(*TYPED.names), f"{folder}/typed", number)
+        write_batch(invalid_lines(parsed).select(*REFUSED.names), f"{folder}/quarantine", number)
 
     return blocks.writeStream.foreachBatch(process).option("checkpointLocation", f"{folder}/checkpoint")
 
 
 def load_sales_files(spark: SparkSession, inbox: str, folder: str) -> DataFrame:
     """Load all files that ``inbox`` holds now and return every typed row loaded so far."""
-    run_available(spark, sales_file_updates(spark, inbox, folder))
-    return BatchTable(spark, f"{folder}/typed", TYPED).read().select(*TYPED.fieldNames())
+    run_available(sales_file_updates(spark, inbox, folder))
+    return read_batches(spark, f"{folder}/typed", TYPED).select(*TYPED.names)

@@ -1,13 +1,11 @@
 """Per-record running results over a stream, computed in parallel per micro-batch.
 
-A state-store operator sends each key's
-part of a micro-batch to one task, and an unkeyed counter the whole batch.
-Here every micro-batch is handled as a batch job instead: the ordered prefix
-scan computes running values inside the batch on all tasks, and a small
-table of totals per key, versioned by batch id, carries the values from one
-batch to the next.  Output and totals of a batch are each committed once
-(:mod:`eventflow.streaming.batches`); a replayed batch finds them committed and
-skips them, so a restart neither loses nor repeats a row.
+A state-store operator sends each key's part of a micro-batch to one task, and
+an unkeyed counter the whole batch.  Here every micro-batch is handled as a
+batch job instead: the ordered prefix scan computes running values on all
+tasks, and a small table of totals carries them from one batch to the next.
+Both tables are written as described in :mod:`eventflow.streaming.tables`, so a
+restart neither loses nor repeats a row.
 """
 
 from __future__ import annotations
@@ -22,55 +20,30 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from eventflow.operators.scan import prefix_scan
 from eventflow.sources.schemas import REGISTRATION
-from eventflow.streaming.batches import BatchTable
-from eventflow.streaming.keyed_table import KeyedTable
-
-
-def output(spark, folder: str, schema: T.StructType) -> BatchTable:
-    """The rows that a job has emitted below ``folder``."""
-    return BatchTable(spark, f"{folder}/output", schema)
-
-
-def read_output(spark, folder: str, schema: T.StructType) -> DataFrame:
-    """All rows emitted so far, without the batch column."""
-    return output(spark, folder, schema).read().select(*schema.fieldNames())
+from eventflow.streaming.tables import read_batch, write_batch
 
 
 def running_sum_updates(
-    stream: DataFrame,
-    value: str,
-    keys: Sequence[str],
-    order_by: str,
-    out: str,
-    folder: str,
+    stream: DataFrame, value: str, keys: Sequence[str], order_by: str, out: str, folder: str
 ) -> DataStreamWriter:
-    """Running sum of ``value`` per key in ``order_by`` order, one row per input.
+    """Running sum of ``value`` per key in ``order_by`` order, one row per input, in ``folder/output``.
 
-    Input must arrive in ``order_by`` order across micro-batches.  Keys must
-    not be null.
+    Input must arrive in ``order_by`` order across micro-batches.  Keys
+    must not be null.
     """
     keys = list(keys)
-    spark = stream.sparkSession
-    key_fields = [stream.schema[k] for k in keys]
-    totals = KeyedTable(
-        spark, f"{folder}/totals", keys, T.StructType(key_fields + [T.StructField("_total", T.LongType())])
-    )
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        before = totals.read(below=batch_id)
+    schema = T.StructType([*[stream.schema[k] for k in keys], T.StructField("_total", T.LongType())])
+
+    def process(batch: DataFrame, number: int) -> None:
+        before = read_batch(stream.sparkSession, f"{folder}/totals", schema, number - 1)
         scanned = prefix_scan(batch, order_by=[order_by], aggregates={out: ("sum", F.col(value))}, keys=keys)
         seeded = scanned.join(before, on=keys, how="left").withColumn(
-            out, (F.coalesce(F.col("_total"), F.lit(0)) + F.col(out)).cast("long")
-        )
-        emitted = seeded.drop("_total")
-        output(spark, folder, emitted.schema).write(emitted, batch_id)
-        added = batch.groupBy(*keys).agg(F.sum(value).cast("long").alias("_added"))
-        after = before.join(added, on=keys, how="full").select(
-            *keys, (F.coalesce("_total", F.lit(0)) + F.coalesce("_added", F.lit(0))).cast("long").alias("_total")
+            out, (F.coalesce("_total", F.lit(0)) + F.col(out)).cast("long")
         )
-        totals.write_version(after, batch_id)
+        write_batch(seeded.drop("_total"), f"{folder}/output", number)
+        added = batch.select(*keys, F.col(value).cast("long").alias("_total"))
+        after = before.unionByName(added).groupBy(*keys).agg(F.sum("_total").alias("_total"))
+        write_batch(after, f"{folder}/totals", number)
 
     return stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{folder}/checkpoint")
 
@@ -87,28 +60,21 @@ FIRED = T.StructType([T.StructField("events_seen", T.LongType()), T.StructField(
 
 
 def count_trigger_updates(stream: DataFrame, folder: str, every: int = 10) -> DataStreamWriter:
-    """Cumulative registrations after every ``every``-th distinct event of the log.
+    """Cumulative registrations after every ``every``-th distinct event of the log, in ``folder/output``.
 
     The log must arrive in seq order; a redelivered copy (same event_id and
     seq) is skipped even in a later micro-batch, because the counter keeps the
     last seq and the event ids seen at it.  The counter is one small row.
     """
     spark = stream.sparkSession
-    counter = KeyedTable(spark, f"{folder}/counter", ["seen"], COUNTER)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        state = counter.read(below=batch_id).first()
-        if state:
-            seen, regs, last_seq, last_ids = state["seen"], state["registrations"], state["last_seq"], state["last_ids"]
-        else:
-            seen, regs, last_seq, last_ids = 0, 0, None, []
+
+    def process(batch: DataFrame, number: int) -> None:
+        before = read_batch(spark, f"{folder}/counter", COUNTER, number - 1).first()
+        seen, registrations, last_seq, last_ids = before or (0, 0, None, [])
         events = batch.select("event_id", "seq", "event_type").distinct()
         if last_seq is not None:
-            events = events.where(
-                (F.col("seq") > F.lit(last_seq)) | ((F.col("seq") == F.lit(last_seq)) & ~F.col("event_id").isin(*(last_ids or [])))
-            )
+            again = (F.col("seq") == last_seq) & F.col("event_id").isin(*last_ids)
+            events = events.where((F.col("seq") >= last_seq) & ~again)
         flagged = events.withColumn(
             "_reg", F.when(F.col("event_type") == REGISTRATION, 1).otherwise(0).cast("long")
         ).persist(StorageLevel.MEMORY_AND_DISK)
@@ -118,19 +84,17 @@ def count_trigger_updates(stream: DataFrame, folder: str, every: int = 10) -> Da
             aggregates={"_n": ("sum", F.lit(1).cast("long")), "_r": ("sum", F.col("_reg"))},
         )
         totals = scanned.select(
-            (F.col("_n") + F.lit(seen)).alias("events_seen"), (F.col("_r") + F.lit(regs)).alias("registrations")
+            (F.col("_n") + seen).alias("events_seen"), (F.col("_r") + registrations).alias("registrations")
+        )
+        write_batch(totals.where(F.col("events_seen") % every == 0), f"{folder}/output", number)
+        added = flagged.agg(F.count("*").alias("n"), F.sum("_reg").alias("r"), F.max("seq").alias("top")).first()
+        if added["n"]:
+            newest = [r["event_id"] for r in flagged.where(F.col("seq") == added["top"]).select("event_id").collect()]
+            last_ids = newest + (last_ids if added["top"] == last_seq else [])
+            seen, registrations, last_seq = seen + added["n"], registrations + added["r"], added["top"]
+        write_batch(
+            spark.createDataFrame([(seen, registrations, last_seq, last_ids)], COUNTER), f"{folder}/counter", number
         )
-        output(spark, folder, FIRED).write(totals.where(F.col("events_seen") % every == 0), batch_id)
-        summary = flagged.agg(F.count("*").alias("n"), F.sum("_reg").alias("r"), F.max("seq").alias("m")).first()
-        if summary["n"]:
-            top = summary["m"]
-            ids = [r["event_id"] for r in flagged.where(F.col("seq") == F.lit(top)).select("event_id").collect()]
-            if top == last_seq:
-                ids = list(last_ids or []) + ids
-            row = (seen + summary["n"], regs + int(summary["r"] or 0), int(top), ids)
-        else:
-            row = (seen, regs, last_seq, list(last_ids or []))
-        counter.write_version(spark.createDataFrame([row], COUNTER), batch_id)
         flagged.unpersist()
 
     return stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{folder}/checkpoint")

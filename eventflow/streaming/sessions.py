@@ -1,120 +1,46 @@
-"""Unkeyed event-time sessions over a stream, computed in parallel per micro-batch.
+"""Unkeyed event-time sessions over a stream, kept in Spark's own session windows.
 
-Spark's streaming ``session_window`` needs a key, so an unkeyed session
-would put every micro-batch into one task.  Here each micro-batch runs the
-range-parallel batch operator (:func:`eventflow.operators.sessions.sessions`)
-over its new events together with the sessions still open from earlier
-batches (as intervals).  Sessions the watermark has passed are emitted once;
-the rest stay open.  Three small tables carry state between batches, each
-versioned by batch id so a replayed batch finds its versions committed: open
-sessions, event ids seen at or after the watermark (to skip redelivered
-copies), and the largest event time seen.  Rows older than the watermark are
-dropped as late, as Spark does.
+All sessions of an unkeyed stream meet in one task per micro-batch.  To keep that
+task small, rows are merged into sessions in every task first, so that it gets
+sessions and not events.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamWriter
 
-from eventflow.operators.sessions import sessions
 from eventflow.plans.game_log import registration_flag
-from eventflow.streaming.end_of_input import MARKER, real_rows
-from eventflow.streaming.keyed_table import KeyedTable
-from eventflow.streaming.scans import output
+from eventflow.streaming.runner import settings
+from eventflow.streaming.windows import closed_and_open, with_event_time
 
-OPEN = T.StructType(
-    [
-        T.StructField("start", T.TimestampType()),
-        T.StructField("last", T.TimestampType()),
-        T.StructField("events", T.LongType()),
-        T.StructField("registrations", T.LongType()),
-    ]
-)
-SEEN = T.StructType([T.StructField("event_id", T.StringType()), T.StructField("event_time", T.TimestampType())])
-PROGRESS = T.StructType([T.StructField("max_time", T.TimestampType())])
-SESSIONS = T.StructType(
-    [
-        T.StructField("session_start", T.TimestampType()),
-        T.StructField("session_end", T.TimestampType()),
-        T.StructField("events", T.LongType()),
-        T.StructField("registrations", T.LongType()),
-    ]
-)
+MERGE_FIRST = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
-def session_updates(
-    stream: DataFrame, folder: str, gap_seconds: float = 1.0, delay_ms: int = 500
-) -> DataStreamWriter:
-    """Unkeyed sessions of the event log with event and registration counts.
+def sessions_so_far(stream: DataFrame, folder: str, gap: str = "1 second") -> DataFrame:
+    """Start, end, events and registrations of all closed and open sessions, after all available input.
 
-    Emitted sessions land in ``folder/output``.  ``stream`` may
-    carry the end-of-input marker, which moves the watermark past every
-    session.
+    Copies of an event count once.  An event older than the watermark is late
+    and dropped, even if its session is still open.
     """
-    spark = stream.sparkSession
-    if MARKER not in stream.columns:
-        stream = stream.withColumn(MARKER, F.lit(False))
-    open_table = KeyedTable(spark, f"{folder}/open", ["start"], OPEN)
-    seen_table = KeyedTable(spark, f"{folder}/seen", ["event_id"], SEEN)
-    progress = KeyedTable(spark, f"{folder}/progress", ["max_time"], PROGRESS)
-    gap = dt.timedelta(seconds=gap_seconds)
-    delay = dt.timedelta(milliseconds=delay_ms)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        timed = batch.where(F.col("event_time").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
-        batch_max = timed.agg(F.max("event_time")).first()[0]
-        if batch_max is None:
-            timed.unpersist()
-            return
-        before = progress.read(below=batch_id).first()
-        max_before = before["max_time"] if before else None
-        max_time = max(batch_max, max_before) if max_before else batch_max
-        watermark_before = max_before - delay if max_before else None
-        watermark = max_time - delay
-
-        fresh = timed.where(real_rows()).select("event_id", "event_time", "event_type").distinct()
-        if watermark_before is not None:
-            fresh = fresh.where(F.col("event_time") >= F.lit(watermark_before))
-        seen = seen_table.read(below=batch_id)
-        fresh = fresh.join(seen.select("event_id"), on="event_id", how="left_anti").persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-
-        points = fresh.select(
-            F.col("event_time").alias("start"),
-            F.col("event_time").alias("last"),
-            F.lit(1).cast("long").alias("events"),
-            registration_flag().cast("long").alias("registrations"),
-        )
-        items = points.unionByName(open_table.read(below=batch_id))
-        merged = sessions(
-            items,
-            "start",
-            gap_seconds,
-            [F.sum("events").alias("events"), F.sum("registrations").alias("registrations")],
-            last_col="last",
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        closed = merged.where(F.col("session_end") < F.lit(watermark))
-        output(spark, folder, SESSIONS).write(closed, batch_id)
-        still_open = merged.where(F.col("session_end") >= F.lit(watermark)).select(
-            F.col("session_start").alias("start"),
-            F.timestamp_micros(F.unix_micros("session_end") - F.lit(int(gap.total_seconds() * 1_000_000))).alias("last"),
-            "events",
-            "registrations",
+    once = with_event_time(stream).dropDuplicatesWithinWatermark(["event_id"])
+    counted = (
+        once.select("event_time", registration_flag().alias("registered"), F.lit(0).alias("all"))
+        .groupBy(F.session_window("event_time", gap).alias("session"), "all")
+        .agg(F.count("*").alias("events"), F.sum("registered").cast("long").alias("registrations"))
+    )
+    result = counted.select(
+        F.col("session.start").alias("session_start"), F.col("session.end").alias("session_end"), "events", "registrations"
+    )
+    with settings(stream.sparkSession, {MERGE_FIRST: "true"}):
+        return closed_and_open(
+            result,
+            folder,
+            0,
+            lambda kept: kept.select(
+                F.col("value.session_window.start").alias("session_start"),
+                F.col("value.session_window.end").alias("session_end"),
+                F.col("value.count").alias("events"),
+                F.col("value.sum").alias("registrations"),
+            ),
         )
-        open_table.write_version(still_open, batch_id)
-        recent = seen.unionByName(fresh.select("event_id", "event_time")).where(
-            F.col("event_time") >= F.lit(watermark)
-        )
-        seen_table.write_version(recent, batch_id)
-        progress.write_version(spark.createDataFrame([(max_time,)], PROGRESS), batch_id)
-        for cached in (merged, fresh, timed):
-            cached.unpersist()
-
-    return stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{folder}/checkpoint")

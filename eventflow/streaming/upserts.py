@@ -1,14 +1,18 @@
-"""Streaming jobs that keep a keyed table up to date, once per micro-batch."""
+"""Keyed tables that a stream keeps up to date.
+
+Totals live in Spark's own state; every micro-batch writes the rows that changed
+(see :mod:`eventflow.streaming.tables`), and the newest row of a key counts.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
-from eventflow.operators.words import word_totals
 from eventflow.plans.shop import cart_delta
-from eventflow.streaming.keyed_table import KeyedTable
+from eventflow.streaming.tables import write_batch
 
 WORD_TOTALS = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
 
@@ -23,45 +27,16 @@ CART_CONTENTS = T.StructType(
 )
 
 
-def word_count_updates(lines: DataFrame, table: KeyedTable, checkpoint: str):
-    """Word totals kept in the query's state; every micro-batch upserts the
-    totals that changed into ``table`` (totals only grow)."""
-    totals = word_totals(lines)
+def changed_rows(totals: DataFrame, path: str, checkpoint: str, mode: str = "update") -> DataStreamWriter:
+    """Write the rows of the streaming aggregation ``totals`` that each micro-batch changes to the table in ``path``."""
+    writer = totals.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+    return writer.foreachBatch(lambda rows, batch: write_batch(rows, path, batch))
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(changed, batch_id)
 
-    return (
-        totals.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert)
+def cart_totals(events: DataFrame) -> DataFrame:
+    """Net quantity, event count and last event time per (user, sku)."""
+    return events.groupBy("user_id", "sku").agg(
+        F.sum(cart_delta(F.col("event_type"), F.col("quantity"))).cast("long").alias("net_quantity"),
+        F.count("*").alias("events"),
+        F.max("event_time").alias("last_event_time"),
     )
-
-
-def cart_contents_updates(events: DataFrame, table: KeyedTable, checkpoint: str):
-    """Net quantity, event count and last event time per (user, sku).
-
-    The keyed table is the state: each micro-batch sums its own changes per
-    pair, adds them to the pair's row from the batches before it and writes
-    the changed pairs.  A replayed micro-batch starts from the same rows, so
-    nothing is counted twice.
-    """
-    changes = events.select(
-        "user_id", "sku", "event_time", cart_delta(F.col("event_type"), F.col("quantity")).alias("_delta")
-    )
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy("user_id", "sku").agg(
-            F.sum("_delta").alias("_dq"), F.count("*").alias("_de"), F.max("event_time").alias("_dt")
-        )
-        base = table.read(below=batch_id, keys_of=delta)
-        merged = delta.join(base, on=["user_id", "sku"], how="left").select(
-            "user_id",
-            "sku",
-            (F.coalesce("net_quantity", F.lit(0)) + F.col("_dq")).cast("long").alias("net_quantity"),
-            (F.coalesce("events", F.lit(0)) + F.col("_de")).cast("long").alias("events"),
-            F.greatest("last_event_time", "_dt").alias("last_event_time"),
-        )
-        table.upsert(merged, batch_id)
-
-    return changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)

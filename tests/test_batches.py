@@ -1,4 +1,4 @@
-"""Tables written batch by batch: replays, crashes between writing and committing, later loads."""
+"""Tables written batch by batch: repeated batches, later loads, files in blocks."""
 
 import os
 import tempfile
@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventflow.plans import players, sales, streams, text
-from eventflow.plans.sales import MERGED_SCHEMA, upsert_sales_load
-from eventflow.sources.tables import load_table
-from eventflow.streaming.batches import BatchTable
-from eventflow.streaming.keyed_table import KeyedTable
-from eventflow.streaming.sales_files import REFUSED, load_sales_files
+from eventflow.plans import players, streams, text
+from eventflow.sources.tables import load_table, stream_table
+from eventflow.streaming.activity import activity_updates, report_table
+from eventflow.streaming.ingest import add_new_events, clean_table, valid_events
+from eventflow.streaming.runner import run_available
+from eventflow.streaming.sales_files import load_sales_files
+from eventflow.streaming.tables import newest_rows, read_batch, read_batches, write_batch
 
 SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
 
@@ -26,32 +27,32 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=str)
 
 
-def test_attempt_without_commit_is_never_read(spark, scratch, monkeypatch):
-    table, rows = BatchTable(spark, scratch, SCHEMA), spark.createDataFrame([("a", 1), ("b", 2)], SCHEMA)
-    with monkeypatch.context() as crash:
-        crash.setattr(table, "_file", lambda name: (_ for _ in ()).throw(OSError) if "-" in name else BatchTable._file(table, name))
-        with pytest.raises(OSError):
-            table.write(rows, 0)
-    assert table.read().count() == 0
-    table.write(rows, 0)
-    table.write(rows, 0)
-    assert _rows(table.read()) == [("a", 1, 0), ("b", 2, 0)]
+def test_a_repeated_batch_adds_only_what_is_missing(spark, scratch):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), (None, 2), ("b", 3)], SCHEMA)
+    write_batch(rows.where("v < 3").distinct(), f"{scratch}/t", 0)  # as far as a first run came
+    write_batch(rows, f"{scratch}/t", 0)
+    write_batch(rows, f"{scratch}/t", 0)
+    assert _rows(read_batches(spark, f"{scratch}/t", SCHEMA)) == _rows(rows.withColumn("batch", F.lit(0)))
+    assert read_batch(spark, f"{scratch}/t", SCHEMA, 1).count() == 0
 
 
-def test_upserts_write_changed_rows_and_read_the_newest(spark, scratch):
-    table = KeyedTable(spark, scratch, ["k"], SCHEMA, compact_after=3)
+def test_newest_rows_of_changed_keys(spark, scratch):
     expected = {}
-    for version in range(7):
-        changed = {None: version, f"k{version % 3}": version, "once" if version == 2 else "k0": version}
+    assert newest_rows(spark, f"{scratch}/t", SCHEMA, ["k"]).count() == 0
+    for batch in range(5):
+        changed = {None: batch, f"k{batch % 3}": batch}
         expected |= changed
-        table.upsert(spark.createDataFrame(list(changed.items()), SCHEMA), version)
-        assert dict(_rows(table.read())) == expected
-    kinds = [c.kind for c in table.batches.commits()]
-    assert kinds.count("whole") >= 1
-    second = [c for c in table.batches.commits() if c.batch == 1]
-    assert table.batches.read(second).count() == 3
-    wanted = spark.createDataFrame([(None, 0), ("once", 0), ("new", 0)], SCHEMA)
-    assert dict(_rows(table.read(keys_of=wanted))) == {None: 6, "once": 2}
+        write_batch(spark.createDataFrame(list(changed.items()), SCHEMA), f"{scratch}/t", batch)
+    assert dict(_rows(newest_rows(spark, f"{scratch}/t", SCHEMA, ["k"]))) == expected
+
+
+def test_events_are_added_once_even_after_half_a_batch(spark, small_dir, scratch):
+    events = valid_events(load_table(spark, small_dir, "game_events"))
+    add_new_events(events.where("seq % 3 = 0"), f"{scratch}/clean")
+    for _ in range(2):
+        add_new_events(events, f"{scratch}/clean")
+    assert clean_table(spark, f"{scratch}/clean").count() == events.distinct().count()
+    assert all(name.startswith("event_date=") for name in os.listdir(f"{scratch}/clean") if name[0] not in "._")
 
 
 def test_job_called_again_with_its_folder_adds_nothing_twice(spark, small_dir, scratch):
@@ -62,25 +63,12 @@ def test_job_called_again_with_its_folder_adds_nothing_twice(spark, small_dir, s
     assert _rows(streams.word_count_stream(spark, small_dir)) == _rows(text.word_count_batch(spark, small_dir))
 
 
-def test_second_sales_load_meets_the_first(spark, small_dir, scratch):
-    typed = sales.typed_sales(spark, small_dir)
-    table = KeyedTable(spark, f"{scratch}/sales", ["transaction_id"], MERGED_SCHEMA)
-    middle = load_table(spark, small_dir, "sales_feed").agg(F.max("seq")).first()[0] // 2
-    upsert_sales_load(table, typed.where(F.col("seq") > middle), 0)
-    merged = sales.sales_merge_by_transaction(spark, small_dir, scratch)
-    assert _rows(merged) == _rows(sales.merged_sales(spark, small_dir).select(*merged.columns))
-
-
 def test_daily_report_is_the_same_however_the_log_is_cut(spark, small_dir, scratch):
-    from eventflow.sources.tables import stream_table
-    from eventflow.streaming.activity import activity_updates, report_table
-    from eventflow.streaming.runner import run_available
-
     log = load_table(spark, small_dir, "game_events")
     log.repartition(4, "event_type", "seq").write.parquet(f"{scratch}/game_events.parquet")
     stream = stream_table(spark, scratch, "game_events", max_files_per_trigger=1)
-    run_available(spark, activity_updates(stream, f"{scratch}/job"))
-    assert _rows(report_table(spark, f"{scratch}/job").read()) == _rows(players.daily_activity_report(spark, small_dir))
+    run_available(activity_updates(stream, f"{scratch}/job"))
+    assert _rows(report_table(spark, f"{scratch}/job")) == _rows(players.daily_activity_report(spark, small_dir))
 
 
 def test_sales_files_keep_line_numbers_across_blocks(spark, scratch):
@@ -101,5 +89,5 @@ def test_sales_files_keep_line_numbers_across_blocks(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     expected = [("new shop+1/a.csv", i + 2, i) for i in range(2000)] + [("new shop+1/a.csv", 2003, 9), ("b.csv", 1, 5)]
     assert _rows(got) == sorted(expected, key=str)
-    refused = BatchTable(spark, f"{scratch}/job/quarantine", REFUSED).read().drop("batch")
+    refused = spark.read.parquet(f"{scratch}/job/quarantine").drop("batch")
     assert _rows(refused) == [("new shop+1/a.csv", 2002, "x,y", "expected 9 fields, got 2")]

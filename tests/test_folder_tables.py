@@ -10,7 +10,6 @@ import pytest
 from eventflow.plans import game_events, game_log, streams
 from eventflow.sources.schemas import GAME_EVENTS
 from eventflow.sources.tables import load_table, stream_table
-from eventflow.streaming.windows import windowed_event_counts
 
 TABLES = ["game_events", "number_feed", "text_lines", "cart_events"]
 
@@ -41,14 +40,6 @@ def test_same_rows_from_a_folder(spark, small_dir, parts, job):
     assert rows(parts) == rows(small_dir) != []
 
 
-def test_windows_stay_open_until_the_input_ends(spark, parts):
-    log = stream_table(spark, parts, "game_events", max_files_per_trigger=1)
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    out, _ = streams.closed_windows(spark, log, folder, lambda s: windowed_event_counts(s, "3 seconds"))
-    events = game_log.distinct_events(spark, parts, ["event_time"]).count()
-    assert sum(r["events"] for r in out.collect()) >= 0.9 * events
-
-
 def test_ingest_keeps_files_that_land_late(spark, parts):
     log = stream_table(spark, parts, "game_events", max_files_per_trigger=1)
     got = game_events.ingest_log(spark, log, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
@@ -57,10 +48,11 @@ def test_ingest_keeps_files_that_land_late(spark, parts):
 
 
 def test_known_late_row_is_counted(spark):
-    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     start = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
-    for i, seconds in enumerate([[0, 1, 60], [61], [2, 62]]):  # second 2 comes last but one
+    for i, seconds in enumerate([[0, 1, 60], [61], [2, 62], [63]]):  # second 2 comes too late
         rows = [(f"{i}-{s}", s, start, start + dt.timedelta(seconds=s), "PlayerOnline", *[None] * 7) for s in seconds]
-        spark.createDataFrame(rows, GAME_EVENTS).coalesce(1).write.mode("append").parquet(f"{base}/game_events.parquet")
-    rows = streams.stream_late_data(spark, base).collect()
-    assert {r["late_rows_dropped"] for r in rows} == {1} and sum(r["events"] for r in rows) == 5
+        spark.createDataFrame(rows, GAME_EVENTS).coalesce(1).write.mode("append").parquet(f"{folder}/game_events.parquet")
+        log = stream_table(spark, folder, "game_events", max_files_per_trigger=1)
+        found = streams.late_data_report(log, f"{folder}/job").collect()
+    assert {(r["events"], r["late_rows_dropped"]) for r in found} == {(2, 1)}

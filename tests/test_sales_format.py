@@ -1,8 +1,11 @@
 """Record text of sales orders and positional CSV binding."""
 
+import tempfile
+
 from pyspark.sql import functions as F
 
 from eventflow.functions.formats import sales_order_text
+from eventflow.plans import sales
 from eventflow.sources.sales import FIELDS, parse_sales_lines
 from eventflow.sources.schemas import SALES_HEADER, SALES_ORDER
 
@@ -52,23 +55,13 @@ def test_lines_bind_by_position_and_quarantine(spark):
 
 
 def test_reloading_a_file_leaves_the_merged_table_unchanged(spark, small_dir):
-    import tempfile
-
-    from eventflow.plans import sales
-    from eventflow.streaming.keyed_table import KeyedTable
-
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/sales"
     typed = sales.typed_sales(spark, small_dir)
-    files = sorted(r["file_name"] for r in spark.read.parquet(f"{small_dir}/sales_feed.parquet").select("file_name").distinct().collect())
-    first_half = set(files[: len(files) // 2])
-    with_file = typed.join(
-        spark.read.parquet(f"{small_dir}/sales_feed.parquet").select("seq", "file_name"), "seq"
-    )
-    table = KeyedTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t", ["transaction_id"], sales.MERGED_SCHEMA)
-    sales.upsert_sales_load(table, with_file.where(F.col("file_name").isin(*first_half)).drop("file_name"), 1)
-    sales.upsert_sales_load(table, with_file.where(~F.col("file_name").isin(*first_half)).drop("file_name"), 2)
-    after_all = sorted(tuple(r) for r in table.read().collect())
-    sales.upsert_sales_load(table, with_file.where(F.col("file_name").isin(*first_half)).drop("file_name"), 3)
-    again = sorted(tuple(r) for r in table.read().collect())
-    assert after_all == again
-    merged = sorted(tuple(r) for r in sales.merged_sales(spark, small_dir).collect())
-    assert sorted(r[1:] for r in after_all) == merged
+    middle = typed.agg(F.max("seq")).first()[0] // 2
+    late, early = typed.where(F.col("seq") > middle), typed.where(F.col("seq") <= middle)
+    expected = sorted(map(str, sales.merged_sales(spark, small_dir).collect()))
+    sales.merge_sales(late, path)
+    assert sorted(map(str, sales.merge_sales(early, path).collect())) == expected
+    lines = spark.read.parquet(path).count()
+    assert sorted(map(str, sales.merge_sales(late, path).collect())) == expected
+    assert spark.read.parquet(path).count() == lines

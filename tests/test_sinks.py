@@ -23,6 +23,8 @@ def test_one_writer_when_asked_and_no_silent_overwrite(spark):
     with pytest.raises(AnalysisException):
         write_lines(df, F.col("n"), path)
     write_lines(df.where("n < 0"), F.col("n"), path, writers=3, overwrite=True)
+    kept = [p for p in os.listdir(os.path.dirname(path)) if p.startswith("lines.replaced-")]
+    assert [spark.read.text(os.path.join(os.path.dirname(path), p)).count() for p in kept] == [205]
     assert sorted(r["n"] for r in lines_as(spark, path, "n", "bigint").collect()) == list(range(-5, 0))
 
 

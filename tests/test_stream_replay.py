@@ -1,8 +1,5 @@
-"""Streams delivered in many micro-batches, stopped halfway and resumed from
-their checkpoints, end with the batch results (windowed counts within the
-late-data allowance)."""
+"""Stream jobs called while their input grows: each call goes on where the last one stopped."""
 
-import glob
 import os
 import tempfile
 import time
@@ -10,36 +7,23 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from eventflow.plans import game_windows, numbers, streams, text
-from eventflow.plans.streams import run_appended
-from eventflow.sources.schemas import GAME_EVENTS
-from eventflow.sources.tables import stream_table
-from eventflow.streaming.end_of_input import EndOfInput
-from eventflow.streaming.keyed_table import KeyedTable
-from eventflow.streaming.runner import run_available
-from eventflow.streaming.upserts import WORD_TOTALS, word_count_updates
-from eventflow.streaming.windows import windowed_event_counts
+from eventflow.functions.numbers import is_even
+from eventflow.operators.words import word_totals
+from eventflow.plans import game_events, game_windows, live, numbers, players, streams, text
+from eventflow.plans.game_log import distinct_events
+from eventflow.plans.sql import statement
+from eventflow.sources.tables import load_table, stream_table
+from eventflow.streaming.replay import replayed
+from eventflow.streaming.runner import run_appended, run_together
+from eventflow.streaming.state import running_reduce_stream
+from eventflow.streaming.tables import newest_rows
+from eventflow.streaming.upserts import WORD_TOTALS, changed_rows
+from tests.compare import assert_same_rows, duckdb_result
 
-CHUNKS = 6
-
-
-def _chunks(base, name, folder, parts=CHUNKS, order="seq"):
-    """Cut a table into files ordered by ``order``, oldest first."""
-    table = pq.read_table(f"{base}/{name}.parquet").sort_by(order)
-    size = -(-table.num_rows // parts)
-    paths = []
-    for i in range(parts):
-        path = os.path.join(folder, f"part-{i:03d}.parquet")
-        paths.append((path, table.slice(i * size, size)))
-    return paths
-
-
-def _land(paths):
-    for path, piece in paths:
-        pq.write_table(piece, path)
-        time.sleep(0.05)
+ORDER = {"cart_events": "event_id"}
 
 
 @pytest.fixture
@@ -48,241 +32,158 @@ def scratch():
 
 
 def _rows(df, *cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
-
-
-def test_word_count_stream_survives_restart(spark, small_dir, scratch):
-    inbox = os.path.join(scratch, "in")
-    os.makedirs(inbox)
-    files = _chunks(small_dir, "text_lines", inbox)
-    lines = stream_table(spark, inbox, None, max_files_per_trigger=1, schema_of="text_lines")
-    table = KeyedTable(spark, os.path.join(scratch, "totals"), ["word"], WORD_TOTALS)
-    checkpoint = os.path.join(scratch, "checkpoint")
-    _land(files[:2])
-    run_available(spark, word_count_updates(lines, table, checkpoint))
-    halfway = {r["word"]: r["count"] for r in table.read().collect()}
-    _land(files[2:])
-    run_available(spark, word_count_updates(lines, table, checkpoint))
-    final = {r["word"]: r["count"] for r in table.read().collect()}
-    expected = {r["word"]: r["count"] for r in text.word_count_batch(spark, small_dir).collect()}
-    assert final == expected
-    assert all(final[w] >= c for w, c in halfway.items())
-
-
-def test_windows_stay_within_late_allowance(spark, small_dir, scratch):
-    inbox = os.path.join(scratch, "in")
-    os.makedirs(inbox)
-    files = _chunks(small_dir, "game_events", inbox)
-    log = stream_table(spark, inbox, None, max_files_per_trigger=1, schema_of="game_events")
-    job = os.path.join(scratch, "job")
-    _land(files[:3])
-    end = EndOfInput(spark, f"{job}/control", GAME_EVENTS, "event_time")
-    result = windowed_event_counts(end.attach(log), "3 seconds")
-    writer = (
-        result.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", f"{job}/checkpoint").option("path", f"{job}/output")
-    )
-    run_available(spark, writer)
-    _land(files[3:])
-    run_available(spark, writer)
-    end.close()
-    run_available(spark, writer)
-    got = {r["window_start"]: r["registrations"] for r in spark.read.parquet(f"{job}/output").collect()}
-
-    exact = {r["window_start"]: r["registrations"] for r in game_windows.tumbling_registrations(spark, small_dir).collect()}
+    return sorted((tuple(r) for r in (df.select(*cols) if cols else df).collect()), key=str)
+
+
+def _grown(base, name, folder, cuts=(0, 0.5, 1)):
+    """Let a table's rows land in ``folder`` file by file, in order; yields after each file."""
+    table = pq.read_table(f"{base}/{name}.parquet").sort_by(ORDER.get(name, "seq"))
+    os.makedirs(f"{folder}/{name}.parquet")
+    for start, stop in zip(cuts, cuts[1:]):
+        a, b = int(start * table.num_rows), int(stop * table.num_rows)
+        pq.write_table(table.slice(a, b - a), f"{folder}/{name}.parquet/part-{a:09}.parquet")
+        time.sleep(0.01)
+        yield
+
+
+def _called_twice(job, spark, base, name, scratch):
+    """The result of a job that is called when half of its table is there, and again with all of it."""
+    for _ in _grown(base, name, f"{scratch}/in"):
+        result = job(spark, f"{scratch}/in", f"{scratch}/job")
+        result.count()
+    return result
+
+
+@pytest.mark.parametrize(
+    "job, name",
+    [
+        (streams.stream_running_sum_by_parity, "number_feed"), (streams.stream_count_trigger_registrations, "game_events"),
+        (streams.fizzbuzz_file_sink, "number_feed"), (streams.word_count_stream, "text_lines"), (streams.cart_contents, "cart_events"),
+        (game_events.game_event_ingest, "game_events"), (players.daily_activity_report, "game_events"), (live.live_game_board, "game_events"),
+    ],
+    ids=lambda x: getattr(x, "__name__", x),
+)
+def test_second_call_goes_on(spark, small_dir, scratch, job, name):
+    got = _called_twice(job, spark, small_dir, name, scratch)
+    assert_same_rows(got.toPandas(), duckdb_result(statement(job.__name__), small_dir))
+
+
+@pytest.fixture(scope="module")
+def late_windows(spark, small_dir):
+    """Start of the 3-second window of each late event."""
     late = game_windows.late_rows_report(spark, small_dir)
-    events = game_windows.distinct_events(spark, small_dir, ["event_time", "event_type"])
-    late_rows = late.select("event_id").join(events, "event_id").withColumn(
-        "window_start", F.window("event_time", "3 seconds").start
-    )
-    late_regs = {r["window_start"]: r["n"] for r in late_rows.groupBy("window_start").agg(
-        F.count_if(F.col("event_type") == "PlayerRegistered").alias("n")).collect()}
-    late_all = {r["window_start"]: r["n"] for r in late_rows.groupBy("window_start").count().withColumnRenamed("count", "n").collect()}
-    window_sizes = {r["window_start"]: r["n"] for r in events.groupBy(F.window("event_time", "3 seconds").start.alias("window_start")).agg(F.count("*").alias("n")).collect()}
-
-    assert set(got) <= set(exact)
-    for start, value in exact.items():
-        if start not in got:
-            assert late_all.get(start, 0) == window_sizes[start], start
-            continue
-        assert value - late_regs.get(start, 0) <= got[start] <= value, start
-
-
-def test_ingest_resumes_without_lost_or_repeated_rows(spark, small_dir, scratch):
-    from eventflow.plans import game_events
-
-    inbox = os.path.join(scratch, "in")
-    os.makedirs(inbox)
-    files = _chunks(small_dir, "game_events", inbox, parts=7)
-    log = stream_table(spark, inbox, None, max_files_per_trigger=1, schema_of="game_events")
-    folder = os.path.join(scratch, "ingest")
-    _land(files[:3])
-    game_events.ingest_log(spark, log, folder)
-    _land(files[3:])
-    clean = game_events.ingest_log(spark, log, folder)
-    expected = game_events.clean_log(spark, small_dir)
-    key = lambda r: r["event_id"]
-    assert sorted(clean.collect(), key=key) == sorted(expected.collect(), key=key)
-    quarantine = spark.read.parquet(os.path.join(folder, "quarantine"))
-    assert quarantine.count() == game_events.game_event_quarantine(spark, small_dir).count()
-    attempts = glob.glob(os.path.join(folder, "clean", "batch=*", "attempt=*"))
-    assert len(attempts) == 7
-    assert all(p.startswith("event_date=") for a in attempts for p in os.listdir(a) if not p.startswith(("_", ".")))
+    return {r[0] for r in late.select(F.window("event_time", "3 seconds").start).collect()}
+
+
+@pytest.mark.parametrize(
+    "stream, batch, start, value",
+    [
+        (streams.stream_tumbling_registrations, game_windows.tumbling_registrations, "window_start", "registrations"),
+        (streams.stream_tumbling_rows_by_type, game_windows.tumbling_rows_by_type, "window_start", "events"),
+        (streams.stream_window_lines_by_type, game_windows.window_lines_by_type, "window_start", "line"),
+    ],
+    ids=lambda x: getattr(x, "__name__", ""),
+)
+def test_open_windows_go_on(spark, small_dir, scratch, late_windows, stream, batch, start, value):
+    """After half the log, and after all of it, results differ from the batch job's only in windows of late events."""
+    for _ in _grown(small_dir, "game_events", f"{scratch}/in"):
+        got = set(map(str, stream(spark, f"{scratch}/in", f"{scratch}/job").collect()))
+        expected = {str(r): r[start] for r in batch(spark, f"{scratch}/in").collect()}
+        missing = {expected[r] for r in expected.keys() - got}
+        assert missing <= late_windows and len(got) >= 0.9 * len(expected)
+
+
+def test_sliding_windows_sessions_and_aggregates_go_on(spark, small_dir, scratch):
+    """Counted events stay within what may be late."""
+    events = distinct_events(spark, small_dir, ["event_time"]).count()
+    late = game_windows.late_rows_report(spark, small_dir).count()
+    total = lambda df, column: df.agg(F.sum(column)).first()[0]
+    sessions = _called_twice(streams.stream_session_registrations, spark, small_dir, "game_events", f"{scratch}/a")
+    assert events - 2 * late <= total(sessions, "events") <= events
+    registrations = total(game_windows.tumbling_registrations(spark, small_dir), "registrations")
+    sliding = _called_twice(streams.stream_sliding_registrations, spark, small_dir, "game_events", f"{scratch}/b")
+    assert 3 * (registrations - late) <= total(sliding, "registrations") <= 3 * registrations
+    counted = _called_twice(streams.stream_registrations_aggregate, spark, small_dir, "game_events", f"{scratch}/c")
+    assert registrations - late <= total(counted, "registrations") <= registrations
+
+
+def test_whole_log_at_once_equals_the_batch_aggregate(spark, small_dir):
+    stream = streams.stream_registrations_aggregate(spark, small_dir)
+    assert _rows(stream) == _rows(game_windows.tumbling_registrations_aggregate(spark, small_dir))
+
+
+def test_late_rows_are_counted_alike_with_and_without_a_stop(spark, small_dir, scratch):
+    log = distinct_events(spark, small_dir, ["seq", "event_type", "event_time"])
+    replayed(log, "seq", f"{scratch}/all", 32)
+    files = sorted(f for f in os.listdir(f"{scratch}/all/slices") if f.startswith("part-"))
+
+    def report(calls):
+        """Late rows after the files have come in ``calls`` portions."""
+        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        os.makedirs(f"{folder}/in")
+        for call in range(calls):
+            for name in files[call * len(files) // calls : (call + 1) * len(files) // calls]:
+                os.link(f"{scratch}/all/slices/{name}", f"{folder}/in/{name}")
+            stream = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/in")
+            found = streams.late_data_report(stream, f"{folder}/job")
+        return _rows(found)
+
+    straight = report(1)
+    assert straight == report(2) and straight[0][-1] > 0
+
+
+def test_replay_rises_and_takes_up_new_rows(spark, scratch):
+    for _ in range(2):  # nothing is added twice
+        stream = replayed(spark.range(100).repartition(7), "id", scratch, 5)
+    stream = replayed(spark.range(160).repartition(7), "id", scratch, 3)
+    batches = []
+    query = stream.writeStream.foreachBatch(lambda rows, _: batches.append([r[0] for r in rows.collect()]))
+    run_together([query.option("checkpointLocation", f"{scratch}/checkpoint")])
+    assert len(batches) >= 6 and [i for ids in batches for i in sorted(ids)] == list(range(160))
+
+
+def test_one_failing_output_stops_all(spark, small_dir, scratch):
+    log = stream_table(spark, small_dir, "game_events")
+
+    def fail(rows, _):
+        raise ValueError("no room")
+
+    failing = log.writeStream.foreachBatch(fail).option("checkpointLocation", f"{scratch}/a")
+    slow = log.writeStream.foreachBatch(lambda rows, _: time.sleep(5)).option("checkpointLocation", f"{scratch}/b")
+    with pytest.raises(StreamingQueryException, match="no room"):
+        run_together([slow, failing])
+    assert not spark.streams.active
 
 
 def test_user_reduce_on_a_stream_equals_the_batch_sum(spark, small_dir, scratch):
-    from eventflow.functions.numbers import is_even
-    from eventflow.streaming.state import running_reduce_stream
-
-    inbox = os.path.join(scratch, "in")
-    os.makedirs(inbox)
-    files = _chunks(small_dir, "number_feed", inbox, parts=4)
-    numbers_stream = stream_table(spark, inbox, None, max_files_per_trigger=1, schema_of="number_feed")
-    keyed = numbers_stream.where(F.col("n").isNotNull()).withColumn("is_even", is_even(F.col("n")))
-    reduced = running_reduce_stream(keyed, lambda a, b: a + b, "n", "seq", ["is_even"], "running_sum", "bigint")
-    job = os.path.join(scratch, "job")
-    _land(files[:2])
-    run_appended(spark, reduced, job)
-    _land(files[2:])
-    out = run_appended(spark, reduced, job)
-    expected = numbers.running_sum_by_parity(spark, small_dir)
+    for _ in _grown(small_dir, "number_feed", f"{scratch}/in"):
+        stream = stream_table(spark, f"{scratch}/in", "number_feed")
+        keyed = stream.where(F.col("n").isNotNull()).withColumn("is_even", is_even(F.col("n")))
+        reduced = running_reduce_stream(keyed, lambda a, b: a + b, "n", "seq", ["is_even"], "running_sum", "bigint")
+        out = run_appended(reduced, f"{scratch}/job")
     cols = ("seq", "is_even", "n", "running_sum")
-    assert _rows(out, *cols) == _rows(expected, *cols)
-
-
-def test_parallel_running_sum_survives_restart(spark, small_dir, scratch):
-    from eventflow.functions.numbers import is_even
-    from eventflow.streaming.scans import running_sum_updates
-
-    inbox = os.path.join(scratch, "in")
-    os.makedirs(inbox)
-    files = _chunks(small_dir, "number_feed", inbox)
-    stream = stream_table(spark, inbox, None, max_files_per_trigger=1, schema_of="number_feed")
-    keyed = stream.where(F.col("n").isNotNull()).select("seq", is_even(F.col("n")).alias("is_even"), "n")
-    folder = os.path.join(scratch, "job")
-    _land(files[:3])
-    run_available(spark, running_sum_updates(keyed, "n", ["is_even"], "seq", "running_sum", folder))
-    _land(files[3:])
-    run_available(spark, running_sum_updates(keyed, "n", ["is_even"], "seq", "running_sum", folder))
-    cols = ("seq", "is_even", "n", "running_sum")
-    out = spark.read.parquet(os.path.join(folder, "output"))
     assert _rows(out, *cols) == _rows(numbers.running_sum_by_parity(spark, small_dir), *cols)
 
 
-def test_parallel_count_trigger_survives_restart_and_split_copies(spark, small_dir, scratch):
-    from eventflow.streaming.scans import count_trigger_updates
-
-    inbox = os.path.join(scratch, "in")
-    os.makedirs(inbox)
-    files = _chunks(small_dir, "game_events", inbox, parts=9)
-    stream = stream_table(spark, inbox, None, max_files_per_trigger=1, schema_of="game_events")
-    folder = os.path.join(scratch, "job")
-    _land(files[:4])
-    run_available(spark, count_trigger_updates(stream, folder))
-    _land(files[4:])
-    run_available(spark, count_trigger_updates(stream, folder))
-    out = spark.read.parquet(os.path.join(folder, "output"))
-    expected = game_windows.count_trigger_registrations(spark, small_dir)
-    assert _rows(out, "events_seen", "registrations") == _rows(expected, "events_seen", "registrations")
-
-
-def _session_rows(spark, folder):
-    out = spark.read.parquet(os.path.join(folder, "output"))
-    return sorted(tuple(r) for r in out.select("session_start", "session_end", "events", "registrations").collect())
-
-
-def test_stream_sessions_same_with_or_without_restart(spark, small_dir, scratch):
-    from eventflow.streaming.sessions import session_updates
-
-    inbox = os.path.join(scratch, "in")
-    os.makedirs(inbox)
-    files = _chunks(small_dir, "game_events", inbox, parts=5)
-
-    def run(folder, steps):
-        log = stream_table(spark, inbox, None, max_files_per_trigger=1, schema_of="game_events")
-        end = EndOfInput(spark, f"{folder}/control", GAME_EVENTS, "event_time")
-        for step in steps:
-            step()
-            run_available(spark, session_updates(end.attach(log), folder))
-        end.close()
-        run_available(spark, session_updates(end.attach(log), folder))
-        return _session_rows(spark, folder)
-
-    restarted = run(os.path.join(scratch, "a"), [lambda: _land(files[:2]), lambda: _land(files[2:])])
-    straight = run(os.path.join(scratch, "b"), [lambda: None])
-    assert restarted == straight
-    events = game_windows.distinct_events(spark, small_dir, ["event_time"]).count()
-    counted = sum(r[2] for r in restarted)
-    assert 0.9 * events <= counted <= events
-    starts = [r[0] for r in restarted]
-    assert len(starts) == len(set(starts))
-
-
-def test_cart_contents_upsert_survives_restart(spark, odd_dir, scratch):
-    from eventflow.streaming.upserts import CART_CONTENTS, cart_contents_updates
-    from tests.compare import assert_same_rows, duckdb_result
-    from eventflow.plans.sql import statement
-
-    inbox = os.path.join(scratch, "in")
-    os.makedirs(inbox)
-    files = _chunks(odd_dir, "cart_events", inbox, parts=5, order="event_id")
-    events = stream_table(spark, inbox, None, max_files_per_trigger=1, schema_of="cart_events")
-    table = KeyedTable(spark, os.path.join(scratch, "contents"), ["user_id", "sku"], CART_CONTENTS)
-    checkpoint = os.path.join(scratch, "checkpoint")
-    _land(files[:2])
-    run_available(spark, cart_contents_updates(events, table, checkpoint))
-    _land(files[2:])
-    run_available(spark, cart_contents_updates(events, table, checkpoint))
-    assert_same_rows(table.read().toPandas(), duckdb_result(statement("cart_contents"), odd_dir))
-
-
-def test_fizzbuzz_sink_survives_restart(spark, odd_dir, scratch):
-    from eventflow.functions.numbers import fizzbuzz
-
-    inbox = os.path.join(scratch, "in")
-    os.makedirs(inbox)
-    files = _chunks(odd_dir, "number_feed", inbox, parts=4)
-    numbers_stream = stream_table(spark, inbox, None, max_files_per_trigger=1, schema_of="number_feed")
-    kept = numbers_stream.where(F.col("n").isNotNull() & (fizzbuzz(F.col("n")) == "fizzbuzz"))
-    out = os.path.join(scratch, "out")
-
-    def run():
-        writer = (
-            kept.select(F.col("n").cast("string").alias("value")).writeStream.format("text")
-            .option("checkpointLocation", os.path.join(scratch, "checkpoint")).option("path", out)
-        )
-        run_available(spark, writer)
-
-    _land(files[:2])
-    run()
-    _land(files[2:])
-    run()
-    got = sorted(int(r["value"]) for r in spark.read.text(out).collect())
-    expected = sorted(r["n"] for r in spark.read.parquet(f"{odd_dir}/number_feed.parquet").where("n % 15 = 0").collect())
-    assert got == expected
-
-
 def test_word_totals_follow_a_running_stream(spark, small_dir, scratch):
-    inbox = os.path.join(scratch, "in")
-    os.makedirs(inbox)
-    files = _chunks(small_dir, "text_lines", inbox, parts=2)
-    table = KeyedTable(spark, os.path.join(scratch, "totals"), ["word"], WORD_TOTALS)
-    _land(files[:1])
-    lines = stream_table(spark, inbox, None, schema_of="text_lines")
-    query = word_count_updates(lines, table, os.path.join(scratch, "checkpoint")).start()
+    landing = _grown(small_dir, "text_lines", f"{scratch}/in")
+    next(landing)
+    totals = word_totals(stream_table(spark, f"{scratch}/in", "text_lines"))
+    query = changed_rows(totals, f"{scratch}/totals", f"{scratch}/checkpoint").start()
     try:
         query.processAllAvailable()
-        assert table.read().count() > 0
-        _land(files[1:])
+        assert newest_rows(spark, f"{scratch}/totals", WORD_TOTALS, ["word"]).count() > 0
+        next(landing)
         query.processAllAvailable()
         assert query.isActive
     finally:
         query.stop()
-    assert _rows(table.read(), "word", "count") == _rows(text.word_count_batch(spark, small_dir), "word", "count")
+    totals = newest_rows(spark, f"{scratch}/totals", WORD_TOTALS, ["word"])
+    assert _rows(totals) == _rows(text.word_count_batch(spark, small_dir))
 
 
 def test_stream_jobs_run_from_any_thread(spark, small_dir):
     """A new thread has no active session; jobs use the one they are given."""
     with ThreadPoolExecutor(1) as pool:
         rows = pool.submit(lambda: streams.fizzbuzz_file_sink(spark, small_dir).count()).result()
-    assert rows == spark.read.parquet(f"{small_dir}/number_feed.parquet").where("n % 15 = 0").count()
+    assert rows == load_table(spark, small_dir, "number_feed").where("n % 15 = 0").count()
