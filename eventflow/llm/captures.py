@@ -25,19 +25,29 @@ from eventflow.llm.common import read, saved, small_or_plain
 
 #: Payloads from this size on are stored once; later copies refer to the stored record.
 SHARED_FROM = 1000
-#: Captures per compressed index block, and records per archive file.
-BLOCK_LINES, FILE_RECORDS = 3000, 4000
+#: Captures per compressed index block.
+BLOCK_LINES = 3000
+#: Records are written in bundles of about so many bytes, and so many bundles to an archive file: 64 MB, of which a
+#: task that reads records back holds one at a time.
+BUNDLE_BYTES, FILE_BUNDLES = 4 << 20, 16
 DATE = "2026-01-01T00:00:00Z"  #: capture time of pages that come without one
 
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def url_key(url: str | None) -> str:
-    """The sort key of ``url``: its host reversed, then path and query, in lower case."""
-    parts = urlsplit((url or "").strip().lower()) if url and "[" not in url else urlsplit("")
+    """The sort key of ``url``: its host reversed, then path and query, in lower case.
+
+    A URL that cannot be taken apart is its own key.
+    """
+    plain = (url or "").strip().lower()
+    try:
+        parts = urlsplit(plain)
+    except ValueError:  # an unclosed bracket, or a host that turns into another when normalised
+        return plain
     host = parts.netloc.rsplit("@", 1)[-1].partition(":")[0]
     if not host:
-        return (url or "").strip().lower()
+        return plain
     return ",".join(reversed(host.removeprefix("www.").split("."))) + ")" + (parts.path or "/") + (f"?{parts.query}" if parts.query else "")
 
 
@@ -118,21 +128,30 @@ def write_archives(pages: DataFrame) -> str:
         )
     )
 
-    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def bundles(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def bundle() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([b"".join(held).removesuffix(b"\0")], pa.binary())], names=["bundle"])
+
         for batch in parts:
-            for start in range(0, batch.num_rows, 256):
-                made = []
-                for row in batch.slice(start, 256).to_pylist():
-                    packer = zlib.compressobj(6, zlib.DEFLATED, 31)
-                    raw = record(row["page_id"], row["url"], row["payload"], row["digest"], row["refers_to"])
-                    made.append((packer.compress(raw) + packer.flush()).removesuffix(b"\0"))
-                yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], names=["member"])
+            for start in range(batch.num_rows):
+                row = batch.slice(start, 1).to_pylist()[0]
+                packer = zlib.compressobj(6, zlib.DEFLATED, 31)
+                raw = record(row["page_id"], row["url"], row["payload"], row["digest"], row["refers_to"])
+                held.append(packer.compress(raw) + packer.flush())
+                size += len(held[-1])
+                if size >= BUNDLE_BYTES:
+                    yield bundle()
+                    held, size = [], 0
+        if held:
+            yield bundle()
 
     # Spark's own writer commits the files, on any storage.  It ends each row with a zero byte: the last byte of a
     # gzip member below 16 MB, taken off above, and padding that readers skip after a longer one.
     folder = job_dir(pages.sparkSession, "warc")
-    members = rows.mapInArrow(batches, "member binary").select(F.col("member").cast("string"))
-    members.write.option("lineSep", "\0").option("maxRecordsPerFile", FILE_RECORDS).text(folder)
+    written = rows.mapInArrow(bundles, "bundle binary").select(F.col("bundle").cast("string"))
+    written.write.option("lineSep", "\0").option("maxRecordsPerFile", FILE_BUNDLES).text(folder)
     return folder
 
 
@@ -246,7 +265,7 @@ def read_captures(spark: SparkSession, folder: str, index: DataFrame) -> DataFra
                 )
 
     spots = index.select("lines").mapInArrow(ranges, "file string, offset long, length long")
-    # A file holds a bounded number of records, so its list of ranges is small.
+    # A file holds a bounded number of bytes, so its list of ranges is small.
     by_file = saved(spots.groupBy("file").agg(F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("spots")), "ranges")
     names = ["page_id", "url", "payload", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     types = [pa.int64(), pa.string(), pa.binary(), pa.int64(), pa.string(), pa.string(), pa.int64()]
@@ -267,7 +286,7 @@ def read_captures(spark: SparkSession, folder: str, index: DataFrame) -> DataFra
                         [pa.array([r[n] for r in found], t) for n, t in zip(names, types)], names=names
                     )
 
-    whole = _files(spark, folder).join(small_or_plain(by_file, 16 * FILE_RECORDS), F.col("path") == F.col("file"))
+    whole = _files(spark, folder).join(small_or_plain(by_file, 16 * F.size("spots")), F.col("path") == F.col("file"))
     return whole.select("content", "spots").mapInArrow(
         records,
         "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long",

@@ -233,6 +233,24 @@ def test_archives_round_trip(spark):
     assert payloads == {b"<p>1</p>", b"<p>again</p>"}
 
 
+def test_archives_of_odd_pages(spark, monkeypatch):
+    monkeypatch.setattr(captures, "BUNDLE_BYTES", 600)
+    monkeypatch.setattr(captures, "FILE_BUNDLES", 2)
+    urls = ["http://a]b.com/", "http://shop℀x.com/", "//", "http://", "mailto:x", " ", "HTTP://WWW.Ab.com:80", "http://[::1]/x", None]
+    rows = [(i % 30, urls[i % len(urls)], f"<p>{i % 30}</p>") for i in range(60)]  # every page_id twice
+    df = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    folder = captures.write_archives(df)
+    assert len([f for f in os.listdir(folder) if f.startswith("part-")]) > 5
+    index = captures.write_index(spark, folder)
+    found = captures.read_captures(spark, folder, index).collect()
+    assert sorted((r["page_id"], r["payload"].decode()) for r in found) == sorted((i, html) for i, _, html in rows)
+    assert {r["page_id"] for r in map(lambda c: captures.fetch(spark, c), captures.lookup(index, urls[1]))} == {
+        i for i, url, _ in rows if url == urls[1]
+    }
+    empty = captures.write_archives(df.where("false"))
+    assert captures.read_captures(spark, empty, captures.write_index(spark, empty)).count() == 0
+
+
 def test_labeller_on_pages_it_has_not_seen():
     rng = random.Random(77)
     pages = [page for page in (main_text.compose(rng) for _ in range(300)) if page[0]]
