@@ -30,8 +30,15 @@ from eventflow.streaming.upserts import CART_CONTENTS, WORD_TOTALS, cart_totals,
 from eventflow.streaming.window_functions import finished_windows
 from eventflow.streaming.windows import windows_so_far, with_event_time
 
-#: Micro-batches of a log that is replayed to find late rows: a row is late only if it comes two batches too late.
-SLICES = 32
+#: Micro-batches of a log that is replayed to find late rows.  The watermark moves once per batch.
+SLICES = 12
+
+#: A batch refuses rows by the watermark of the one before, not of the last but one, as a single stateful operator may.
+#: Without empty batches the watermark moves alike whether or not the job is stopped in between.
+PROMPT_WATERMARK = {
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 def _log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,8 +82,7 @@ def late_data_report(events: DataFrame, folder: str) -> DataFrame:
     result = counts.select(
         "event_type", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "events"
     )
-    # Without empty batches the watermark moves alike whether or not the job is stopped in between.
-    with settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+    with settings(spark, PROMPT_WATERMARK):
         dropped = run_counting_late(spark, to_parquet(result, folder), f"{folder}/late")
     closed = read_parquet_output(spark, f"{folder}/output", result.schema)
     return closed.withColumn("late_rows_dropped", F.lit(dropped).cast("long"))
