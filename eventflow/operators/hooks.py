@@ -154,7 +154,7 @@ def running_reduce(
     is cut into ordered ranges, each (key, range) is folded in its own task,
     the per-range results are folded in range order into offsets (a table of
     ranges times keys), and each range is folded again seeded by its offset.
-    Keys must not be null.
+    A null key is a key like any other.
     """
     keys = list(keys)
     order_by = list(order_by)
