@@ -1,16 +1,15 @@
 """Remove byte strings that occurred before, anywhere in the corpus.
 
-Sorting every suffix of a corpus would move several times its size, so the
-suffix order is built bucket by bucket, and only where two suffixes can agree:
+Sorting every suffix of a corpus would move several times its size, so strings
+are brought together by their contents, and only where two can be equal:
 
 1. Each 100-byte string is assigned to its anchor, the 32 bytes in it with the
    smallest hash.  Equal strings have equal anchors at equal distance.
 2. Neighbouring strings with one anchor form a span.  Of spans equal as a
    whole, all but the first are repeats; unique anchors need no more work.
-3. Where one anchor stands in different surroundings, its strings are sorted in
-   a bucket of their own.  The sort looks at the few bytes outside a cover
-   sample, and settles ties by the precomputed ranks of the 75 bytes from each
-   string's first sample position on.
+3. Where one anchor stands in different surroundings, its strings share a bucket
+   with those of equal surroundings and are grouped there by their bytes, most of
+   them through ranks given to every 25th byte from the anchor.
 4. An anchor with very many spans, such as one at the edge of a passage that
    much of the corpus shares, would fill one bucket without end.  Its strings
    are dealt one by one, by a hash of all their bytes.
