@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -22,8 +23,10 @@ from pyspark.sql import types as T
 from eventflow.llm.blocks import Block, blocks_of
 from eventflow.llm.common import read
 
-PATH_SIZE, WORD_SIZE, HIDDEN = 256, 16, 12
+PATH_SIZE, WORD_SIZE, HIDDEN = 256, 256, 12
 SIZE = PATH_SIZE + WORD_SIZE + 4
+WORD_WEIGHT = 4.0
+_WORD = re.compile(r"\w+|©")
 #: Pages composed for training, and passes over them.
 TRAINING_PAGES, PASSES = 1200, 8
 
@@ -42,14 +45,46 @@ OTHER = [
     "div recommended", "div partner", "div top bar",
 ]
 
+#: Wording of what stands beside articles: notices, adverts, comments, legal lines, forms, links to other pages.
+SIDE_TEXTS = [
+    "we use cookies on this website to improve your experience accept all cookies or manage your settings consent "
+    "to our partners see the privacy policy for more by continuing to browse this site you agree to our use of cookies",
+    "buy now and save big sale this week only free shipping on your order shop today limited offer half price deal "
+    "get your discount advertisement sponsored best prices order online save money new customers only while stocks last",
+    "great article thanks for sharing i agree with you reply posted by a reader comment says i love this i was there "
+    "thank you so much for this report likes log in to comment i think you are wrong my friend wrote ago reply",
+    "© copyright © all rights reserved terms of use privacy policy contact us about us imprint no part of this site may be "
+    "reproduced without permission registered trademark ltd inc legal notice this page is for information only disclaimer",
+    "subscribe to our newsletter enter your email address sign up for free get the latest news in your inbox every "
+    "morning log in register create an account forgot your password unsubscribe at any time become a member",
+    "related articles read more most popular you may also like share this story on social media follow us next page "
+    "previous page back to top see also more from this author recommended for you trending now",
+]
+COMMON = "the of and to a in that it is was for on with as at by from but they had his her which were been their one after when two who".split()
+
 
 def compose(rng: random.Random) -> tuple[list[Block], list[bool]]:
-    """A page's blocks and whether each is main text.  Words are random letters, so only structure and measures tell."""
+    """A page's blocks and whether each is main text.
+
+    Side content is told by its elements' names, its wording, or both.  All other
+    words are common ones or random letters.
+    """
 
-    def words(low: int, high: int) -> str:
-        made = ["".join(rng.choices("etaoinshrdlu", k=rng.randint(1, 9))) for _ in range(rng.randint(low, high))]
+    def words(low: int, high: int, side: str = "") -> str:
+        made = [
+            rng.choice(COMMON) if rng.random() < 0.3 else "".join(rng.choices("etaoinshrdlu", k=rng.randint(1, 9)))
+            for _ in range(rng.randint(low, high))
+        ]
+        if side:
+            told = side.split()
+            for _ in range(rng.randint(1, 3)):
+                start = rng.randrange(len(told) - 4)
+                made += told[start : start + rng.randint(4, 10)]
         return " ".join(made).capitalize() + rng.choice([".", ".", ""])
 
+    def neutral() -> str:
+        return rng.choice(["div", "div", "section", "p"])
+
     blocks: list[Block] = []
     labels: list[bool] = []
     outer = ("html", "body", *rng.choice([(), (), ("div",), ("div wrapper",), ("div page", "div container")]))
@@ -59,6 +94,11 @@ def compose(rng: random.Random) -> tuple[list[Block], list[bool]]:
         labels.append(label)
 
     def other(around: tuple[str, ...]) -> None:
+        if rng.random() < 0.4:
+            holder, told = (*around, neutral()), rng.choice(SIDE_TEXTS)
+            for _ in range(rng.randint(1, 2)):
+                add((*holder, *rng.choice([(), ("p",), ("div",), ("span",)])), words(0, 4, told), False)
+            return
         holder = (*around, rng.choice(OTHER))
         if rng.random() < 0.5:
             inner = rng.choice([("ul", "li", "a"), ("a",), ("ul", "li"), ("p", "a")])
@@ -75,8 +115,13 @@ def compose(rng: random.Random) -> tuple[list[Block], list[bool]]:
         for i in range(rng.choice([1, 2, 3, 5, 8, 13, 30])):
             if i and rng.random() < 0.1:
                 other(holder)
-            kinds = [("h1",)] if not i and rng.random() < 0.7 else [("p",)] * 8 + [("p", "b"), ("h2",), ("ul", "li"), ("blockquote",), ("pre",), ("div",), (), ("table", "tr", "td")]
-            add((*holder, *rng.choice(kinds)), words(1, rng.choice([3, 20, 120])), True, rng.random() < 0.02)
+            kinds = [("h1",)] if not i and rng.random() < 0.7 else [("p",)] * 8 + [("p", "b"), ("h2",), *[("ul", "li")] * 3, ("blockquote",), ("pre",), ("div",), (), ("table", "tr", "td")]
+            # An article may speak of cookies or licences; where its element says what it is, that stays.
+            told = rng.choice(SIDE_TEXTS) if holder[-1] not in ("div", "section") and rng.random() < 0.08 else ""
+            text = words(0, rng.choice([0, 0, 20, 120]), told) if told else words(1, rng.choice([3, 20, 120]))
+            if rng.random() < 0.02:  # one word over and over
+                text = " ".join([text.split()[0]] * rng.randint(2, 60))
+            add((*holder, *rng.choice(kinds)), text, True, rng.random() < 0.02)
         if rng.random() < 0.4:
             other(holder)
     for _ in range(rng.randint(0, 4)):
@@ -84,6 +129,16 @@ def compose(rng: random.Random) -> tuple[list[Block], list[bool]]:
     return blocks, labels
 
 
+#: Names that say something about an element; all others, such as c7, are left out.
+NAMES = {name for element in [*MAIN, *OTHER] for name in element.split()} | {
+    "html", "body", "wrapper", "container", "ul", "ol", "li", "a", "p", "b", "h1", "h2", "h3", "blockquote", "pre", "table", "tr", "td", "span"
+}
+
+
+#: Words met in training; others say nothing and would only share their bins.
+WORDS = {word for text in [*SIDE_TEXTS, *COMMON] for word in text.split()}
+
+
 @cache
 def _bin(token: str, size: int) -> int:
     return zlib.crc32(token.encode("utf-8", "replace")) % size
@@ -99,7 +154,8 @@ def _path_vector(path: tuple[str, ...]) -> np.ndarray:
         found = np.zeros(PATH_SIZE, np.float32)
         for element in path:
             for word in element.split():
-                found[_bin(word, PATH_SIZE)] = 1
+                if word in NAMES:
+                    found[_bin(word, PATH_SIZE)] = 1
         if len(_paths) > 50_000:
             _paths.clear()
         _paths[path] = found
@@ -111,9 +167,10 @@ def features(blocks: list[Block]) -> np.ndarray:
     out = np.zeros((len(blocks), SIZE), np.float32)
     for i, block in enumerate(blocks):
         out[i, :PATH_SIZE] = _path_vector(block.path)
-        words = block.text.split(" ", 4)
-        for word in words[:4]:
-            out[i, PATH_SIZE + zlib.crc32(word.lower().encode("utf-8", "replace")) % WORD_SIZE] += 0.1
+        # Each different word counts by its share of the block's words, a block of few words less.
+        different = set(_WORD.findall(block.text.lower()))
+        for word in different & WORDS:
+            out[i, PATH_SIZE + _bin(word, WORD_SIZE)] += WORD_WEIGHT / max(5, len(different))
         out[i, -4] = math.log1p(len(block.text)) / 5
         out[i, -3] = min(1.0, block.linked / len(block.text))
         out[i, -2] = i / len(blocks)

@@ -308,3 +308,30 @@ def test_only_the_article_is_main_text(holder, other):
         assert [b.text for b, main in zip(page, labels) if main] == [
             "Storm closes the road", "Waves broke over the wall on Monday.", "Leave early"
         ]
+
+
+# Made-up articles and texts that stand beside them.
+STORIES = [
+    ["Storm closes the coast road", "Waves broke over the harbour wall on Monday night and threw stones across both lanes.", "The council expects repairs to take three weeks."],
+    ["How the old mill was saved", "In 1987 a group of neighbours bought the building for one pound.", "They repaired the wheel first, then the roof."],
+]
+BESIDE = [
+    "This website stores cookies so that we can remember your choices.", "We and our partners use cookies. Accept all?",
+    "Winter tyres at half price, this weekend only. Order online today!", "Sponsored: save 20% on your first order of fresh coffee.",
+    "Great read, thanks! I was there on Monday too.", "Anna, 2 hours ago: I agree with you, the council is too slow. Reply",
+    "© 2026 Coast Media Ltd. All rights reserved.", "Sign up to our newsletter and get the news by email.",
+]
+
+
+def test_wording_tells_where_names_do_not():
+    """Elements have neutral names: most pages come out right, and no article is lost."""
+    pages = []
+    for story in STORIES:
+        article = f"<div class=c3><h1>{story[0]}</h1>" + "".join(f"<p>{p}</p>" for p in story[1:]) + "</div>"
+        for text in BESIDE:
+            beside = f"<div class=c7><p>{text}</p></div>"
+            pages += [(story, blocks_of(f"<nav><a href=/>Home</a></nav>{page}")) for page in (beside + article, article + beside)]
+    labels = main_text.trained().labels([blocks for _, blocks in pages])
+    found = [(story, [b.text for b, main in zip(blocks, kept) if main]) for (story, blocks), kept in zip(pages, labels)]
+    assert all(set(story) & set(text) for story, text in found)
+    assert sum(story == text for story, text in found) >= 0.8 * len(found)
