@@ -197,8 +197,8 @@ class Labeller:
         back = np.where(step < lengths[:, None], lengths[:, None] - 1 - step, step)
         return np.stack([x, np.take_along_axis(x, back[:, :, None], axis=1)])
 
-    def run(self, x: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, list]:
-        """Scores (pages, blocks) and what the backward pass needs."""
+    def run(self, x: np.ndarray, lengths: np.ndarray, learning: bool = False) -> tuple[np.ndarray, list]:
+        """Scores (pages, blocks) and, when ``learning``, what the backward pass needs."""
         wx, wh, bias, out, out_bias = self.weights
         both = self._both_ways(x, lengths)
         given = np.einsum("dpbi,dig->dpbg", both, wx, optimize=True) + bias[:, None]
@@ -216,14 +216,15 @@ class Labeller:
             tc = np.tanh(c)
             h = o * tc
             hidden[:, :, t] = h
-            steps.append((i, f, o, g, before, tc, h_before))
+            if learning:
+                steps.append((i, f, o, g, before, tc, h_before))
         state = np.concatenate([hidden[0], self._both_ways(hidden[1], lengths)[1]], axis=-1)
         return (state @ out)[..., 0] + out_bias, [both, steps, state]
 
     def gradients(self, x: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """Gradients of the mean cross entropy, by backpropagation through time."""
         _, wh, _, out, _ = self.weights
-        scores, (both, steps, state) = self.run(x, lengths)
+        scores, (both, steps, state) = self.run(x, lengths, learning=True)
         real = np.arange(x.shape[1]) < lengths[:, None]
         error = (np.where(real, 1 / (1 + np.exp(-scores)) - labels, 0) / real.sum()).astype(np.float32)[..., None]
         d_state = error @ out.T
