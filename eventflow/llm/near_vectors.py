@@ -1,88 +1,64 @@
-"""Link vectors at a cosine of 0.95 or more, exactly, by a subspace pigeonhole join.
-
-Unit vectors with cosine c differ by a squared distance of 2 - 2c.  Rotated and
-cut into blocks of coordinates, a linked pair must stay within its share of
-that distance in at least one block, a share in proportion to the block's
-width.  Each block is therefore joined by ranges of its leading coordinate, and
-the union of what the blocks find is verified on the whole vectors.  A pair
-counts only in the first block that brings it up, so no list of pairs is kept.
+"""Link vectors at a cosine of 0.95 or more, exactly, by comparing blocks of vectors.
+
+Vectors spread evenly over many dimensions leave an exact search little to skip,
+so every two blocks are compared, each by one matrix product.  The blocks are
+written once, and the tasks that compare them read them from there: however many
+pairs of blocks there are, no vector is copied for them.  A task adds up its links
+and hands on one row per linked vector, never a list of pairs.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventflow.llm.common import read, saved
-from eventflow.llm.groups import components, paired_blocks, piled, whole_piles
+from eventflow.llm.groups import components
 
 COSINE = 0.95
-BLOCKS = 4
-#: Vectors of one range compared in one pile.
-PILE = 8192
-#: Rows of a pile compared with the rest at a time.
+#: Vectors of one block, and bytes that they may take.
+BLOCK, BLOCK_BYTES = 8192, 4 << 20
+#: Rows of a block compared with another block at a time.
 STEP = 512
-#: Rounding allowance of the searches; what they find is verified without it.
-SLACK = 1e-5
-
-
-@cache
-def rotation(size: int) -> np.ndarray:
-    """A fixed random rotation, which spreads any vector's length evenly over its coordinates."""
-    return np.linalg.qr(np.random.default_rng(11).standard_normal((size, size)))[0]
-
 
-def cuts(size: int, blocks: int = BLOCKS) -> list[tuple[int, int]]:
-    """Coordinate ranges of the blocks: as even as they go, and never more than there are coordinates."""
-    edges = np.linspace(0, size, min(blocks, size) + 1).astype(int)
-    return list(zip(edges[:-1].tolist(), edges[1:].tolist()))
 
-
-def budgets(size: int, cosine: float) -> np.ndarray:
-    """Each block's share of the squared distance."""
-    return np.array([(b - a) / size for a, b in cuts(size)]) * (2 - 2 * cosine)
-
-
-def _units(packed: list[bytes], kind: str) -> np.ndarray:
-    x = np.frombuffer(b"".join(packed), kind).reshape(len(packed), -1).astype(np.float64)
+def _units(packed: bytes, kind: str, width: int) -> np.ndarray:
+    x = np.frombuffer(packed, kind).reshape(-1, width // np.dtype(kind).itemsize).astype(np.float64)
     x = x / np.abs(x).max(axis=1, keepdims=True)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _ranged(vectors: DataFrame, kind: str, cosine: float) -> DataFrame:
-    """One row per vector, block and range that it can meet partners in."""
+def _blocks(vectors: DataFrame) -> DataFrame:
+    """One row per block of vectors of ``width`` bytes each; ``nodes`` and ``copies`` hold 8 bytes a vector."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        waiting: dict[int, list[tuple[bytes, bytes, bytes]]] = {}
+
+        def block(width: int) -> pa.RecordBatch:
+            nonlocal number
+            number += 1
+            nodes, copies, packed = (b"".join(column) for column in zip(*waiting.pop(width)))
+            row = {"block": number, "width": width, "nodes": nodes, "copies": copies, "packed": packed}
+            return pa.RecordBatch.from_pylist([row])
+
         for batch in rows:
-            packed = batch.column("packed").to_pylist()
-            widths = np.array([len(p) for p in packed])
-            for width in np.unique(widths):
-                at = np.flatnonzero(widths == width)
-                turned = _units([packed[i] for i in at], kind)
-                size = turned.shape[1]
-                turned = turned @ rotation(size)
-                part = batch.take(pa.array(at))
-                for block, ((a, _), budget) in enumerate(zip(cuts(size), budgets(size, cosine))):
-                    reach = math.sqrt(budget) + SLACK
-                    home = np.floor(turned[:, a] / reach).astype(np.int64)
-                    # Partners lie in the same range or the next; a pair meets in the upper one of the two.
-                    for guest in (False, True):
-                        made = {"size": size, "block": block, "guest": guest}
-                        columns = [pa.array(np.full(len(at), v)) for v in made.values()]
-                        yield pa.RecordBatch.from_arrays(
-                            [*part.columns, *columns, pa.array(home + guest)], names=[*batch.schema.names, *made, "range"]
-                        )
-
-    return vectors.mapInArrow(
-        batches, "node long, copies long, packed binary, size long, block long, guest boolean, range long"
-    )
+            nodes, copies = (batch.column(c).to_numpy().astype("<i8") for c in ("node", "copies"))
+            for node, count, packed in zip(nodes, copies, batch.column("packed").to_pylist()):
+                width = len(packed)
+                waiting.setdefault(width, []).append((node.tobytes(), count.tobytes(), packed))
+                if len(waiting[width]) >= min(BLOCK, max(1, BLOCK_BYTES // width)):
+                    yield block(width)
+        for width in list(waiting):
+            yield block(width)
+
+    return vectors.mapInArrow(batches, "block long, width long, nodes binary, copies binary, packed binary")
 
 
 def _join_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -98,66 +74,65 @@ def _join_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             root = root[root]
 
 
-def _linked(dealt: DataFrame, kind: str, cosine: float) -> DataFrame:
-    """Links in each pile: ``node``, a node it reaches (``root``) and the number of vectors linked."""
-
-    def links_of(units: np.ndarray, guest: np.ndarray, side: np.ndarray | None, block: int):
-        """Pairs that this block is the first to bring up and whose cosine suffices."""
-        turned = units @ rotation(units.shape[1])
-        limits, spans = budgets(units.shape[1], cosine), cuts(units.shape[1])
-        own = turned[:, slice(*spans[block])].astype(np.float32)
-        lead, reach = own[:, 0], math.sqrt(limits[block]) + SLACK
-        # One product gives half the squared distance: (x, |x|^2 / 2, 1) times (-y, 1, |y|^2 / 2).
-        half, one = (own * own).sum(axis=1, keepdims=True) / 2, np.ones((len(own), 1), np.float32)
-        left, right = np.hstack([own, half, one]), np.hstack([-own, one, half])
-        order = np.argsort(lead, kind="stable")
-        homes, guests = order[~guest[order]], order[guest[order]]
-        for start in range(0, len(homes), STEP):
-            rows = homes[start : start + STEP]
-            # Along the leading coordinate, partners are no further than the reach; guests come from below.
-            last = np.searchsorted(lead[homes], lead[rows[-1]] + reach, side="right")
-            first = np.searchsorted(lead[guests], lead[rows[0]] - reach)
-            for others, own_range in ((homes[start:last], True), (guests[first:], False)):
-                found = np.flatnonzero(left[rows] @ right[others].T <= (limits[block] + SLACK) / 2)
-                a, b = np.divmod(found, max(1, len(others)))
-                keep = b > a if own_range else np.ones(len(a), bool)
-                a, b = rows[a[keep]], others[b[keep]]
-                if side is not None:
-                    keep = side[a] != side[b]
-                    a, b = a[keep], b[keep]
-                for at in range(0, len(a), 1 << 16):
-                    x, y = a[at : at + (1 << 16)], b[at : at + (1 << 16)]
-                    apart = (turned[x] - turned[y]) ** 2
-                    within = np.stack([apart[:, s:e].sum(axis=1) for s, e in spans], axis=1) <= limits + SLACK / 2
-                    good = (within.argmax(axis=1) == block) & within[:, block]
-                    good &= np.einsum("ij,ij->i", units[x], units[y]) >= cosine
-                    yield x[good], y[good]
+def _close(a: np.ndarray, b: np.ndarray, same: bool, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of the unit vectors in ``a`` and ``b`` that link; each pair once if both are the ``same`` block."""
+    left, right = a.astype(np.float32), b.astype(np.float32).T
+    # What single precision may be wrong by; pairs that close to the limit are decided in double precision.
+    slack = (a.shape[1] + 8) * 2.0**-22
+    for start in range(0, len(a), STEP):
+        first = start if same else 0
+        product = left[start : start + STEP] @ right[:, first:]
+        found = np.flatnonzero(product >= cosine - slack)
+        for at in range(0, len(found), 1 << 16):
+            some = found[at : at + (1 << 16)]
+            x, y = np.divmod(some, product.shape[1])
+            x, y, good = x + start, y + first, product.ravel()[some] > cosine + slack
+            unsure = np.flatnonzero(~good)
+            good[unsure] = np.einsum("ij,ij->i", a[x[unsure]], b[y[unsure]]) >= cosine
+            if same:
+                good &= x < y
+            yield x[good], y[good]
+
+
+def _linked(blocks: DataFrame, kind: str, cosine: float) -> DataFrame:
+    """What each task finds: ``node``, a node it reaches (``root``) and the number of vectors linked."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, bounds in whole_piles(rows, 1024):
-            nodes, copies, guests, sides = (
-                table.column(c).to_numpy() for c in ("node", "copies", "guest", "side")
-            )
-            across, blocks = table.column("across").to_numpy(), table.column("block").to_numpy()
-            for start, stop in zip(bounds[:-1], bounds[1:]):
-                if stop - start < 2:
-                    continue
-                units = _units(table.column("packed").slice(start, stop - start).to_pylist(), kind)
-                count, root = np.zeros(len(units), np.int64), np.arange(len(units))
-                own = copies[start:stop]
-                for a, b in links_of(
-                    units, guests[start:stop], sides[start:stop] if across[start] else None, int(blocks[start])
-                ):
-                    np.add.at(count, a, own[b])
-                    np.add.at(count, b, own[a])
-                    root = _join_roots(root, a, b)
-                some = np.flatnonzero(count)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(nodes[start:stop][some]), pa.array(nodes[start:stop][root[some]]), pa.array(count[some])],
-                    names=["node", "root", "links"],
-                )
-
-    return piled(dealt).mapInArrow(batches, "node long, root long, links long")
+        begins: dict[int, int] = {}
+        nodes, copies, links, root = (np.zeros(0, np.int64) for _ in range(4))
+        last, units = None, None
+        for batch in rows:
+            for pair in range(batch.num_rows):
+                row = {name: batch.column(name)[pair] for name in batch.schema.names}
+                one, other, width = (row[c].as_py() for c in ("block", "other_block", "width"))
+                for number, side in ((one, ""), (other, "other_")):
+                    if number not in begins:
+                        begins[number] = len(nodes)
+                        new = np.frombuffer(row[f"{side}nodes"].as_buffer(), "<i8")
+                        nodes = np.concatenate([nodes, new])
+                        copies = np.concatenate([copies, np.frombuffer(row[f"{side}copies"].as_buffer(), "<i8")])
+                        links = np.concatenate([links, np.zeros(len(new), np.int64)])
+                        root = np.concatenate([root, np.arange(len(root), len(nodes))])
+                if one != last:
+                    last, units = one, _units(row["packed"].as_buffer(), kind, width)
+                others = units if one == other else _units(row["other_packed"].as_buffer(), kind, width)
+                for a, b in _close(units, others, one == other, cosine):
+                    if len(a):
+                        a, b = a + begins[one], b + begins[other]
+                        np.add.at(links, a, copies[b])
+                        np.add.at(links, b, copies[a])
+                        root = _join_roots(root, a, b)
+        some = np.flatnonzero(links)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(nodes[some]), pa.array(nodes[root[some]]), pa.array(links[some])], names=["node", "root", "links"]
+        )
+
+    others = blocks.select(*[F.col(c).alias(f"other_{c}") for c in blocks.columns])
+    # A product of the two tables reads the blocks where they are stored; a join by width would shuffle them.
+    pairs = blocks.hint("shuffle_replicate_nl").join(
+        others, (F.col("block") <= F.col("other_block")) & F.col("width").between(F.col("other_width"), F.col("other_width"))
+    )
+    return pairs.drop("other_width").mapInArrow(batches, "node long, root long, links long")
 
 
 def _packed(df: DataFrame, kind: str) -> DataFrame:
@@ -187,29 +162,23 @@ def linked_vectors(df: DataFrame, key: str = "vec_id", column: str = "embedding"
     """
     element = df.schema[column].dataType.elementType
     kind = "<f4" if isinstance(element, T.FloatType) else "<f8"
-    rows = saved(_packed(df.select(F.col(key).alias("vec"), F.col(column).alias("vector")), kind), "vectors")
-    node = F.xxhash64("packed")
-    distinct = (
-        rows.where("packed IS NOT NULL")
-        .groupBy(node.alias("node"), "packed")
-        .agg(F.min("vec").alias("first"), F.count(F.lit(1)).alias("copies"))
-    )
-    distinct = saved(distinct, "distinct-vectors")
-    ranged = _ranged(distinct.select("node", "copies", "packed"), kind, cosine)
-    dealt = paired_blocks(ranged, ["size", "block", "range"], F.col("node"), PILE)
-    found = saved(_linked(dealt, kind, cosine), "linked")
+    packed = _packed(df.select(F.col(key).alias("vec"), F.col(column).alias("vector")), kind)
+    packed = packed.withColumn("node", F.when(F.col("packed").isNotNull(), F.xxhash64("packed")))
+    rows = saved(packed.select("vec", "node"), "vectors")
+    distinct = packed.where("packed IS NOT NULL").groupBy("node", "packed").agg(F.count(F.lit(1)).alias("copies"))
+    found = saved(_linked(saved(_blocks(distinct), "vector-blocks"), kind, cosine), "linked")
     roots = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
+    nodes = rows.where("node IS NOT NULL").groupBy("node").agg(F.min("vec").alias("first"), F.count(F.lit(1)).alias("copies"))
     by_node = (
-        distinct.drop("packed").join(counts, "node", "left").join(roots.withColumnRenamed("id", "node"), "node", "left")
+        nodes.join(counts, "node", "left").join(roots.withColumnRenamed("id", "node"), "node", "left")
     ).withColumn("root", F.coalesce("root", "node"))
     named = by_node.groupBy("root").agg(F.min("first").alias("component"))
     answers = by_node.join(named, "root").select(
         F.col("node").alias("_node"), "component", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")
     )
     return (
-        rows.select("vec", F.when(F.col("packed").isNotNull(), node).alias("node"))
-        .join(answers, F.col("node") == F.col("_node"), "left")
+        rows.join(answers, F.col("node") == F.col("_node"), "left")
         .select(
             F.col("vec").alias(key),
             F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from eventflow.llm import captures, line_dedup, main_text, mixing, near_vectors
 from eventflow.llm import ngram_join, pieces, quality, repeated_bytes, sharding
 from eventflow.llm.blocks import blocks_of
+from eventflow.llm.common import saved
 
 SPACES = " \t\n\x0b\f\r"
 
@@ -176,6 +177,22 @@ def test_linked_vectors(spark):
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == expected
 
 
+def test_vectors_are_compared_where_they_are_stored(spark, monkeypatch):
+    """However many blocks there are, no vector is copied to meet the others."""
+    monkeypatch.setattr(near_vectors, "BLOCK", 16)
+    rng = np.random.default_rng(5)
+    unit = rng.standard_normal((30, 8))[np.arange(300) % 30] + rng.standard_normal((300, 8)) * 0.2
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(i, 1, v.tobytes()) for i, v in enumerate(unit)], "node long, copies long, packed binary")
+    blocks = saved(near_vectors._blocks(vectors), "vector-blocks")
+    assert blocks.count() >= 300 / 16
+    linked = near_vectors._linked(blocks, "<f8", 0.95)
+    assert "Exchange" not in linked._jdf.queryExecution().executedPlan().toString()
+    found = {r["node"]: r["n"] for r in linked.groupBy("node").agg(F.sum("links").alias("n")).collect()}
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert found == {i: n for i, n in enumerate(links.tolist()) if n}
+
+
 def _without_repeats(texts):
     """What is left of each text, by brute force."""
     seen, expected = set(), {}
