@@ -1,9 +1,10 @@
 """User functions and aggregates over the windows of a stream.
 
-Spark keeps the rows of open windows in its state and hands all rows of a window
-on when the watermark passes its end.  The micro-batch that gets them applies
-any batch operator to them: a function over whole windows, a mergeable aggregate
-or built-in expressions.  No function has to be written for streams.
+Every micro-batch is handled as a batch job: windows that end before the watermark
+are finished by any batch operator (a function over whole windows, a mergeable
+aggregate or built-in expressions), and only the rows of those still open are
+kept in a table for the next batch.  A state store would take in every row of the
+log, one by one.  No function has to be written for streams.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.streaming.runner import run_available
-from eventflow.streaming.tables import read_batches, write_batch
-from eventflow.streaming.windows import DELAY, state_rows, with_event_time
+from eventflow.streaming.tables import after, last_batch, move_mark, read_batch, read_batches, write_batch
+from eventflow.streaming.windows import DELAY
 
 
 def finished_windows(
@@ -33,22 +34,22 @@ def finished_windows(
     result for those still open, with which the job goes on when it is run with
     the same ``folder`` again.  A row whose window has closed is late and dropped.
     """
-    spark = stream.sparkSession
-    rows = (
-        with_event_time(stream, time_col, delay)
-        .select(time_col, F.struct(*stream.columns).alias("row"))
-        .groupBy(F.window(time_col, size), "row")
-        .agg(F.count("*").alias("copies"))
-    )
-    writer = (
-        rows.select("row.*")
-        .writeStream.outputMode("append")
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .foreachBatch(lambda closed, batch: write_batch(finish(closed), f"{folder}/output", batch))
-    )
-    run_available(writer)
-    kept = state_rows(spark, folder, 0)
-    waiting = spark.createDataFrame([], stream.schema) if kept is None else kept.select("key.row.*")
-    still_open = finish(waiting)
+    spark, marks, waiting = stream.sparkSession, f"{folder}/marks", f"{folder}/waiting"
+
+    def ending_after(rows: DataFrame, mark: int | None, so: bool = True) -> DataFrame:
+        """Rows whose window ends after the watermark, or all the others."""
+        marked = rows.withColumn("_open", after(F.window(time_col, size).end, mark))
+        return marked.where(F.col("_open") == so).drop("_open")
+
+    def process(batch: DataFrame, number: int) -> None:
+        before, now = move_mark(batch, time_col, delay, marks, number)
+        kept = read_batch(batch.sparkSession, waiting, stream.schema, number - 1)
+        rows = ending_after(batch, before).unionByName(kept)
+        write_batch(finish(ending_after(rows, now, False).distinct()), f"{folder}/output", number)
+        write_batch(ending_after(rows, now).distinct(), waiting, number)
+
+    timed = stream.where(F.col(time_col).isNotNull())
+    run_available(timed.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(process))
+    still_open = finish(read_batch(spark, waiting, stream.schema, last_batch(spark, marks)))
     closed = read_batches(spark, f"{folder}/output", still_open.schema)
     return closed.select(*still_open.columns).unionByName(still_open)

@@ -112,6 +112,15 @@ def test_whole_log_at_once_equals_the_batch_aggregate(spark, small_dir):
     assert _rows(stream) == _rows(game_windows.tumbling_registrations_aggregate(spark, small_dir))
 
 
+def test_only_rows_of_open_windows_are_kept(spark, small_dir, scratch):
+    """Rows of windows that close at once never enter a state store."""
+    streams.stream_registrations_aggregate(spark, small_dir, scratch).count()
+    assert not os.path.exists(f"{scratch}/checkpoint/state")
+    waiting = spark.read.parquet(f"{scratch}/waiting")
+    newest = load_table(spark, small_dir, "game_events").agg(F.max("event_time")).first()[0]
+    assert 0 < waiting.count() == waiting.where(F.col("event_time") > F.lit(newest) - F.expr("INTERVAL 4 seconds")).count()
+
+
 def test_late_rows_are_counted_alike_with_and_without_a_stop(spark, small_dir, scratch):
     log = distinct_events(spark, small_dir, ["seq", "event_type", "event_time"])
     replayed(log, "seq", f"{scratch}/all", 32)
