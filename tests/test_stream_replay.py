@@ -18,6 +18,7 @@ from eventflow.plans.sql import statement
 from eventflow.sources.tables import load_table, stream_table
 from eventflow.streaming.replay import replayed
 from eventflow.streaming.runner import run_appended, run_together
+from eventflow.streaming.sessions import sessions_so_far
 from eventflow.streaming.state import running_reduce_stream
 from eventflow.streaming.tables import newest_rows
 from eventflow.streaming.upserts import WORD_TOTALS, changed_rows
@@ -121,6 +122,19 @@ def test_only_rows_of_open_windows_are_kept(spark, small_dir, scratch):
     assert 0 < waiting.count() == waiting.where(F.col("event_time") > F.lit(newest) - F.expr("INTERVAL 4 seconds")).count()
 
 
+def test_sessions_go_on_over_batches(spark, scratch):
+    """Made-up events, in seconds: a session grows in the next batch, a copy counts once, a late event is dropped."""
+    batches = [[("a", 10.0), ("b", 20.0), ("c", 20.8)], [("c", 20.8), ("d", 21.5), ("e", 11.0), ("f", 30.0)]]
+    for events in batches:
+        rows = spark.createDataFrame([(i, t, "PlayerRegistered") for i, t in events], "event_id string, t double, event_type string")
+        rows.withColumn("event_time", F.timestamp_micros((F.col("t") * 1_000_000).cast("long"))).drop("t").coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream = spark.readStream.schema("event_id string, event_type string, event_time timestamp").parquet(f"{scratch}/in")
+        found = sessions_so_far(stream, f"{scratch}/job")
+    seconds = [F.unix_millis(c) / 1000 for c in ("session_start", "session_end")]
+    assert _rows(found.select(*seconds, "events", "registrations")) == [(10.0, 11.0, 1, 1), (20.0, 22.5, 3, 3), (30.0, 31.0, 1, 1)]
+    assert not os.path.exists(f"{scratch}/job/checkpoint/state")
+
+
 def test_late_rows_are_counted_alike_with_and_without_a_stop(spark, small_dir, scratch):
     log = distinct_events(spark, small_dir, ["seq", "event_type", "event_time"])
     replayed(log, "seq", f"{scratch}/all", 32)
