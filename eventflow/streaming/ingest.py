@@ -26,6 +26,8 @@ from eventflow.streaming.runner import run_together
 from eventflow.streaming.tables import exists, without
 
 DAY = "event_date"
+#: Events of a day that one task writes, about.
+PIECE = 250_000
 CLEAN = T.StructType([*GAME_EVENTS, T.StructField(DAY, T.DateType())])
 
 
@@ -38,18 +40,26 @@ def clean_table(spark: SparkSession, path: str, days: Sequence[dt.date] | None =
     return spark.read.schema(CLEAN).option("basePath", path).parquet(*there)
 
 
+def once_by_day(events: DataFrame, pieces: int) -> DataFrame:
+    """``events`` without copies, each day in up to ``pieces`` tasks.
+
+    Rows are shuffled once: copies meet in the piece of their day that is then written as one file.
+    """
+    dealt = events.withColumn("_piece", F.pmod(F.xxhash64("event_id"), F.lit(pieces)))
+    return dealt.repartition(DAY, "_piece").distinct().drop("_piece")
+
+
 def add_new_events(batch: DataFrame, path: str) -> list[dt.date]:
     """Add the valid events of a micro-batch that the clean table lacks; returns the days of the batch.
 
     Events without a time are kept under the first day of 1970.
     """
-    fresh = batch.distinct().withColumn(DAY, F.coalesce(utc_day(F.col("event_time")), F.lit(dt.date(1970, 1, 1))))
-    days = [r[0] for r in fresh.select(DAY).distinct().collect()]
+    dated = batch.withColumn(DAY, F.coalesce(utc_day(F.col("event_time")), F.lit(dt.date(1970, 1, 1))))
+    sizes = {r[DAY]: r["count"] for r in dated.groupBy(DAY).count().collect()}
     if exists(batch.sparkSession, path):
-        fresh = without(fresh, clean_table(batch.sparkSession, path, days), ["event_id"])
-    # Rows of a day go to as few tasks as their size allows, and so to few files.
-    fresh.hint("rebalance", DAY).write.mode("append").partitionBy(DAY).parquet(path)
-    return days
+        dated = without(dated, clean_table(batch.sparkSession, path, list(sizes)), ["event_id"])
+    once_by_day(dated, max(sizes.values(), default=0) // PIECE + 1).write.mode("append").partitionBy(DAY).parquet(path)
+    return list(sizes)
 
 
 def valid_events(log: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from eventflow.plans import game_events, game_windows, live, numbers, players, s
 from eventflow.plans.game_log import distinct_events
 from eventflow.plans.sql import statement
 from eventflow.sources.tables import load_table, stream_table
+from eventflow.streaming.ingest import once_by_day
 from eventflow.streaming.replay import replayed
 from eventflow.streaming.runner import run_appended, run_together
 from eventflow.streaming.sessions import sessions_so_far
@@ -135,6 +136,13 @@ def test_sessions_go_on_over_batches(spark, scratch):
     assert not os.path.exists(f"{scratch}/job/checkpoint/state")
 
 
+def test_ingested_events_are_shuffled_once(spark, small_dir):
+    log = load_table(spark, small_dir, "game_events").withColumn("event_date", F.to_date("event_time"))
+    once = once_by_day(log.union(log), 3)
+    assert once._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert once.count() == log.distinct().count()
+
+
 def test_late_rows_are_counted_alike_with_and_without_a_stop(spark, small_dir, scratch):
     log = distinct_events(spark, small_dir, ["seq", "event_type", "event_time"])
     replayed(log, "seq", f"{scratch}/all", 32)
