game_message_ingest: parse messages twice, not three times

Symptom: one load read and parsed every message three times: to count the days of a micro-batch, to write its events, and to write the refused messages.
Evidence: 1.7 million messages (0.10 GB of events): 8.46 million rows read in all, 1084 CPU seconds a GB; three stages scanned the same text, and filters on the parse result parsed a message again.
Fix: one streaming query writes both tables, and the days are counted while refused messages are written. Jobs started earlier go on from their checkpoint; move their old quarantine folder aside first, since Spark lists only the files in its old log there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1843 -> 1231 s, shuffle 2.15 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 6.83 -> 5.50 GB, longest task 41 -> 27 s, peak JVM execution memory of a task 453 -> 453 MB; at 6 GB of input CPU 9101 -> 5963 s, shuffle 12.97 -> 12.97 GB, spill 0.00 -> 0.00 GB, read 41.08 -> 33.14 GB, longest task 54 -> 36 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 1723 -> 1440 s, shuffle 2.11 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 6.55 -> 5.28 GB, longest task 44 -> 50 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -1,7 +1,7 @@
 """Continuous ingest of the raw game server log.
 
-Two queries share the source: valid rows go to the clean table, partitioned
-by UTC event date; invalid rows go to a quarantine table with the reason.
+Valid rows go to the clean table, partitioned by UTC event date; invalid rows
+go to a quarantine table with the reason.
 A redelivered copy has the event date of its original, so each micro-batch
 looks for its event ids only in the folders of the dates that it brings rows
 for.  Files may land in any order and however late, and a micro-batch that is
@@ -11,9 +11,10 @@ repeated after a crash adds only what is missing.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
@@ -22,8 +23,8 @@ from eventflow.functions.time import utc_day
 from eventflow.plans.game_log import COLUMNS, checked_log
 from eventflow.sources.messages import parsed_messages
 from eventflow.sources.schemas import GAME_EVENTS
-from eventflow.streaming.runner import run_together
-from eventflow.streaming.tables import exists, without
+from eventflow.streaming.runner import run_available, run_together
+from eventflow.streaming.tables import BATCH, exists, without, write_batch
 
 DAY = "event_date"
 #: Events of a day that one task writes, about.
@@ -49,17 +50,29 @@ def once_by_day(events: DataFrame, pieces: int) -> DataFrame:
     return dealt.repartition(DAY, "_piece").distinct().drop("_piece")
 
 
-def add_new_events(batch: DataFrame, path: str) -> list[dt.date]:
+def event_day() -> Column:
+    """The day that an event is kept under; without a time it is the first of 1970."""
+    return F.coalesce(utc_day(F.col("event_time")), F.lit(dt.date(1970, 1, 1)))
+
+
+def day_figures(day: Column) -> list[Column]:
+    """Aggregates of a micro-batch: its days, and the one with most rows with their number."""
+    return [F.collect_set(day).alias("days"), F.call_function("approx_top_k", day, F.lit(1)).alias("largest")]
+
+
+def add_new_events(batch: DataFrame, path: str, figures: Mapping[str, Any] | None = None) -> list[dt.date]:
     """Add the valid events of a micro-batch that the clean table lacks; returns the days of the batch.
 
-    Events without a time are kept under the first day of 1970.
+    ``figures`` are its :func:`day_figures`; if they are not given, the batch is read once more for them.
     """
-    dated = batch.withColumn(DAY, F.coalesce(utc_day(F.col("event_time")), F.lit(dt.date(1970, 1, 1))))
-    sizes = {r[DAY]: r["count"] for r in dated.groupBy(DAY).count().collect()}
+    dated = batch.withColumn(DAY, event_day())
+    if figures is None:
+        figures = dated.agg(*day_figures(F.col(DAY))).first().asDict()
+    days, most = figures["days"], sum(day["count"] for day in figures["largest"])
     if exists(batch.sparkSession, path):
-        dated = without(dated, clean_table(batch.sparkSession, path, list(sizes)), ["event_id"])
-    once_by_day(dated, max(sizes.values(), default=0) // PIECE + 1).write.mode("append").partitionBy(DAY).parquet(path)
-    return list(sizes)
+        dated = without(dated, clean_table(batch.sparkSession, path, days), ["event_id"])
+    once_by_day(dated, most // PIECE + 1).write.mode("append").partitionBy(DAY).parquet(path)
+    return days
 
 
 def valid_events(log: DataFrame) -> DataFrame:
@@ -67,6 +80,27 @@ def valid_events(log: DataFrame) -> DataFrame:
     return checked_log(log).where(F.col("reason").isNull()).select(*COLUMNS)
 
 
+def ingest_writer(checked: DataFrame, refused: list[str], folder: str) -> DataStreamWriter:
+    """Write each valid event of ``checked`` once to ``folder/clean``, and columns ``refused`` of others to ``folder/quarantine``.
+
+    ``checked`` has a ``reason`` column, null for valid rows.  The days of the
+    valid ones are counted while the others are written.
+    """
+    is_valid = F.col("reason").isNull()
+
+    def process(batch: DataFrame, number: int) -> None:
+        seen, counted = Observation(), batch
+        # A repeated micro-batch is compared with what is there; Spark may plan that without the counts.
+        repeated = exists(batch.sparkSession, f"{folder}/quarantine/{BATCH}={number}")
+        if not repeated:
+            counted = batch.observe(seen, *day_figures(F.when(is_valid, event_day())))
+        write_batch(counted.where(~is_valid).select(*refused), f"{folder}/quarantine", number)
+        figures = None if repeated else seen.get
+        add_new_events(batch.where(is_valid).select(*COLUMNS), f"{folder}/clean", figures)
+
+    return checked.writeStream.foreachBatch(process).option("checkpointLocation", f"{folder}/checkpoints/clean")
+
+
 def ingest_writers(checked: DataFrame, refused: list[str], folder: str) -> list[DataStreamWriter]:
     """Write each valid event of ``checked`` once to ``folder/clean``, and columns ``refused`` of others to ``folder/quarantine``.
 
@@ -86,5 +120,5 @@ def ingest_messages(messages: DataFrame, folder: str) -> DataFrame:
 
     Invalid messages go to ``folder/quarantine`` with their text and a reason.
     """
-    run_together(ingest_writers(parsed_messages(messages), ["message", "reason"], folder))
+    run_available(ingest_writer(parsed_messages(messages), ["message", "reason"], folder))
     return clean_table(messages.sparkSession, f"{folder}/clean").select(*COLUMNS)

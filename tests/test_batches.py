@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventflow.plans import players, streams, text
+from eventflow.sources.messages import parsed_messages
 from eventflow.sources.tables import load_table, stream_table
 from eventflow.streaming.activity import activity_updates, report_table
-from eventflow.streaming.ingest import add_new_events, clean_table, valid_events
+from eventflow.streaming.ingest import add_new_events, clean_table, ingest_writer, valid_events
 from eventflow.streaming.runner import run_available
 from eventflow.streaming.sales_files import load_sales_files
 from eventflow.streaming.tables import newest_rows, read_batch, read_batches, write_batch
@@ -55,6 +56,34 @@ def test_events_are_added_once_even_after_half_a_batch(spark, small_dir, scratch
     assert all(name.startswith("event_date=") for name in os.listdir(f"{scratch}/clean") if name[0] not in "._")
 
 
+@pytest.mark.parametrize("refused", [[], ["no object", "no object", ""]])
+def test_messages_are_read_twice_and_kept_once(spark, scratch, refused):
+    # Messages made up for the test: a copy, events of two days and one without a time.
+    sent = [
+        '{"event_id": "m1", "event_time": "2031-05-02T08:15:00Z", "player_ids": ["u", null]}',
+        '{"event_id": "m1", "event_time": "2031-05-02T08:15:00Z", "player_ids": ["u", null]}',
+        '{"event_id": "m2", "event_time": "2031-05-03T00:00:00Z"}',
+        '{"event_id": "m3"}',
+    ]
+    spark.createDataFrame([(m,) for m in [*sent, *refused]], "value string").write.text(f"{scratch}/in")
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(message):
+        read.add(1)
+        return message
+
+    messages = spark.readStream.text(f"{scratch}/in").select(F.udf(seen, "string").asNondeterministic()("value").alias("value"))
+    writer = ingest_writer(parsed_messages(messages), ["message", "reason"], f"{scratch}/job")
+    run_available(writer)
+    assert read.value == 2 * len([*sent, *refused])
+    run_available(writer.option("checkpointLocation", f"{scratch}/again"))  # the same micro-batch once more
+    days = {(r["event_id"], str(r["event_date"])) for r in clean_table(spark, f"{scratch}/job/clean").collect()}
+    assert days == {("m1", "2031-05-02"), ("m2", "2031-05-03"), ("m3", "1970-01-01")}
+    assert clean_table(spark, f"{scratch}/job/clean").count() == 3
+    kept = spark.read.schema("message string, reason string").parquet(f"{scratch}/job/quarantine").collect()
+    assert sorted(r["message"] for r in kept) == sorted(refused) and all(r["reason"] for r in kept)
+
+
 def test_job_called_again_with_its_folder_adds_nothing_twice(spark, small_dir, scratch):
     for job in (streams.word_count_stream, players.daily_activity_report):
         folder = os.path.join(scratch, job.__name__)
