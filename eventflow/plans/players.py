@@ -19,13 +19,20 @@ REQUEST = "PlayerIsLookingForAGame"
 ORDER = ["event_time", "seq", "event_id"]
 
 
-def _in_time(events: DataFrame, spark: SparkSession, base_dir: str, values: list[str]) -> DataFrame:
-    """Every event with ``values`` of its player's next one."""
+def _in_time(events: DataFrame, log: DataFrame, values: list[str]) -> DataFrame:
+    """Every event with ``values`` of its player's next one; ``log`` holds the same events, copies and invalid ones included."""
     at = F.unix_micros("event_time")
-    timed = raw_log(spark, base_dir).where(F.col("event_time").isNotNull())
+    timed = log.where(F.col("event_time").isNotNull())
     return with_next(events, ["player_id"], ORDER, values, at, cuts_from=timed)
 
 
+def _request_events(log: DataFrame) -> DataFrame:
+    """Requests for a game and what can end them, a row for every player of each."""
+    events = log.where(F.col("event_type").isin(REQUEST, "PlayerOffline", "GameStarted"))
+    players = F.when(F.col("event_type") == "GameStarted", F.array_distinct("player_ids")).otherwise(F.array("player_id"))
+    return events.withColumn("player_id", F.explode(players)).drop("player_ids")
+
+
 def matchmaking_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     """What came of every request for a game, and after how long.
 
@@ -33,10 +40,8 @@ def matchmaking_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     again, or they left; without one they are still waiting.
     """
     columns = [*ORDER, "event_type", "player_id", "player_ids", "game_id", "game_type"]
-    events = clean_log(spark, base_dir, columns).where(F.col("event_type").isin(REQUEST, "PlayerOffline", "GameStarted"))
-    players = F.when(F.col("event_type") == "GameStarted", F.array_distinct("player_ids")).otherwise(F.array("player_id"))
-    each = events.withColumn("player_id", F.explode(players)).drop("player_ids")
-    followed = _in_time(each, spark, base_dir, ["event_type", "event_time", "game_id"])
+    events = _request_events(clean_log(spark, base_dir, columns))
+    followed = _in_time(events, _request_events(raw_log(spark, base_dir)), ["event_type", "event_time", "game_id"])
     kind = F.col("next.event_type")
     outcome = (
         F.when(kind == "GameStarted", "started").when(kind == REQUEST, "asked_again")
@@ -61,10 +66,9 @@ def player_online_time(spark: SparkSession, base_dir: str) -> DataFrame:
     A stay runs from an online event to the player's next online or offline
     event; a stay past midnight counts for each of its days.
     """
-    events = clean_log(spark, base_dir, [*ORDER, "event_type", "player_id"]).where(
-        F.col("event_type").isin("PlayerOnline", "PlayerOffline")
-    )
-    stays = _in_time(events, spark, base_dir, ["event_time"]).where(
+    on_or_off = F.col("event_type").isin("PlayerOnline", "PlayerOffline")
+    events = clean_log(spark, base_dir, [*ORDER, "event_type", "player_id"]).where(on_or_off)
+    stays = _in_time(events, raw_log(spark, base_dir).where(on_or_off), ["event_time"]).where(
         (F.col("event_type") == "PlayerOnline") & F.col("next").isNotNull()
     )
     start, end = F.col("event_time"), F.col("next.event_time")
