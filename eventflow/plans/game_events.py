@@ -15,8 +15,8 @@ from eventflow.operators.windows import tumbling
 from eventflow.plans.game_log import COLUMNS, checked_log, clean_events, quarantined_events
 from eventflow.sources.schemas import PLAYER_EVENT_TYPES
 from eventflow.sources.tables import load_table, stream_table
-from eventflow.streaming.ingest import clean_table, ingest_writers
-from eventflow.streaming.runner import run_together
+from eventflow.streaming.ingest import clean_table, ingest_writer
+from eventflow.streaming.runner import run_available
 
 
 def clean_log(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
@@ -29,10 +29,10 @@ def ingest_log(spark: SparkSession, log: DataFrame, folder: str) -> DataFrame:
     """Run the continuous ingest over everything ``log`` holds now.
 
     Clean rows land in ``folder/clean`` partitioned by event_date, refused
-    rows with their reason in ``folder/quarantine``; both resume from their
-    checkpoints.  Returns the clean table as read back (source columns only).
+    rows with their reason in ``folder/quarantine``; the job resumes from its
+    checkpoint.  Returns the clean table as read back (source columns only).
     """
-    run_together(ingest_writers(checked_log(log), [*COLUMNS, "reason"], folder))
+    run_available(ingest_writer(checked_log(log), [*COLUMNS, "reason"], folder))
     return clean_table(spark, f"{folder}/clean").select(*COLUMNS)
 
 

@@ -1,7 +1,7 @@
 """Continuous ingest of the raw game server log.
 
 Valid rows go to the clean table, partitioned by UTC event date; invalid rows
-go to a quarantine table with the reason.
+go to a quarantine table with the reason.  One query writes both.
 A redelivered copy has the event date of its original, so each micro-batch
 looks for its event ids only in the folders of the dates that it brings rows
 for.  Files may land in any order and however late, and a micro-batch that is
@@ -23,7 +23,7 @@ from eventflow.functions.time import utc_day
 from eventflow.plans.game_log import COLUMNS, checked_log
 from eventflow.sources.messages import parsed_messages
 from eventflow.sources.schemas import GAME_EVENTS
-from eventflow.streaming.runner import run_available, run_together
+from eventflow.streaming.runner import run_available
 from eventflow.streaming.tables import BATCH, exists, without, write_batch
 
 DAY = "event_date"
@@ -101,20 +101,6 @@ def ingest_writer(checked: DataFrame, refused: list[str], folder: str) -> DataSt
     return checked.writeStream.foreachBatch(process).option("checkpointLocation", f"{folder}/checkpoints/clean")
 
 
-def ingest_writers(checked: DataFrame, refused: list[str], folder: str) -> list[DataStreamWriter]:
-    """Write each valid event of ``checked`` once to ``folder/clean``, and columns ``refused`` of others to ``folder/quarantine``.
-
-    ``checked`` has a ``reason`` column, null for valid rows.
-    """
-    valid = checked.where(F.col("reason").isNull()).select(*COLUMNS)
-    clean = valid.writeStream.foreachBatch(lambda batch, _: add_new_events(batch, f"{folder}/clean"))
-    quarantine = checked.where(F.col("reason").isNotNull()).select(*refused).writeStream.format("parquet")
-    return [
-        clean.option("checkpointLocation", f"{folder}/checkpoints/clean"),
-        quarantine.option("checkpointLocation", f"{folder}/checkpoints/quarantine").option("path", f"{folder}/quarantine"),
-    ]
-
-
 def ingest_messages(messages: DataFrame, folder: str) -> DataFrame:
     """Load all JSON messages that the stream ``messages`` (value) holds now; return every event loaded so far.
 

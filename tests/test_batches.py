@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventflow.plans import players, streams, text
+from eventflow.plans import game_events, players, streams, text
 from eventflow.sources.messages import parsed_messages
 from eventflow.sources.tables import load_table, stream_table
 from eventflow.streaming.activity import activity_updates, report_table
@@ -84,6 +84,22 @@ def test_messages_are_read_twice_and_kept_once(spark, scratch, refused):
     assert sorted(r["message"] for r in kept) == sorted(refused) and all(r["reason"] for r in kept)
 
 
+def test_log_is_read_twice_and_all_refused_rows_are_kept(spark, small_dir, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(event_id):
+        read.add(1)
+        return event_id
+
+    log = stream_table(spark, small_dir, "game_events").withColumn("event_id", F.udf(seen, "string").asNondeterministic()("event_id"))
+    clean = game_events.ingest_log(spark, log, f"{scratch}/job")
+    assert read.value == 2 * load_table(spark, small_dir, "game_events").count()
+    assert _rows(clean) == _rows(game_events.clean_log(spark, small_dir))
+    refused = game_events.game_event_quarantine(spark, small_dir)
+    assert refused.count() > 0
+    assert _rows(spark.read.parquet(f"{scratch}/job/quarantine").drop("batch")) == _rows(refused)
+
+
 def test_job_called_again_with_its_folder_adds_nothing_twice(spark, small_dir, scratch):
     for job in (streams.word_count_stream, players.daily_activity_report):
         folder = os.path.join(scratch, job.__name__)
